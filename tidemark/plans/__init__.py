@@ -3,7 +3,10 @@
 Importing this package registers every model with ``Warehouse.table``.
 """
 
-from tidemark.plans import dimensions, warehouse
+from tidemark.plans import bridges, dimensions, performance, sales, visits, warehouse
 from tidemark.plans.warehouse import MODELS, Warehouse, WarehouseConfig
 
-__all__ = ["MODELS", "Warehouse", "WarehouseConfig", "dimensions", "warehouse"]
+__all__ = [
+    "MODELS", "Warehouse", "WarehouseConfig", "bridges", "dimensions", "performance", "sales",
+    "visits", "warehouse",
+]
