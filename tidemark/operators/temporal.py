@@ -55,14 +55,15 @@ def temporal_bridge(
 ) -> DataFrame:
     """Intersect the validity of two versioned tables.
 
-    One row per pair of versions with equal keys whose closed ranges overlap
-    (``ls <= re and rs <= le``); ``start`` is the later start and ``end`` the
+    One row per pair of versions with equal keys whose closed ranges share at
+    least one day; ``start`` is the later start and ``end`` the
     earlier end.  Pairs without an overlap give no row.  Fold it over a list
     of tables for a three-way bridge.
     """
     ls, le = left[left_range[0]], left[left_range[1]]
     rs, re = right[right_range[0]], right[right_range[1]]
-    cond = (ls <= re) & (rs <= le)
+    # The two ranges share at least one day (an inverted range shares none).
+    cond = (ls <= re) & (rs <= le) & (ls <= le) & (rs <= re)
     for l_col, r_col in on:
         cond = (left[l_col] == right[r_col]) & cond
     joined = left.join(right, cond, "inner")

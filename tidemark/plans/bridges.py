@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import BRIDGE_DATE, KEY_DATE, active_flag, composite_key, \
     is_flag, open_ended, version_sid
 from tidemark.operators.temporal import temporal_bridge
+from tidemark.plans.dimensions import DIM_CUSTOMER_BODY, DIM_VENDOR_BODY, ORG_CTES
+from tidemark.plans.reference_sql import with_ctes
 from tidemark.plans.warehouse import Warehouse, model
 
 
@@ -129,3 +131,81 @@ def relationship(wh: Warehouse) -> DataFrame:
         "rel_code", "customer_code_sid", "vendor_code_sid", "route_code_sid",
         "__start_date", "__end_date", "__is_active",
     ).distinct()
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw exports) stating what these return.
+# --------------------------------------------------------------------------
+
+ACTIVE_CUSTOMERS = """
+SELECT DISTINCT userid, routeid, vendor_code, __start_date AS c_start,
+       COALESCE(__end_date, DATE '2099-12-31') AS c_end
+FROM user_changelog
+WHERE primaryindicator = '1' AND country = 'VN' AND is_customer = '1' AND isactive = '1'
+"""
+
+REL_CUSTOMER_ROUTE_BODY = """
+SELECT DISTINCT
+  c.userid || '|' || r.route_code || '|'
+    || strftime(greatest(c.c_start, r.__start_date), '%Y%m%d') || '|'
+    || strftime(least(c.c_end, r.__end_date), '%Y%m%d') AS rel_customer_route_code,
+  c.userid || '|' || strftime(c.c_start, '%Y%m%d') || '|' || strftime(c.c_end, '%Y%m%d')
+    AS customer_code_sid,
+  r.route_code_sid,
+  greatest(c.c_start, r.__start_date) AS __start_date,
+  least(c.c_end, r.__end_date) AS __end_date,
+  CAST(least(c.c_end, r.__end_date) >= DATE '2025-06-30' AS INTEGER) AS __is_active
+FROM active_customers c
+JOIN dim_route r ON r.route_code = c.routeid
+ AND greatest(c.c_start, r.__start_date) <= least(c.c_end, r.__end_date)
+"""
+
+REL_CUSTOMER_VENDOR_BODY = """
+SELECT DISTINCT
+  c.userid || '|' || v.vendor_code || '|'
+    || strftime(greatest(c.c_start, v.__start_date), '%Y%m%d') || '|'
+    || strftime(least(c.c_end, v.__end_date), '%Y%m%d') AS rel_customer_vendor_code,
+  c.userid || '|' || strftime(c.c_start, '%Y%m%d') || '|' || strftime(c.c_end, '%Y%m%d')
+    AS customer_code_sid,
+  v.vendor_code_sid,
+  greatest(c.c_start, v.__start_date) AS __start_date,
+  least(c.c_end, v.__end_date) AS __end_date,
+  CAST(least(c.c_end, v.__end_date) >= DATE '2025-06-30' AS INTEGER) AS __is_active
+FROM active_customers c
+JOIN dim_vendor v ON v.vendor_code = c.vendor_code
+ AND greatest(c.c_start, v.__start_date) <= least(c.c_end, v.__end_date)
+"""
+
+RELATIONSHIP_BODY = """
+SELECT DISTINCT
+  c.userid || '|' || v.vendor_code || '|' || r.route_code || '|'
+    || strftime(greatest(c.c_start, v.__start_date, r.__start_date), '%Y-%m-%d') || '|'
+    || strftime(least(c.c_end, v.__end_date, r.__end_date), '%Y-%m-%d') AS rel_code,
+  c.userid || '|' || strftime(c.c_start, '%Y%m%d') || '|' || strftime(c.c_end, '%Y%m%d')
+    AS customer_code_sid,
+  v.vendor_code_sid, r.route_code_sid,
+  greatest(c.c_start, v.__start_date, r.__start_date) AS __start_date,
+  least(c.c_end, v.__end_date, r.__end_date) AS __end_date,
+  CAST(least(c.c_end, v.__end_date, r.__end_date) >= DATE '2025-06-30' AS INTEGER)
+    AS __is_active
+FROM active_customers c
+JOIN dim_vendor v ON v.vendor_code = c.vendor_code
+JOIN dim_route r ON r.route_code = c.routeid
+WHERE greatest(c.c_start, v.__start_date, r.__start_date)
+   <= least(c.c_end, v.__end_date, r.__end_date)
+"""
+
+BRIDGE_CTES = [
+    *ORG_CTES,
+    ("dim_customer", DIM_CUSTOMER_BODY),
+    ("dim_vendor", DIM_VENDOR_BODY),
+    ("active_customers", ACTIVE_CUSTOMERS),
+    ("relationship_customer_route", REL_CUSTOMER_ROUTE_BODY),
+    ("relationship_customer_vendor", REL_CUSTOMER_VENDOR_BODY),
+    ("relationship", RELATIONSHIP_BODY),
+]
+
+RELATIONSHIP_CUSTOMER_ROUTE_SQL = with_ctes(BRIDGE_CTES, "SELECT * FROM relationship_customer_route")
+RELATIONSHIP_CUSTOMER_VENDOR_SQL = with_ctes(BRIDGE_CTES,
+                                             "SELECT * FROM relationship_customer_vendor")
+RELATIONSHIP_SQL = with_ctes(BRIDGE_CTES, "SELECT * FROM relationship")

@@ -15,6 +15,7 @@ from tidemark.operators.scd import (
     open_latest, scd2_from_changelog, scd2_from_snapshots, with_version_keys,
 )
 from tidemark.operators.temporal import point_in_time_join
+from tidemark.plans.reference_sql import CAL_CTES, snapshot_versions_sql, with_ctes
 from tidemark.plans.warehouse import Warehouse, model
 
 # --------------------------------------------------------------------------
@@ -333,3 +334,148 @@ def dim_sales_rep(wh: Warehouse) -> DataFrame:
                                                 "route_code_sid"], "sr_code_sid",
                                wh.config.as_of)
 
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw exports) stating what these return.
+# --------------------------------------------------------------------------
+
+DIM_AREA_SQL = "SELECT DISTINCT area_code, area_name FROM mapping_area_region"
+
+DIM_CHANNEL_SQL = (
+    "SELECT DISTINCT channel_code, channel_name, channel_group_code FROM channel_master"
+)
+
+DIM_CHANNEL_GROUP_SQL = "SELECT DISTINCT channel_group_code, channel_group_name FROM channel_master"
+
+DIM_SUBCHANNEL_SQL = """
+SELECT DISTINCT sub_channel_code, sub_channel_description AS sub_channel_name,
+       trade_channel_description AS trade_channel_name, channel AS channel_code
+FROM channel_code_mapping
+"""
+
+DIM_RANKING_SQL = "SELECT DISTINCT ranking_code, ranking_name FROM customer_ranking"
+
+
+DIM_CUSTOMER_BODY = """
+SELECT DISTINCT
+  userid || '|' || strftime(__start_date, '%Y%m%d') || '|'
+    || strftime(COALESCE(__end_date, DATE '2099-12-31'), '%Y%m%d') AS customer_code_sid,
+  userid AS customer_code, username AS customer_name, subchannel AS sub_channel_code,
+  ranking AS ranking_code, region AS region_code, country, street, suburb, city,
+  housenumber AS house_number, longitude, latitude, isactive,
+  CAST(try_strptime(createdate, '%Y%m%d') AS DATE) AS create_date,
+  CAST(try_strptime(changedate, '%Y%m%d') AS DATE) AS change_date,
+  __start_date, COALESCE(__end_date, DATE '2099-12-31') AS __end_date,
+  __active AS __is_active
+FROM user_changelog
+WHERE primaryindicator = '1' AND country = 'VN' AND is_customer = '1'
+"""
+
+DIM_VENDOR_BODY = """
+SELECT DISTINCT
+  userid || '|' || strftime(__start_date, '%Y%m%d') || '|'
+    || strftime(COALESCE(__end_date, DATE '2099-12-31'), '%Y%m%d') AS vendor_code_sid,
+  userid AS vendor_code, username AS vendor_name, street, suburb, city, region AS region_code,
+  country, keyaccount AS key_account, housenumber AS house_number, category, longitude,
+  latitude, isactive,
+  CAST(try_strptime(createdate, '%Y%m%d') AS DATE) AS create_date,
+  CAST(try_strptime(changedate, '%Y%m%d') AS DATE) AS change_date,
+  __start_date, COALESCE(__end_date, DATE '2099-12-31') AS __end_date,
+  __active AS __is_active
+FROM user_changelog
+WHERE primaryindicator = '1' AND country = 'VN' AND is_vendor = '1'
+"""
+
+DIM_CUSTOMER_SQL = DIM_CUSTOMER_BODY
+DIM_VENDOR_SQL = DIM_VENDOR_BODY
+
+# Org-chart rows applied to the days of their half-month bucket.
+ORG_CHART_DAILY_BODY = """
+SELECT c.d_date, o.*
+FROM (SELECT DISTINCT * FROM org_chart) o
+JOIN calendar c
+  ON o.year = c.year AND o.month = c.month
+ AND o.week = CASE WHEN c.n_weeks = 4 THEN CASE WHEN c.week <= 2 THEN 1 ELSE 3 END
+                   WHEN c.n_weeks = 5 THEN CASE WHEN c.week <= 3 THEN 1 ELSE 4 END
+                   ELSE 1 END
+"""
+
+ORG_CHART_DAILY_SQL = with_ctes(CAL_CTES, f"SELECT * FROM ({ORG_CHART_DAILY_BODY})")
+
+PRODUCT_OBS = """
+SELECT s.sku_code AS product_code, s.__export_date AS d_date,
+       s.sku_description AS product_name, s.sku_group AS sku_group_code,
+       s.sku_category AS product_brand_name, g.sku_category_group AS product_brand_group_name,
+       s.units_of_measure AS packtype, s.pack_size AS packsize, s.conversion AS bottle_convert
+FROM sku_master s LEFT JOIN sku_category_group g ON s.sku_category = g.sku_category
+"""
+
+PRODUCT_ATTRS_SQL = [
+    "product_name", "sku_group_code", "product_brand_name", "product_brand_group_name",
+    "packtype", "packsize", "bottle_convert",
+]
+
+DIM_PRODUCT_BODY = snapshot_versions_sql("product_obs", "product_code", PRODUCT_ATTRS_SQL,
+                                         "product_code_sid", open_if_last_seen="2025-06-29")
+
+DIM_PRODUCT_SQL = with_ctes([("product_obs", PRODUCT_OBS)],
+                            f"SELECT * FROM ({DIM_PRODUCT_BODY})")
+
+DIM_ASM_BODY = snapshot_versions_sql(
+    "(SELECT asm_code, d_date, asm_name FROM org_daily WHERE asm_code IS NOT NULL)",
+    "asm_code", ["asm_name"], "asm_code_sid")
+
+TSM_OBS = """
+SELECT o.tsm_code, o.d_date, o.tsm_name, a.asm_code_sid
+FROM org_daily o
+LEFT JOIN dim_asm a ON a.asm_code = o.asm_code AND o.d_date BETWEEN a.__start_date AND a.__end_date
+WHERE o.tsm_code IS NOT NULL
+"""
+
+DIM_TSM_BODY = snapshot_versions_sql("tsm_obs", "tsm_code", ["tsm_name", "asm_code_sid"],
+                                     "tsm_code_sid")
+
+ROUTE_OBS = """
+SELECT o.route_id AS route_code, o.d_date, o.is_using AS is_active, o.channel,
+       o.target_new_customer, m.region_code
+FROM org_daily o
+LEFT JOIN (SELECT DISTINCT region_short_name, region_code FROM mapping_area_region) m
+  ON m.region_short_name = o.region
+WHERE o.route_id IS NOT NULL
+"""
+
+DIM_ROUTE_BODY = snapshot_versions_sql(
+    "route_obs", "route_code", ["is_active", "channel", "target_new_customer", "region_code"],
+    "route_code_sid")
+
+SR_OBS = """
+SELECT o.sales_rep_code AS sr_code, o.d_date, o.sales_rep_name AS sr_name, o.email AS email_sr,
+       t.tsm_code_sid, r.route_code_sid
+FROM org_daily o
+LEFT JOIN dim_tsm t ON t.tsm_code = o.tsm_code AND o.d_date BETWEEN t.__start_date AND t.__end_date
+LEFT JOIN dim_route r ON r.route_code = o.route_id_pace
+                     AND o.d_date BETWEEN r.__start_date AND r.__end_date
+WHERE o.sales_rep_code IS NOT NULL
+"""
+
+DIM_SALES_REP_BODY = snapshot_versions_sql(
+    "sr_obs", "sr_code", ["sr_name", "email_sr", "tsm_code_sid", "route_code_sid"],
+    "sr_code_sid")
+
+ORG_CTES = [
+    *CAL_CTES,
+    ("org_daily", ORG_CHART_DAILY_BODY),
+    ("dim_asm", DIM_ASM_BODY),
+    ("tsm_obs", TSM_OBS),
+    ("dim_tsm", DIM_TSM_BODY),
+    ("route_obs", ROUTE_OBS),
+    ("dim_route", DIM_ROUTE_BODY),
+    ("sr_obs", SR_OBS),
+    ("dim_sales_rep", DIM_SALES_REP_BODY),
+]
+
+DIM_ASM_SQL = with_ctes(ORG_CTES, "SELECT * FROM dim_asm")
+DIM_TSM_SQL = with_ctes(ORG_CTES, "SELECT * FROM dim_tsm")
+DIM_ROUTE_SQL = with_ctes(ORG_CTES, "SELECT * FROM dim_route")
+DIM_SALES_REP_SQL = with_ctes(ORG_CTES, "SELECT * FROM dim_sales_rep")

@@ -23,6 +23,10 @@ from tidemark.operators.assessment import all_required, mix_threshold, pivot_fla
 from tidemark.operators.cumulative import gated_visible_from, period_to_date
 from tidemark.operators.snapshot import date_spine
 from tidemark.operators.temporal import effective_rule_join, point_in_time_join
+from tidemark.plans.dimensions import DIM_PRODUCT_BODY, PRODUCT_OBS
+from tidemark.plans.reference_sql import with_ctes
+from tidemark.plans.sales import INT_SALES_SETTLED_BODY, LATEST_SALES_LINES_BODY
+from tidemark.plans.visits import VISIT_CTES
 from tidemark.plans.warehouse import Warehouse, model
 
 MONEY_SUM = "decimal(28,4)"
@@ -260,3 +264,200 @@ def daily_customer_performance(wh: Warehouse) -> DataFrame:
     """Dense daily snapshot: every calendar day x every customer ever in
     service, with flags and ungated MTD measures."""
     return performance_snapshot(wh)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw exports) in the plain theta-join form.
+# --------------------------------------------------------------------------
+
+BRIDGED_SALES = """
+SELECT s.*, split_part(s.rel_customer_vendor_code, '|', 1) AS customer_code
+FROM int_sales_settled s
+WHERE s.rel_customer_vendor_code IN (SELECT rel_customer_vendor_code
+                                     FROM relationship_customer_vendor)
+"""
+
+COUNTED_SALES = """
+SELECT DISTINCT b.customer_code, b.product_code_sid, p.product_code, p.sku_group_code,
+       b.order_no, b.order_date, b.settle_date, b.quantity, b.nsr
+FROM bridged_sales b LEFT JOIN dim_product p ON p.product_code_sid = b.product_code_sid
+"""
+
+SERVICE_MTD_BODY = """
+SELECT d.d_date, d.customer_code, s.sku_group_code,
+       CAST(sum(s.quantity) AS BIGINT) AS quantity_mtd,
+       CAST(sum(s.nsr) AS DECIMAL(28,4)) AS nsr_mtd
+FROM (SELECT DISTINCT d_date, customer_code FROM daily_service_customer) d
+JOIN calendar c ON c.d_date = d.d_date
+JOIN counted_sales s ON s.customer_code = d.customer_code
+JOIN calendar oc ON oc.d_date = s.order_date AND oc.year = c.year AND oc.month = c.month
+WHERE s.order_date <= d.d_date AND (c.is_last_week = 1 OR s.settle_date <= c.eoweek)
+GROUP BY d.d_date, d.customer_code, s.sku_group_code
+"""
+
+FACT_SALES_SETTLED_CUMULATIVE_BODY = """
+WITH per_product AS (
+  SELECT d.d_date, d.SOL_date, d.customer_code, s.product_code,
+         CAST(sum(s.quantity) AS BIGINT) AS quantity_cumulative,
+         CAST(sum(s.nsr) AS DECIMAL(28,4)) AS nsr_cumulative
+  FROM (SELECT DISTINCT d_date, SOL_date, customer_code FROM daily_service_customer) d
+  JOIN calendar c ON c.d_date = d.d_date
+  JOIN counted_sales s ON s.customer_code = d.customer_code
+  JOIN calendar oc ON oc.d_date = s.order_date AND oc.year = c.year AND oc.month = c.month
+  WHERE s.order_date <= d.d_date AND (c.is_last_week = 1 OR s.settle_date <= c.eoweek)
+  GROUP BY d.d_date, d.SOL_date, d.customer_code, s.product_code
+)
+SELECT pp.d_date AS cumulative_date, m.rel_code, p.product_code_sid,
+       pp.quantity_cumulative, pp.nsr_cumulative
+FROM per_product pp
+LEFT JOIN (
+  SELECT r.rel_code, r.__start_date, r.__end_date, dc.customer_code,
+         dc.__start_date AS cs, dc.__end_date AS ce
+  FROM relationship r
+  JOIN (SELECT DISTINCT customer_code_sid, customer_code, __start_date, __end_date
+        FROM dim_customer) dc ON dc.customer_code_sid = r.customer_code_sid
+) m ON m.customer_code = pp.customer_code AND pp.SOL_date BETWEEN m.cs AND m.ce
+   AND pp.SOL_date BETWEEN m.__start_date AND m.__end_date
+LEFT JOIN dim_product p
+  ON p.product_code = pp.product_code AND pp.d_date BETWEEN p.__start_date AND p.__end_date
+"""
+
+DAILY_ACTIVE_CUSTOMER_BODY = """
+SELECT DISTINCT m.d_date, m.customer_code, 1 AS is_active
+FROM service_mtd_by_sku_group m
+JOIN (SELECT c.d_date, min(q.qty_condition) AS t
+      FROM calendar c JOIN qty_condition q ON c.d_date BETWEEN q.start_date AND q.end_date
+      GROUP BY c.d_date) th ON th.d_date = m.d_date
+WHERE m.quantity_mtd >= th.t
+"""
+
+SVC9 = """
+SELECT DISTINCT year, month, week, d_date, ranking_code, channel_code, region_code,
+       route_code, customer_code
+FROM daily_service_customer
+"""
+
+RULE_ROWS = """
+SELECT s.*, r.assessment_segment_code AS seg, r.assessment_group_code AS grp, r.sku_group,
+       r.min_qty_ea_mix_bysku AS bysku, r.min_qty_ea_mix AS mix, m.quantity_mtd AS q
+FROM svc9 s
+JOIN (SELECT DISTINCT * FROM assessment_condition_mapping) r
+  ON r.sales_region_code = s.region_code AND r.channel_code = s.channel_code
+ AND r.ranking_code = s.ranking_code AND s.d_date BETWEEN r.start_date AND r.end_date
+LEFT JOIN service_mtd_by_sku_group m
+  ON m.d_date = s.d_date AND m.customer_code = s.customer_code AND m.sku_group_code = r.sku_group
+"""
+
+K9 = ("year, month, week, d_date, ranking_code, channel_code, region_code, route_code, "
+      "customer_code")
+
+DAILY_ACHIEVE_SEGMENT_BODY = f"""
+WITH qual AS (SELECT * FROM rule_rows WHERE q >= bysku),
+grp_sum AS (
+  SELECT {K9}, seg, grp, sum(q) AS total
+  FROM (SELECT DISTINCT {K9}, seg, grp, sku_group, q FROM qual)
+  GROUP BY {K9}, seg, grp),
+grp_thr AS (SELECT {K9}, seg, grp, min(mix) AS thr FROM qual GROUP BY {K9}, seg, grp),
+grp_pass AS (
+  SELECT a.* FROM grp_sum a
+  JOIN grp_thr b USING ({K9}, seg, grp)
+  WHERE a.total >= b.thr),
+grp_all AS (SELECT DISTINCT {K9}, seg, grp FROM rule_rows),
+seg_pass AS (
+  SELECT {K9}, seg FROM grp_all g
+  GROUP BY {K9}, seg
+  HAVING count(DISTINCT grp) = (
+    SELECT count(DISTINCT p.grp) FROM grp_pass p
+    WHERE p.d_date = g.d_date AND p.customer_code = g.customer_code
+      AND p.route_code = g.route_code AND p.region_code = g.region_code
+      AND p.channel_code = g.channel_code AND p.ranking_code = g.ranking_code
+      AND p.year = g.year AND p.month = g.month AND p.week = g.week AND p.seg = g.seg))
+SELECT {K9}, seg AS segment_pass, 1 AS is_pass_segment,
+       CAST(seg = 'COR' AS INTEGER) AS is_achieve_cor, CAST(seg = 'REG' AS INTEGER) AS is_achieve_reg,
+       CAST(seg = 'STR' AS INTEGER) AS is_achieve_str, CAST(seg = 'EDR' AS INTEGER) AS is_achieve_edr
+FROM seg_pass
+"""
+
+DAILY_ACHIEVE_RANKING_BODY = f"""
+WITH req AS (SELECT DISTINCT {K9}, seg FROM rule_rows),
+got AS (
+  SELECT r.year, r.month, r.week, r.d_date, r.ranking_code, r.channel_code, r.region_code,
+         r.route_code, r.customer_code, count(DISTINCT a.segment_pass) AS n_got
+  FROM req r JOIN daily_achieve_segment a
+    ON a.year = r.year AND a.month = r.month AND a.week = r.week AND a.d_date = r.d_date
+   AND a.ranking_code = r.ranking_code AND a.channel_code = r.channel_code
+   AND a.region_code = r.region_code AND a.route_code = r.route_code
+   AND a.customer_code = r.customer_code AND a.segment_pass = r.seg
+  GROUP BY ALL),
+need AS (SELECT {K9}, count(DISTINCT seg) AS n_need FROM req GROUP BY {K9})
+SELECT {K9}, 1 AS is_pass_ranking
+FROM got JOIN need USING ({K9})
+WHERE n_got = n_need
+"""
+
+DAILY_CUSTOMER_PERFORMANCE_BODY = """
+WITH custs AS (SELECT DISTINCT customer_code FROM daily_service_customer),
+spine AS (
+  SELECT c.d_date, c.SOL_date, c.year, c.month, u.customer_code
+  FROM calendar_sol c CROSS JOIN custs u),
+ungated AS (
+  SELECT sp.d_date, sp.customer_code, sum(b.quantity) AS q, sum(b.nsr) AS n
+  FROM spine sp
+  JOIN bridged_sales b ON b.customer_code = sp.customer_code
+  JOIN calendar oc ON oc.d_date = b.order_date AND oc.year = sp.year AND oc.month = sp.month
+  WHERE b.order_date <= sp.d_date
+  GROUP BY sp.d_date, sp.customer_code),
+seg AS (
+  SELECT d_date, customer_code, max(is_achieve_cor) AS cor, max(is_achieve_reg) AS reg,
+         max(is_achieve_str) AS str_, max(is_achieve_edr) AS edr
+  FROM daily_achieve_segment GROUP BY d_date, customer_code)
+SELECT sp.d_date, sp.SOL_date, dc.customer_code_sid, sp.customer_code,
+  CAST(EXISTS (SELECT 1 FROM daily_service_customer x
+               WHERE x.d_date = sp.d_date AND x.customer_code = sp.customer_code) AS INTEGER)
+    AS is_service_customer,
+  CAST(EXISTS (SELECT 1 FROM daily_active_customer x
+               WHERE x.d_date = sp.d_date AND x.customer_code = sp.customer_code) AS INTEGER)
+    AS is_active_customer,
+  CAST(EXISTS (SELECT 1 FROM daily_achieve_ranking x
+               WHERE x.d_date = sp.d_date AND x.customer_code = sp.customer_code) AS INTEGER)
+    AS is_achieve_ranking_customer,
+  COALESCE(seg.cor, 0) AS is_achieve_cor_customer,
+  COALESCE(seg.reg, 0) AS is_achieve_reg_customer,
+  COALESCE(seg.str_, 0) AS is_achieve_str_customer,
+  COALESCE(seg.edr, 0) AS is_achieve_edr_customer,
+  CAST(COALESCE(u.q, 0) AS BIGINT) AS mtd_qty,
+  CAST(COALESCE(u.n, 0) AS DECIMAL(28,4)) AS mtd_nsr
+FROM spine sp
+LEFT JOIN (SELECT DISTINCT customer_code, customer_code_sid, __start_date, __end_date
+           FROM dim_customer) dc
+  ON dc.customer_code = sp.customer_code AND sp.SOL_date BETWEEN dc.__start_date AND dc.__end_date
+LEFT JOIN seg ON seg.d_date = sp.d_date AND seg.customer_code = sp.customer_code
+LEFT JOIN ungated u ON u.d_date = sp.d_date AND u.customer_code = sp.customer_code
+"""
+
+PERFORMANCE_CTES = [
+    *VISIT_CTES,
+    ("product_obs", PRODUCT_OBS),
+    ("dim_product", DIM_PRODUCT_BODY),
+    ("latest_sales_lines", LATEST_SALES_LINES_BODY),
+    ("int_sales_settled", INT_SALES_SETTLED_BODY),
+    ("bridged_sales", BRIDGED_SALES),
+    ("counted_sales", COUNTED_SALES),
+    ("service_mtd_by_sku_group", SERVICE_MTD_BODY),
+    ("daily_active_customer", DAILY_ACTIVE_CUSTOMER_BODY),
+    ("svc9", SVC9),
+    ("rule_rows", RULE_ROWS),
+    ("daily_achieve_segment", DAILY_ACHIEVE_SEGMENT_BODY),
+    ("daily_achieve_ranking", DAILY_ACHIEVE_RANKING_BODY),
+    ("daily_customer_performance", DAILY_CUSTOMER_PERFORMANCE_BODY),
+]
+
+SERVICE_MTD_BY_SKU_GROUP_SQL = with_ctes(PERFORMANCE_CTES,
+                                         "SELECT * FROM service_mtd_by_sku_group")
+FACT_SALES_SETTLED_CUMULATIVE_SQL = with_ctes(
+    PERFORMANCE_CTES, f"SELECT * FROM ({FACT_SALES_SETTLED_CUMULATIVE_BODY})")
+DAILY_ACTIVE_CUSTOMER_SQL = with_ctes(PERFORMANCE_CTES, "SELECT * FROM daily_active_customer")
+DAILY_ACHIEVE_SEGMENT_SQL = with_ctes(PERFORMANCE_CTES, "SELECT * FROM daily_achieve_segment")
+DAILY_ACHIEVE_RANKING_SQL = with_ctes(PERFORMANCE_CTES, "SELECT * FROM daily_achieve_ranking")
+DAILY_CUSTOMER_PERFORMANCE_SQL = with_ctes(PERFORMANCE_CTES,
+                                           "SELECT * FROM daily_customer_performance")

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import SALES_DATE, parse_date
 from tidemark.operators.scd import latest_record
 from tidemark.operators.temporal import point_in_time_join
+from tidemark.plans.bridges import BRIDGE_CTES
+from tidemark.plans.dimensions import DIM_PRODUCT_BODY, PRODUCT_OBS
+from tidemark.plans.reference_sql import with_ctes
 from tidemark.plans.warehouse import Warehouse, model
 
 LINE_KEY = ["customer_code", "vendor_code", "order_code", "sku_code", "isgift", "quantity_sold"]
@@ -150,3 +153,75 @@ def bridged_sales(wh: Warehouse) -> DataFrame:
         "product_code_sid", "product_code", "sku_group_code"
     )
     return covered.join(products, "product_code_sid", "left")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw exports) stating what these return.
+# --------------------------------------------------------------------------
+
+LATEST_SALES_LINES_BODY = """
+SELECT customer_code, vendor_code, order_code, sku_code, isgift, quantity_sold, __export_date,
+       CAST(try_strptime(order_date, '%d-%m-%Y') AS DATE) AS order_date,
+       CAST(try_strptime(settlement_date, '%d-%m-%Y') AS DATE) AS settlement_date,
+       invoice_code,
+       CAST(try_strptime(invoice_date, '%d-%m-%Y') AS DATE) AS invoice_date,
+       net_revenue
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY customer_code, vendor_code, order_code, sku_code, isgift, quantity_sold
+    ORDER BY __export_date DESC, order_date DESC NULLS LAST, settlement_date DESC NULLS LAST,
+             invoice_code DESC NULLS LAST, invoice_date DESC NULLS LAST,
+             net_revenue DESC NULLS LAST) AS rn
+  FROM sales_data
+) WHERE rn = 1
+"""
+
+INT_SALES_SETTLED_BODY = """
+SELECT DISTINCT l.order_code AS order_no, cv.rel_customer_vendor_code,
+       cr.rel_customer_route_code, l.order_date, l.settlement_date AS settle_date,
+       l.invoice_code, l.invoice_date, p.product_code_sid, l.quantity_sold AS quantity,
+       l.net_revenue AS nsr, l.isgift AS is_gift
+FROM latest_sales_lines l
+LEFT JOIN dim_product p
+  ON p.product_code = l.sku_code AND l.order_date BETWEEN p.__start_date AND p.__end_date
+LEFT JOIN (SELECT DISTINCT customer_code, customer_code_sid, __start_date, __end_date
+           FROM dim_customer) c
+  ON c.customer_code = l.customer_code AND l.order_date BETWEEN c.__start_date AND c.__end_date
+LEFT JOIN relationship_customer_vendor cv
+  ON cv.customer_code_sid = c.customer_code_sid
+ AND l.order_date BETWEEN cv.__start_date AND cv.__end_date
+LEFT JOIN relationship_customer_route cr
+  ON cr.customer_code_sid = c.customer_code_sid
+ AND l.order_date BETWEEN cr.__start_date AND cr.__end_date
+"""
+
+SALES_CTES = [
+    *BRIDGE_CTES,
+    ("product_obs", PRODUCT_OBS),
+    ("dim_product", DIM_PRODUCT_BODY),
+    ("latest_sales_lines", LATEST_SALES_LINES_BODY),
+    ("int_sales_settled", INT_SALES_SETTLED_BODY),
+]
+
+LATEST_SALES_LINES_SQL = LATEST_SALES_LINES_BODY
+INT_SALES_SETTLED_SQL = with_ctes(SALES_CTES, "SELECT * FROM int_sales_settled")
+FACT_SALES_SETTLED_SQL = with_ctes(SALES_CTES, """
+SELECT DISTINCT rel_customer_vendor_code, rel_customer_route_code, order_no, invoice_code,
+       order_date, settle_date, invoice_date
+FROM int_sales_settled""")
+DETAILED_SALES_PRODUCT_SQL = with_ctes(SALES_CTES, """
+SELECT order_no, product_code_sid, quantity, nsr, is_gift FROM int_sales_settled""")
+
+SALES_EXPORT_LOAD_SQL = """
+SELECT order_code, customer_code, vendor_code,
+       CAST(try_strptime(order_date, '%d-%m-%Y') AS DATE) AS order_date,
+       CAST(try_strptime(settlement_date, '%d-%m-%Y') AS DATE) AS settlement_date,
+       invoice_code, CAST(try_strptime(invoice_date, '%d-%m-%Y') AS DATE) AS invoice_date,
+       sku_code, quantity_sold, net_revenue, isgift, __export_date
+FROM sales_data WHERE try_strptime(order_date, '%d-%m-%Y') IS NOT NULL
+"""
+
+SALES_EXPORT_QUARANTINE_SQL = """
+SELECT *, 'bad_order_date' AS reason
+FROM sales_data WHERE try_strptime(order_date, '%d-%m-%Y') IS NULL
+"""

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import is_flag
 from tidemark.operators.temporal import point_in_time_join
+from tidemark.plans.bridges import BRIDGE_CTES
+from tidemark.plans.reference_sql import with_ctes
 from tidemark.plans.warehouse import Warehouse, model
 
 WEEKDAY_FLAGS = [
@@ -129,3 +131,67 @@ def daily_service_customer(wh: Warehouse) -> DataFrame:
     """Customers in service each day: an active, resolved plan exported on the
     day's governing date and every master-data check passing."""
     return expand_to_service_days(wh, serviced_plan_days(wh, wh.table("visit_plan_links")))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw exports) stating what these return.
+# --------------------------------------------------------------------------
+
+VALID_PLANS = """
+SELECT DISTINCT '00' || CAST(v.customerid AS VARCHAR) AS customer_code, v.routeid, v.frequency,
+       v.starting_week_visit, v.visitmonday, v.visittuesday, v.visitwednesday,
+       v.visitthursday, v.visitfriday, v.visitsaturday, v.visitsunday, v.active,
+       v.__export_date AS d_date
+FROM visit_plan_append v
+WHERE (v.visitmonday = '1' OR v.visittuesday = '1' OR v.visitwednesday = '1'
+       OR v.visitthursday = '1' OR v.visitfriday = '1' OR v.visitsaturday = '1'
+       OR v.visitsunday = '1')
+  AND EXISTS (
+    SELECT 1 FROM user_changelog c
+    WHERE c.primaryindicator = '1' AND c.country = 'VN' AND c.is_customer = '1'
+      AND c.userid = '00' || CAST(v.customerid AS VARCHAR) AND c.routeid = v.routeid
+      AND v.__export_date BETWEEN c.__start_date AND COALESCE(c.__end_date, DATE '2099-12-31'))
+"""
+
+FACT_VISIT_PLAN_BODY = """
+SELECT p.d_date, m.rel_code, p.frequency, p.starting_week_visit, p.visitfriday,
+       p.visitsaturday, p.visitsunday, p.visitmonday, p.visittuesday, p.visitwednesday,
+       p.visitthursday, p.active
+FROM valid_plans p
+LEFT JOIN (
+  SELECT r.rel_code, r.__start_date, r.__end_date, dc.customer_code, dc.__start_date AS cs,
+         dc.__end_date AS ce, dr.route_code, dr.__start_date AS rs, dr.__end_date AS re
+  FROM relationship r
+  JOIN (SELECT DISTINCT customer_code_sid, customer_code, __start_date, __end_date
+        FROM dim_customer) dc ON dc.customer_code_sid = r.customer_code_sid
+  JOIN dim_route dr ON dr.route_code_sid = r.route_code_sid
+) m
+  ON m.customer_code = p.customer_code AND p.d_date BETWEEN m.cs AND m.ce
+ AND m.route_code = p.routeid AND p.d_date BETWEEN m.rs AND m.re
+ AND p.d_date BETWEEN m.__start_date AND m.__end_date
+"""
+
+DAILY_SERVICE_CUSTOMER_BODY = """
+SELECT DISTINCT c.year, c.month, c.week, c.eoweek, c.is_last_week, c.d_date, c.SOL_date,
+       dc.region_code, dc.ranking_code, ccm.channel AS channel_code, dc.customer_code,
+       dv.vendor_code, dr.route_code, 1 AS is_service
+FROM calendar_sol c
+JOIN fact_visit_plan f ON f.d_date = c.SOL_date AND f.active = '1' AND f.rel_code IS NOT NULL
+JOIN relationship r ON r.rel_code = f.rel_code
+JOIN dim_route dr ON dr.route_code_sid = r.route_code_sid AND dr.is_active = 'Yes'
+JOIN dim_vendor dv ON dv.vendor_code_sid = r.vendor_code_sid
+JOIN dim_customer dc ON dc.customer_code_sid = r.customer_code_sid AND dc.isactive = '1'
+JOIN channel_code_mapping ccm ON ccm.sub_channel_code = dc.sub_channel_code
+JOIN (SELECT DISTINCT channel_code FROM channel_master) cm ON cm.channel_code = ccm.channel
+JOIN (SELECT DISTINCT ranking_code FROM customer_ranking) rk ON rk.ranking_code = dc.ranking_code
+"""
+
+VISIT_CTES = [
+    *BRIDGE_CTES,
+    ("valid_plans", VALID_PLANS),
+    ("fact_visit_plan", FACT_VISIT_PLAN_BODY),
+    ("daily_service_customer", DAILY_SERVICE_CUSTOMER_BODY),
+]
+
+FACT_VISIT_PLAN_SQL = with_ctes(VISIT_CTES, "SELECT * FROM fact_visit_plan")
+DAILY_SERVICE_CUSTOMER_SQL = with_ctes(VISIT_CTES, "SELECT * FROM daily_service_customer")
