@@ -3,10 +3,12 @@
 Importing this package registers every model with ``Warehouse.table``.
 """
 
-from tidemark.plans import bridges, dimensions, performance, sales, visits, warehouse
+from tidemark.plans import (
+    bridges, dimensions, history, kpis, performance, quality, reports, sales, visits, warehouse,
+)
 from tidemark.plans.warehouse import MODELS, Warehouse, WarehouseConfig
 
 __all__ = [
-    "MODELS", "Warehouse", "WarehouseConfig", "bridges", "dimensions", "performance", "sales",
-    "visits", "warehouse",
+    "MODELS", "Warehouse", "WarehouseConfig", "bridges", "dimensions", "history", "kpis",
+    "performance", "quality", "reports", "sales", "visits", "warehouse",
 ]
