@@ -7,8 +7,13 @@ built (and materialised) once; call ``reset()`` after the exports change.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.functions.distribution import checkpoint_dir
+from tidemark.plans import incremental
+from tidemark.plans.refresh import refresh_warehouse
 from tidemark.plans.warehouse import Warehouse, WarehouseConfig
 
 _WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
@@ -416,3 +421,37 @@ def visit_plan_rel_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 def weekly_sales_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
     """Settled-sales totals per fiscal week and route (customer-route bridged)."""
     return build(spark, source_dir, "weekly_sales_by_route")
+
+
+# --------------------------------------------------------------------------
+# Jobs that write: the daily refresh and the incremental loads.  Their output
+# goes under ``spark.tidemark.output.dir`` when set, else under the shared
+# checkpoint folder, else under Spark's warehouse folder.
+# --------------------------------------------------------------------------
+
+
+def output_root(spark: SparkSession, job: str, source_dir: str) -> str:
+    """Where a writing job keeps its tables for one source folder."""
+    base = (spark.conf.get("spark.tidemark.output.dir", None) or checkpoint_dir(spark)
+            or spark.conf.get("spark.sql.warehouse.dir"))
+    tag = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/tidemark/{job}/{tag}"
+
+
+def warehouse_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and write every warehouse table as of the configured date in
+    dependency order, resuming after a stop; one report row per table."""
+    return refresh_warehouse(spark, source_dir,
+                             output_root(spark, "warehouse", source_dir))
+
+
+def sales_lines_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the sales exports day by day into the latest-line table."""
+    return incremental.sales_lines_upsert(spark, source_dir,
+                                          output_root(spark, "sales_lines", source_dir))
+
+
+def product_versions_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the product-master exports day by day to the product versions."""
+    return incremental.product_versions_upsert(
+        spark, source_dir, output_root(spark, "product_versions", source_dir))

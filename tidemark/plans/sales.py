@@ -79,7 +79,13 @@ def int_sales_settled(wh: Warehouse) -> DataFrame:
     Lines of unknown customers stay with NULL keys; several matching versions
     give one row each.
     """
-    lines = wh.table("latest_sales_lines").select(
+    return settle_lines(wh, wh.table("latest_sales_lines"))
+
+
+def settle_lines(wh: Warehouse, latest: DataFrame) -> DataFrame:
+    """Resolve product, customer-vendor and customer-route versions at the
+    order date for latest line exports (see ``int_sales_settled``)."""
+    lines = latest.select(
         "customer_code", "order_code", "sku_code", "order_date", "settlement_date",
         "invoice_code", "invoice_date", "quantity_sold", "net_revenue", "isgift",
     )

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 import importlib
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.distribution import broadcast_if_small, cut_lineage
+from tidemark.functions.distribution import broadcast_if_small, checkpoint_dir, cut_lineage
 from tidemark.operators.fiscal import FiscalSpec, fiscal_calendar, freeze_calendar
 from tidemark.sources.tables import read_source
 
@@ -71,6 +72,7 @@ class Warehouse:
         self.config = config or WarehouseConfig()
         self._sources: dict[str, DataFrame] = dict(overrides or {})
         self._tables: dict[str, DataFrame] = {}
+        self._scratch: str | None = None
 
     # -- inputs ---------------------------------------------------------------
     def source(self, name: str) -> DataFrame:
@@ -93,11 +95,21 @@ class Warehouse:
         return self._tables["__calendar"]
 
     # -- models ---------------------------------------------------------------
+    def scratch_dir(self) -> str | None:
+        """This warehouse's own folder inside the shared checkpoint folder."""
+        if self._scratch is None:
+            root = checkpoint_dir(self.spark)
+            if root:
+                self._scratch = f"{root.rstrip('/')}/tidemark-{uuid.uuid4().hex}"
+        return self._scratch
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             df = MODELS[name](self)
             if name in SHARED and self.config.materialize:
-                df = cut_lineage(df)
+                scratch = self.scratch_dir()
+                if scratch:
+                    df = cut_lineage(df, f"{scratch}/{name}")
             self._tables[name] = df
         return self._tables[name]
 
