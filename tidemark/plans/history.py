@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import code_of_key, to_whole_number
 from tidemark.operators.scd import mark_changes, one_per_day
 from tidemark.operators.temporal import versions_to_days
-from tidemark.plans.dimensions import PRODUCT_ATTRS
+from tidemark.plans.bridges import BRIDGE_CTES
+from tidemark.plans.dimensions import (
+    DIM_CUSTOMER_BODY, DIM_VENDOR_BODY, ORG_CTES, PRODUCT_ATTRS, PRODUCT_OBS,
+)
+from tidemark.plans.reference_sql import CAL_CTES, with_ctes
 from tidemark.plans.warehouse import Warehouse, model
 
 # Default point-in-time date of the customer view.
@@ -273,3 +277,159 @@ def new_customer_vs_target(wh: Warehouse) -> DataFrame:
     x = in_force.join(new, ["year", "month", "route_code"], "full_outer")
     return x.select("year", "month", "route_code", "target",
                     F.coalesce(F.col("n_new"), F.lit(0)).cast("bigint").alias("n_new"))
+
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw exports) stating what these return.
+# --------------------------------------------------------------------------
+
+ORG_VERSIONS = """
+SELECT 'asm' AS level, asm_code AS code, __start_date AS start, asm_name AS name FROM dim_asm
+UNION ALL SELECT 'tsm', tsm_code, __start_date, tsm_name FROM dim_tsm
+UNION ALL SELECT 'sr', sr_code, __start_date, sr_name FROM dim_sales_rep
+"""
+
+ORG_NAME_CHANGES_SQL = with_ctes(ORG_CTES + [("org_versions", ORG_VERSIONS)], """
+SELECT level, code, start AS change_date, old_name, name AS new_name,
+       CAST(EXISTS (SELECT 1 FROM org_versions w
+                    WHERE w.level = c.level AND w.code = c.code AND w.start > c.start
+                      AND w.name IS NOT DISTINCT FROM c.old_name) AS INTEGER) AS reverted
+FROM (
+  SELECT *, lag(name) OVER (PARTITION BY level, code ORDER BY start) AS old_name,
+         row_number() OVER (PARTITION BY level, code ORDER BY start) AS n
+  FROM org_versions
+) c
+WHERE n > 1 AND name IS DISTINCT FROM old_name
+""")
+
+_PRODUCT_DAY = ", ".join(f"{a} DESC NULLS LAST" for a in PRODUCT_ATTRS)
+_PRODUCT_DIFF = " + ".join(
+    f"CAST({a} IS DISTINCT FROM p_{a} AS INTEGER)" for a in PRODUCT_ATTRS)
+_PRODUCT_LAGS = ", ".join(
+    f"lag({a}) OVER (PARTITION BY product_code ORDER BY d_date) AS p_{a}" for a in PRODUCT_ATTRS)
+
+PRODUCT_CHANGE_EVENTS_SQL = with_ctes([("product_obs", PRODUCT_OBS)], f"""
+SELECT product_code, d_date AS change_date, prev_day AS previous_date,
+       CAST({_PRODUCT_DIFF} AS INTEGER) AS n_changed
+FROM (
+  SELECT *, {_PRODUCT_LAGS},
+         lag(d_date) OVER (PARTITION BY product_code ORDER BY d_date) AS prev_day
+  FROM (
+    SELECT * FROM (
+      SELECT *, row_number() OVER (PARTITION BY product_code, d_date ORDER BY {_PRODUCT_DAY}) AS k
+      FROM (SELECT DISTINCT * FROM product_obs)
+    ) WHERE k = 1
+  )
+)
+WHERE prev_day IS NOT NULL AND {_PRODUCT_DIFF} > 0
+""")
+
+CUSTOMER_VERSION_AS_OF_SQL = with_ctes([("dim_customer", DIM_CUSTOMER_BODY)], """
+SELECT customer_code, customer_code_sid, customer_name, ranking_code, region_code,
+       sub_channel_code, isactive
+FROM dim_customer WHERE __start_date <= DATE '2025-03-31' AND DATE '2025-03-31' <= __end_date
+""")
+
+CUSTOMER_DAILY_STATE_SQL = with_ctes([*CAL_CTES, ("dim_customer", DIM_CUSTOMER_BODY)], """
+SELECT c.d_date, v.customer_code, v.customer_code_sid, v.ranking_code, v.region_code,
+       v.sub_channel_code, v.isactive
+FROM (SELECT DISTINCT customer_code, customer_code_sid, ranking_code, region_code,
+             sub_channel_code, isactive, __start_date, __end_date FROM dim_customer) v
+JOIN calendar c ON c.d_date BETWEEN v.__start_date AND v.__end_date
+""")
+
+VERSION_OVERLAP_CONFLICTS_SQL = with_ctes(
+    [("dim_customer", DIM_CUSTOMER_BODY), ("dim_vendor", DIM_VENDOR_BODY),
+     ("sids", """
+SELECT DISTINCT 'customer' AS kind, customer_code AS code, customer_code_sid AS sid,
+       __start_date AS s, __end_date AS e FROM dim_customer
+UNION
+SELECT DISTINCT 'vendor', vendor_code, vendor_code_sid, __start_date, __end_date FROM dim_vendor
+""")], """
+SELECT a.kind, a.code, a.sid AS sid_a, b.sid AS sid_b, greatest(a.s, b.s) AS overlap_start,
+       least(a.e, b.e) AS overlap_end
+FROM sids a JOIN sids b ON a.kind = b.kind AND a.code = b.code AND a.sid < b.sid
+WHERE greatest(a.s, b.s) <= least(a.e, b.e)
+""")
+
+RANKING_MIGRATIONS_SQL = with_ctes([*CAL_CTES, ("dim_customer", DIM_CUSTOMER_BODY)], """
+SELECT c.year, c.month, m.from_ranking, m.ranking_code AS to_ranking,
+       count(DISTINCT m.customer_code) AS n_customers
+FROM (
+  SELECT *, lag(ranking_code) OVER w AS from_ranking, row_number() OVER w AS n
+  FROM dim_customer
+  WINDOW w AS (PARTITION BY customer_code ORDER BY __start_date, __end_date,
+               customer_code_sid NULLS FIRST, customer_name NULLS FIRST,
+               sub_channel_code NULLS FIRST, ranking_code NULLS FIRST, region_code NULLS FIRST,
+               country NULLS FIRST, street NULLS FIRST, suburb NULLS FIRST, city NULLS FIRST,
+               house_number NULLS FIRST, longitude NULLS FIRST, latitude NULLS FIRST,
+               isactive NULLS FIRST, create_date NULLS FIRST, change_date NULLS FIRST)
+) m
+JOIN calendar c ON c.d_date = m.__start_date
+WHERE m.n > 1 AND m.ranking_code IS DISTINCT FROM m.from_ranking
+GROUP BY ALL
+""")
+
+ROUTE_CUSTOMER_COUNTS_DAILY_SQL = with_ctes(BRIDGE_CTES, """
+SELECT c.d_date, r.route_code, count(DISTINCT split_part(b.customer_code_sid, '|', 1))
+       AS n_customers
+FROM relationship_customer_route b
+JOIN dim_route r ON r.route_code_sid = b.route_code_sid
+JOIN calendar c ON c.d_date BETWEEN b.__start_date AND b.__end_date
+GROUP BY c.d_date, r.route_code
+""")
+
+SALES_REP_DAILY_HIERARCHY_SQL = with_ctes(ORG_CTES, """
+SELECT c.d_date, s.sr_code, s.sr_name, r.route_code, t.tsm_code, t.tsm_name, a.asm_code,
+       a.asm_name
+FROM dim_sales_rep s
+JOIN calendar c ON c.d_date BETWEEN s.__start_date AND s.__end_date
+LEFT JOIN dim_route r ON r.route_code_sid = s.route_code_sid
+LEFT JOIN dim_tsm t ON t.tsm_code_sid = s.tsm_code_sid
+LEFT JOIN dim_asm a ON a.asm_code_sid = t.asm_code_sid
+""")
+
+VENDOR_CUSTOMER_COUNTS_SQL = with_ctes(BRIDGE_CTES, """
+SELECT m.year, m.month, split_part(b.vendor_code_sid, '|', 1) AS vendor_code,
+       count(DISTINCT split_part(b.customer_code_sid, '|', 1)) AS n_customers
+FROM relationship_customer_vendor b
+JOIN (SELECT year, month, min(d_date) AS s, max(d_date) AS e FROM calendar GROUP BY ALL) m
+  ON b.__start_date <= m.e AND m.s <= b.__end_date
+GROUP BY ALL
+""")
+
+CUSTOMER_LOCATION_ANOMALIES_SQL = with_ctes([("dim_customer", DIM_CUSTOMER_BODY)], """
+SELECT * FROM (
+  SELECT customer_code_sid, customer_code, longitude, latitude,
+         CASE WHEN longitude IS NULL OR latitude IS NULL THEN 'missing'
+              WHEN longitude = 0 AND latitude = 0 THEN 'zero'
+              WHEN longitude NOT BETWEEN 102 AND 110 OR latitude NOT BETWEEN 8 AND 24
+                THEN 'outside' END AS problem
+  FROM dim_customer
+) WHERE problem IS NOT NULL
+""")
+
+NEW_CUSTOMER_VS_TARGET_SQL = with_ctes(ORG_CTES, """
+WITH rows_ AS (
+  SELECT userid, routeid, __start_date FROM user_changelog
+  WHERE primaryindicator = '1' AND country = 'VN' AND is_customer = '1'),
+firsts AS (
+  SELECT r.userid, r.routeid, r.__start_date FROM rows_ r
+  WHERE r.__start_date = (SELECT min(__start_date) FROM rows_ x WHERE x.userid = r.userid)),
+new AS (
+  SELECT c.year, c.month, f.routeid AS route_code, count(DISTINCT f.userid) AS n_new
+  FROM firsts f JOIN calendar c ON c.d_date = f.__start_date GROUP BY ALL),
+ends AS (SELECT DISTINCT year, month, max(d_date) OVER (PARTITION BY year, month) AS eom
+         FROM calendar),
+tgt AS (
+  SELECT e.year, e.month, r.route_code,
+         CASE WHEN regexp_full_match(r.target_new_customer, '[+-]?[0-9]{1,18}')
+              THEN CAST(r.target_new_customer AS BIGINT) END AS target
+  FROM dim_route r JOIN ends e ON e.eom BETWEEN r.__start_date AND r.__end_date)
+SELECT COALESCE(t.year, n.year) AS year, COALESCE(t.month, n.month) AS month,
+       COALESCE(t.route_code, n.route_code) AS route_code, t.target,
+       CAST(COALESCE(n.n_new, 0) AS BIGINT) AS n_new
+FROM tgt t FULL OUTER JOIN new n
+  ON t.year = n.year AND t.month = n.month AND t.route_code = n.route_code
+""")

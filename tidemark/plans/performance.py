@@ -461,3 +461,8 @@ DAILY_ACHIEVE_SEGMENT_SQL = with_ctes(PERFORMANCE_CTES, "SELECT * FROM daily_ach
 DAILY_ACHIEVE_RANKING_SQL = with_ctes(PERFORMANCE_CTES, "SELECT * FROM daily_achieve_ranking")
 DAILY_CUSTOMER_PERFORMANCE_SQL = with_ctes(PERFORMANCE_CTES,
                                            "SELECT * FROM daily_customer_performance")
+
+# The streaming form of the ungated measures ends with the snapshot's
+# distinct (day, customer, measures) rows.
+UNGATED_MTD_STREAM_SQL = with_ctes(PERFORMANCE_CTES, """
+SELECT DISTINCT d_date, customer_code, mtd_qty, mtd_nsr FROM daily_customer_performance""")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import KEY_DATE, open_ended, parse_date
 from tidemark.operators.fiscal import period_bucket
+from tidemark.plans.reference_sql import CAL_CTES, with_ctes
 from tidemark.plans.visits import any_weekday, plan_customer_code
 from tidemark.plans.warehouse import Warehouse, model
+from tidemark.sources.schemas import USER_CHANGELOG
 
 
 @model("changelog_quality_report")
@@ -93,3 +95,76 @@ def org_chart_unmapped_rows(wh: Warehouse) -> DataFrame:
     unknown_pace = rows.join(routes, rows["route_id_pace"] == routes["_rid"], "left_anti") \
         .withColumn("problem", F.lit("unknown_pace_route"))
     return no_day.unionByName(unknown_region).unionByName(unknown_pace)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw exports) stating what these return.
+# --------------------------------------------------------------------------
+
+_LOG_COLUMNS = ", ".join(f"a.{c}" for c in USER_CHANGELOG.fieldNames())
+_LOG_COLUMNS_B = ", ".join(f"b.{c}" for c in USER_CHANGELOG.fieldNames())
+
+CHANGELOG_QUALITY_REPORT_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT * FROM user_changelog WHERE primaryindicator = '1' AND country = 'VN')
+SELECT a.userid, 'overlap' AS problem, count(*) AS n_rows
+FROM r a
+WHERE EXISTS (
+  SELECT 1 FROM r b
+  WHERE b.userid = a.userid AND ROW({_LOG_COLUMNS}) IS DISTINCT FROM ROW({_LOG_COLUMNS_B})
+    AND greatest(a.__start_date, b.__start_date)
+        <= least(COALESCE(a.__end_date, DATE '2099-12-31'),
+                 COALESCE(b.__end_date, DATE '2099-12-31')))
+GROUP BY a.userid
+UNION ALL
+SELECT userid, 'end_before_start', count(*) FROM r WHERE __end_date < __start_date GROUP BY userid
+UNION ALL
+SELECT userid, 'many_open', count(*) FROM r WHERE __end_date IS NULL GROUP BY userid
+HAVING count(*) > 1
+UNION ALL
+SELECT userid, 'bad_createdate', count(*) FROM r
+WHERE try_strptime(createdate, '%Y%m%d') IS NULL GROUP BY userid
+"""
+
+VISIT_PLAN_REJECTIONS_SQL = """
+WITH cv AS (
+  SELECT DISTINCT userid, routeid, __start_date AS s,
+         COALESCE(__end_date, DATE '2099-12-31') AS e
+  FROM user_changelog WHERE primaryindicator = '1' AND country = 'VN' AND is_customer = '1')
+SELECT customerid, routeid, __export_date, reason, count(*) AS n_rows FROM (
+  SELECT v.customerid, v.routeid, v.__export_date,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM cv WHERE cv.userid = '00' || CAST(v.customerid AS VARCHAR)
+                            AND v.__export_date BETWEEN cv.s AND cv.e) THEN 'unknown_customer'
+         WHEN NOT EXISTS (SELECT 1 FROM cv WHERE cv.userid = '00' || CAST(v.customerid AS VARCHAR)
+                            AND v.__export_date BETWEEN cv.s AND cv.e
+                            AND cv.routeid = v.routeid) THEN 'wrong_route'
+         WHEN NOT (COALESCE(v.visitmonday = '1', FALSE) OR COALESCE(v.visittuesday = '1', FALSE)
+                   OR COALESCE(v.visitwednesday = '1', FALSE)
+                   OR COALESCE(v.visitthursday = '1', FALSE)
+                   OR COALESCE(v.visitfriday = '1', FALSE)
+                   OR COALESCE(v.visitsaturday = '1', FALSE)
+                   OR COALESCE(v.visitsunday = '1', FALSE)) THEN 'no_weekday'
+    END AS reason
+  FROM visit_plan_append v)
+WHERE reason IS NOT NULL
+GROUP BY ALL
+"""
+
+ORG_CHART_UNMAPPED_ROWS_SQL = with_ctes(CAL_CTES, """
+WITH o AS (SELECT DISTINCT * FROM org_chart),
+b AS (SELECT DISTINCT year, month,
+             CASE WHEN n_weeks = 4 THEN CASE WHEN week <= 2 THEN 1 ELSE 3 END
+                  WHEN n_weeks = 5 THEN CASE WHEN week <= 3 THEN 1 ELSE 4 END
+                  ELSE 1 END AS bucket
+      FROM calendar)
+SELECT o.*, 'no_day' AS problem FROM o
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.year = o.year AND b.month = o.month
+                                    AND b.bucket = o.week)
+UNION ALL
+SELECT o.*, 'unknown_region' FROM o
+WHERE o.region IS NULL OR o.region NOT IN (SELECT region_short_name FROM mapping_area_region)
+UNION ALL
+SELECT o.*, 'unknown_pace_route' FROM o
+WHERE o.route_id_pace IS NULL
+   OR NOT EXISTS (SELECT 1 FROM org_chart x WHERE x.route_id = o.route_id_pace)
+""")

@@ -16,6 +16,8 @@ def with_ctes(ctes: list[tuple[str, str]], final: str) -> str:
     seen: dict[str, str] = {}
     for name, body in ctes:
         seen.setdefault(name, body)
+    if final.lstrip().upper().startswith("WITH"):
+        final = f"SELECT * FROM (\n{final}\n)"
     parts = [f"{name} AS (\n{body}\n)" for name, body in seen.items()]
     return "WITH " + ",\n".join(parts) + "\n" + final
 

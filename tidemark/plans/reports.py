@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import is_flag
+from tidemark.plans.performance import PERFORMANCE_CTES
+from tidemark.plans.reference_sql import with_ctes
 from tidemark.plans.sales import LINE_KEY
 from tidemark.plans.warehouse import Warehouse, model
 
@@ -350,3 +352,200 @@ def sku_group_mix_pivot(wh: Warehouse) -> DataFrame:
         "_g", cols).agg(F.sum("quantity"))
     return p.select("year", "month", "customer_code", *[
         F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(f"qty_{c.lower()}") for c in cols])
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw exports) stating what these return.
+# --------------------------------------------------------------------------
+
+SALES_BY_VERSION = """
+SELECT s.*, split_part(b.customer_code_sid, '|', 1) AS customer_code, dc.region_code,
+       dc.sub_channel_code
+FROM int_sales_settled s
+JOIN relationship_customer_vendor b ON b.rel_customer_vendor_code = s.rel_customer_vendor_code
+JOIN (SELECT DISTINCT customer_code_sid, region_code, sub_channel_code FROM dim_customer) dc
+  ON dc.customer_code_sid = b.customer_code_sid
+"""
+
+SALES_BY_CHANNEL = """
+SELECT v.*, m.channel AS channel_code
+FROM sales_by_version v
+LEFT JOIN (SELECT DISTINCT sub_channel_code, channel FROM channel_code_mapping) m
+  ON m.sub_channel_code = v.sub_channel_code
+"""
+
+REPORT_CTES = [*PERFORMANCE_CTES, ("sales_by_version", SALES_BY_VERSION),
+               ("sales_by_channel", SALES_BY_CHANNEL)]
+
+VISIT_PLAN_REL_COVERAGE_SQL = with_ctes(REPORT_CTES, """
+SELECT d_date, count(*) AS n_rows, count(*) FILTER (WHERE rel_code IS NULL) AS n_unresolved,
+       count(*) FILTER (WHERE active IS DISTINCT FROM '1') AS n_inactive
+FROM fact_visit_plan GROUP BY d_date
+""")
+
+CUSTOMER_FIRST_PURCHASE_COHORTS_SQL = with_ctes(REPORT_CTES, """
+WITH b AS (SELECT s.customer_code, s.order_date, c.year, c.month
+           FROM bridged_sales s JOIN calendar c ON c.d_date = s.order_date),
+f AS (SELECT customer_code, min(order_date) AS first_day FROM b GROUP BY customer_code),
+coh AS (SELECT f.customer_code, c.year AS cohort_year, c.month AS cohort_month
+        FROM f JOIN calendar c ON c.d_date = f.first_day)
+SELECT coh.cohort_year, coh.cohort_month, b.year, b.month,
+       count(DISTINCT b.customer_code) AS n_customers
+FROM b JOIN coh ON coh.customer_code = b.customer_code
+WHERE b.year * 100 + b.month >= coh.cohort_year * 100 + coh.cohort_month
+GROUP BY ALL
+""")
+
+UNIT_PRICE_BY_PRODUCT_MONTH_SQL = with_ctes(REPORT_CTES, """
+SELECT c.year, c.month, p.product_code, sum(s.quantity) AS quantity,
+       CAST(sum(s.nsr) AS DECIMAL(28,4)) AS nsr,
+       CAST(sum(s.nsr) AS DOUBLE) / sum(s.quantity) AS avg_unit_price
+FROM int_sales_settled s
+JOIN dim_product p ON p.product_code_sid = s.product_code_sid
+JOIN calendar c ON c.d_date = s.order_date
+WHERE s.is_gift = '0' AND s.quantity > 0
+GROUP BY ALL
+""")
+
+WEEKLY_SALES_BY_ROUTE_SQL = with_ctes(REPORT_CTES, """
+SELECT c.year, c.month, c.week, split_part(s.rel_customer_route_code, '|', 2) AS route_code,
+       sum(s.quantity) AS quantity, CAST(sum(s.nsr) AS DECIMAL(28,4)) AS nsr,
+       count(DISTINCT s.order_no) AS n_orders,
+       count(DISTINCT split_part(s.rel_customer_route_code, '|', 1)) AS n_customers
+FROM int_sales_settled s JOIN calendar c ON c.d_date = s.order_date
+WHERE s.rel_customer_route_code IN (SELECT rel_customer_route_code
+                                    FROM relationship_customer_route)
+GROUP BY ALL
+""")
+
+MONTHLY_SALES_BY_REGION_CHANNEL_SQL = with_ctes(REPORT_CTES, """
+SELECT c.year, c.month, s.region_code, s.channel_code, sum(s.quantity) AS quantity,
+       CAST(sum(s.nsr) AS DECIMAL(28,4)) AS nsr, count(DISTINCT s.order_no) AS n_orders,
+       count(DISTINCT s.customer_code) AS n_customers
+FROM sales_by_channel s JOIN calendar c ON c.d_date = s.order_date
+GROUP BY ALL
+""")
+
+SALES_ROLLUP_AREA_REGION_SQL = with_ctes(REPORT_CTES, """
+SELECT year, month,
+       CASE GROUPING(area_code, region_code) WHEN 0 THEN 'region' WHEN 1 THEN 'area'
+            ELSE 'all' END AS level,
+       area_code, region_code, sum(quantity) AS quantity,
+       CAST(sum(nsr) AS DECIMAL(28,4)) AS nsr
+FROM (
+  SELECT v.*, a.area_code, c.year, c.month
+  FROM sales_by_version v
+  LEFT JOIN (SELECT DISTINCT region_code, area_code FROM mapping_area_region) a
+    ON a.region_code = v.region_code
+  JOIN calendar c ON c.d_date = v.order_date
+)
+GROUP BY GROUPING SETS ((year, month, area_code, region_code), (year, month, area_code),
+                        (year, month))
+""")
+
+SALES_WITHOUT_BRIDGE_SQL = with_ctes(REPORT_CTES, """
+SELECT c.year, c.month, count(*) AS n_lines, sum(s.quantity) AS quantity,
+       CAST(sum(s.nsr) AS DECIMAL(28,4)) AS nsr, count(DISTINCT s.order_no) AS n_orders
+FROM int_sales_settled s LEFT JOIN calendar c ON c.d_date = s.order_date
+WHERE s.rel_customer_vendor_code IS NULL
+GROUP BY ALL
+""")
+
+SETTLEMENT_LAG_BY_VENDOR_MONTH_SQL = with_ctes(REPORT_CTES, """
+SELECT c.year, c.month, l.vendor_code, count(*) AS n_lines, CAST(avg(l.lag) AS DOUBLE) AS avg_lag,
+       CAST(list_sort(list(l.lag))[CAST(ceil(count(*) / 2.0) AS BIGINT)] AS INTEGER) AS median_lag,
+       CAST(max(l.lag) AS INTEGER) AS max_lag
+FROM (SELECT *, settlement_date - order_date AS lag FROM latest_sales_lines
+      WHERE order_date IS NOT NULL AND settlement_date IS NOT NULL) l
+JOIN calendar c ON c.d_date = l.order_date
+GROUP BY ALL
+""")
+
+LATE_SALES_LINES_SQL = with_ctes(REPORT_CTES, """
+SELECT c.year, c.month, f.first_export AS first_export_date, count(*) AS n_lines,
+       sum(l.quantity_sold) AS quantity
+FROM latest_sales_lines l
+JOIN (SELECT customer_code, vendor_code, order_code, sku_code, isgift, quantity_sold,
+             min(__export_date) AS first_export
+      FROM sales_data GROUP BY ALL) f
+  USING (customer_code, vendor_code, order_code, sku_code, isgift, quantity_sold)
+JOIN calendar c ON c.d_date = l.order_date
+WHERE f.first_export > c.eomonth
+GROUP BY ALL
+""")
+
+VISIT_PLAN_LATEST_SQL = """
+SELECT DISTINCT v.* FROM visit_plan_append v
+WHERE v.__export_date = (SELECT max(x.__export_date) FROM visit_plan_append x
+                         WHERE x.customerid = v.customerid)
+"""
+
+TOP_CUSTOMERS_PER_REGION_MONTH_SQL = with_ctes(REPORT_CTES, """
+SELECT * FROM (
+  SELECT year, month, region_code,
+         CAST(row_number() OVER (PARTITION BY year, month, region_code
+                                 ORDER BY nsr DESC, customer_code) AS INTEGER) AS rank,
+         customer_code, nsr
+  FROM (SELECT c.year, c.month, v.region_code, v.customer_code,
+               CAST(sum(v.nsr) AS DECIMAL(28,4)) AS nsr
+        FROM sales_by_version v JOIN calendar c ON c.d_date = v.order_date GROUP BY ALL)
+) WHERE rank <= 10
+""")
+
+TOP_SKUS_PER_CHANNEL_MONTH_SQL = with_ctes(REPORT_CTES, """
+SELECT * FROM (
+  SELECT year, month, channel_code,
+         CAST(row_number() OVER (PARTITION BY year, month, channel_code
+                                 ORDER BY quantity DESC, product_code) AS INTEGER) AS rank,
+         product_code, quantity
+  FROM (SELECT c.year, c.month, v.channel_code, p.product_code, sum(v.quantity) AS quantity
+        FROM sales_by_channel v
+        JOIN dim_product p ON p.product_code_sid = v.product_code_sid
+        JOIN calendar c ON c.d_date = v.order_date GROUP BY ALL)
+) WHERE rank <= 5
+""")
+
+CUSTOMER_RECENCY_SQL = with_ctes(REPORT_CTES, """
+SELECT customer_code, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       CAST(DATE '2025-06-30' - max(order_date) AS INTEGER) AS days_since_last,
+       count(DISTINCT order_code) AS n_orders,
+       count(DISTINCT order_code) FILTER (WHERE order_date >= DATE '2025-06-02') AS n_orders_28d
+FROM latest_sales_lines
+WHERE order_date IS NOT NULL AND order_date <= DATE '2025-06-29' AND quantity_sold >= 0
+GROUP BY customer_code
+""")
+
+
+def _distinct_with_null(c: str) -> str:
+    return f"count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END)"
+
+
+ORDER_HEADER_CONFLICTS_SQL = with_ctes(REPORT_CTES, f"""
+SELECT * FROM (
+  SELECT order_code,
+         {_distinct_with_null('customer_code')} AS n_customers,
+         {_distinct_with_null('vendor_code')} AS n_vendors,
+         {_distinct_with_null('order_date')} AS n_order_dates,
+         {_distinct_with_null('settlement_date')} AS n_settle_dates,
+         {_distinct_with_null('invoice_code')} AS n_invoice_codes,
+         {_distinct_with_null('invoice_date')} AS n_invoice_dates
+  FROM latest_sales_lines GROUP BY order_code
+) WHERE n_customers > 1 OR n_vendors > 1 OR n_order_dates > 1 OR n_settle_dates > 1
+     OR n_invoice_codes > 1 OR n_invoice_dates > 1
+""")
+
+_PIVOT_LIST = ", ".join(f"'{g}'" for g in PIVOT_SKU_GROUPS)
+_PIVOT_COLS = ",\n       ".join(
+    f"CAST(COALESCE(sum(b.quantity) FILTER (WHERE p.sku_group_code = '{g}'), 0) AS BIGINT)"
+    f" AS qty_{g.lower()}" for g in PIVOT_SKU_GROUPS)
+
+SKU_GROUP_MIX_PIVOT_SQL = with_ctes(REPORT_CTES, f"""
+SELECT c.year, c.month, b.customer_code,
+       {_PIVOT_COLS},
+       CAST(COALESCE(sum(b.quantity) FILTER (WHERE p.sku_group_code IS NULL
+            OR p.sku_group_code NOT IN ({_PIVOT_LIST})), 0) AS BIGINT) AS qty_other
+FROM bridged_sales b
+LEFT JOIN dim_product p ON p.product_code_sid = b.product_code_sid
+JOIN calendar c ON c.d_date = b.order_date
+GROUP BY ALL
+""")
