@@ -33,6 +33,8 @@ AUDIT_RATE = 0.01
 AUDIT_SEED = 20250630
 # Fine buckets of the hash space used to find each stratum's sample boundary.
 AUDIT_BUCKETS = 4096
+# Size of the distinct-count sketches: 2^14 buckets.
+HLL_LG_K = 14
 
 
 def period_of(wh: Warehouse, df: DataFrame, date: str, how: str = "inner",
@@ -230,10 +232,16 @@ def settlement_lag_by_vendor_month(wh: Warehouse) -> DataFrame:
 
 @model("approx_distinct_buyers_by_region_day")
 def approx_distinct_buyers_by_region_day(wh: Warehouse) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buying customers per region and day."""
+    """Estimated distinct buying customers per region and order day.
+
+    A DataSketches HLL sketch per group (built map-side, merged after the
+    shuffle): small groups are counted exactly in the sketch's list and set
+    modes, large ones with about 0.8% relative error (lgConfigK 14).
+    """
     x = bridged_with_version(wh)
+    sketch = F.hll_sketch_agg("customer_code", HLL_LG_K)
     return x.groupBy("order_date", "region_code").agg(
-        F.approx_count_distinct("customer_code", rsd=0.01).cast("double").alias("n_buyers_est"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("n_buyers_est"))
 
 
 @model("approx_order_value_quantiles")
