@@ -20,7 +20,7 @@ from tidemark.plans.reference_sql import with_ctes
 from tidemark.plans.warehouse import Warehouse, model
 
 
-@model("active_customer_links", shared=True)
+@model("active_customer_links")
 def active_customer_links(wh: Warehouse) -> DataFrame:
     """Active customer versions with their route and distributor codes."""
     log = wh.source("user_changelog")

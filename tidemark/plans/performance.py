@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.assessment import all_required, mix_threshold, pivot_flags
+from tidemark.operators.assessment import mix_threshold, pivot_flags
 from tidemark.operators.cumulative import gated_visible_from, period_to_date
 from tidemark.operators.snapshot import date_spine
 from tidemark.operators.temporal import effective_rule_join, point_in_time_join
@@ -146,9 +146,14 @@ def _rules_in_force(wh: Warehouse) -> DataFrame:
              "min_qty_ea_mix_bysku", "min_qty_ea_mix")
 
 
-@model("segment_passes", shared=True)
-def segment_passes(wh: Warehouse) -> DataFrame:
-    """Segments passed per customer-day and rule key (region, channel, tier)."""
+@model("segment_status", shared=True)
+def segment_status(wh: Warehouse) -> DataFrame:
+    """Every segment in force per customer-day and rule key (region, channel,
+    tier), with ``passed`` = 1 when all its assessment groups pass.
+
+    Because the rows list every required segment, the tier test is a
+    minimum over them: a relational division without counting distincts.
+    """
     rules = _rules_in_force(wh)
     qty = wh.table("service_mtd_by_sku_group").select(
         "d_date", "customer_code", F.col("sku_group_code").alias("sku_group"), "quantity_mtd"
@@ -158,11 +163,8 @@ def segment_passes(wh: Warehouse) -> DataFrame:
         scored, [*RULE_KEY, "assessment_segment_code", "assessment_group_code"], "sku_group",
         "quantity_mtd", "min_qty_ea_mix_bysku", "min_qty_ea_mix",
     )
-    segments = groups.groupBy(*RULE_KEY, "assessment_segment_code").agg(
-        F.min(F.col("_passed").cast("int")).alias("_all")
-    )
-    return segments.filter(F.col("_all") == 1).select(
-        *RULE_KEY, F.col("assessment_segment_code").alias("segment_pass")
+    return groups.groupBy(*RULE_KEY, F.col("assessment_segment_code").alias("segment")).agg(
+        F.min(F.col("_passed").cast("int")).alias("passed")
     )
 
 
@@ -170,7 +172,8 @@ def segment_passes(wh: Warehouse) -> DataFrame:
 def daily_achieve_segment(wh: Warehouse) -> DataFrame:
     """One row per serviced customer-day row and segment it passes."""
     svc = wh.table("daily_service_customer").select(*SERVICE_KEY).distinct()
-    passed = wh.table("segment_passes")
+    passed = wh.table("segment_status").filter(F.col("passed") == 1).select(
+        *RULE_KEY, F.col("segment").alias("segment_pass"))
     x = svc.join(passed, RULE_KEY, "inner")
     flags = {
         f"is_achieve_{code.lower()}": (F.col("segment_pass") == F.lit(code)).cast("int")
@@ -183,11 +186,8 @@ def daily_achieve_segment(wh: Warehouse) -> DataFrame:
 @model("daily_achieve_ranking", shared=True)
 def daily_achieve_ranking(wh: Warehouse) -> DataFrame:
     """Serviced customer-day rows that pass every segment their tier requires."""
-    required = _rules_in_force(wh).select(
-        *RULE_KEY, F.col("assessment_segment_code").alias("segment")
-    ).distinct()
-    passed = wh.table("segment_passes").withColumnRenamed("segment_pass", "segment")
-    ok = all_required(passed, required, RULE_KEY, "segment")
+    ok = wh.table("segment_status").groupBy(*RULE_KEY).agg(F.min("passed").alias("_all")) \
+        .filter(F.col("_all") == 1).drop("_all")
     svc = wh.table("daily_service_customer").select(*SERVICE_KEY).distinct()
     return svc.join(ok, RULE_KEY, "left_semi").select(
         *SERVICE_KEY, F.lit(1).alias("is_pass_ranking")
