@@ -149,3 +149,31 @@ def test_refresh_resumes_without_redoing_tables(spark, warehouses):
                                    dt.date(2025, 3, 31))
     assert after.filter(F.col("d_date") < F.lit(dt.date(2025, 3, 1))).count() == kept
     assert same(after.select(*snapshot.columns), wh.table("daily_customer_performance"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_customer_compaction_matches_brute_force(warehouses, scale):
+    wh = warehouses(scale)
+    attrs = ["customer_name", "sub_channel_code", "ranking_code", "region_code", "isactive"]
+    versions = wh.table("dim_customer").select(
+        "customer_code", *attrs, "__start_date", "__end_date").distinct().collect()
+    by_code: dict = {}
+    for r in versions:
+        by_code.setdefault(r["customer_code"], []).append(r)
+    want = set()
+    for code, rows in by_code.items():
+        rows.sort(key=lambda r: (r["__start_date"], r["__end_date"],
+                                 tuple((r[a] is not None, r[a] or "") for a in attrs)))
+        island = None
+        for r in rows:
+            a = tuple(r[x] for x in attrs)
+            if island and island[0] == a and r["__start_date"] <= island[2] + dt.timedelta(days=1):
+                island[2] = max(island[2], r["__end_date"])
+                island[3] += 1
+            else:
+                if island:
+                    want.add((code, *island[0], island[1], island[2], island[3]))
+                island = [a, r["__start_date"], r["__end_date"], 1]
+        want.add((code, *island[0], island[1], island[2], island[3]))
+    got = {tuple(r) for r in wh.table("customer_version_compaction").collect()}
+    assert got == want
