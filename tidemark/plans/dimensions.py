@@ -36,8 +36,9 @@ def dim_region(wh: Warehouse) -> DataFrame:
     regions = wh.source("mapping_area_region").select(
         "region_code", "region_short_name", "region_full_name", "area_code"
     ).distinct()
-    if "location_hierarchy" in wh._sources:
-        names = wh._sources["location_hierarchy"].select(
+    hierarchy = wh.optional_source("location_hierarchy")
+    if hierarchy is not None:
+        names = hierarchy.select(
             F.col("hierarchy_code").alias("region_code"),
             F.col("hierarchy_name").alias("region_name"),
         )

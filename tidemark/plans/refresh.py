@@ -95,7 +95,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target_dir: str,
             written += 1
             status = "written"
         stored = spark.read.parquet(path)
-        wh._tables[name] = stored
+        wh.use_stored(name, stored)
         report.append((name, path, status, stored.count()))
     return spark.createDataFrame(report, _REPORT)
 

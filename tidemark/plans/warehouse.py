@@ -80,6 +80,10 @@ class Warehouse:
             self._sources[name] = read_source(self.spark, self.source_dir, name)
         return self._sources[name]
 
+    def optional_source(self, name: str) -> DataFrame | None:
+        """An input that only some deployments supply (passed as an override)."""
+        return self._sources.get(name)
+
     def lookup(self, name: str) -> DataFrame:
         """A small lookup or rule table, marked for broadcast after a size check."""
         key = f"__lookup__{name}"
@@ -113,5 +117,9 @@ class Warehouse:
             self._tables[name] = df
         return self._tables[name]
 
+    def use_stored(self, name: str, df: DataFrame) -> None:
+        """Serve table ``name`` from ``df`` (e.g. its stored copy) from now on."""
+        self._tables[name] = df
+
     def names(self) -> list[str]:
         return sorted(MODELS)
