@@ -58,6 +58,15 @@ WAREHOUSE_TABLES: list[tuple[str, list[str] | None, list[str] | None]] = [
     ("daily_customer_performance", ["d_date"], None),
 ]
 
+# Column that spreads a large partition value over several writers.
+CLUSTER_BY = {
+    "sales_export_load": ["order_code"],
+    "fact_visit_plan": ["rel_code"],
+    "daily_service_customer": ["customer_code"],
+    "fact_sales_settled_cumulative": ["rel_code"],
+    "daily_customer_performance": ["customer_code"],
+}
+
 _REPORT = T.StructType([
     T.StructField("table_name", T.StringType(), False),
     T.StructField("path", T.StringType(), False),
@@ -91,7 +100,8 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target_dir: str,
             report.append((name, path, "pending", None))
             continue
         else:
-            write_table(wh.table(name), path, partition_by, sort_by)
+            write_table(wh.table(name), path, partition_by, sort_by,
+                        cluster_by=CLUSTER_BY.get(name))
             written += 1
             status = "written"
         stored = spark.read.parquet(path)
@@ -108,6 +118,6 @@ def refresh_snapshot_range(spark: SparkSession, source_dir: str, target_dir: str
     wh = Warehouse(spark, source_dir, config)
     path = table_path(target_dir, wh.config.as_of, "daily_customer_performance")
     snap = performance_snapshot(wh, first_day, last_day)
-    (snap.repartition("d_date").write.mode("overwrite")
+    (snap.repartitionByRange("d_date", "customer_code").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("d_date").parquet(path))
     return spark.read.parquet(path)

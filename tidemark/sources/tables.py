@@ -26,18 +26,21 @@ def write_table(
     partition_by: list[str] | tuple[str, ...] | None = None,
     sort_by: list[str] | tuple[str, ...] | None = None,
     mode: str = "overwrite",
+    cluster_by: list[str] | tuple[str, ...] | None = None,
 ) -> None:
     """Store a warehouse table as Parquet.
 
-    Partitioned tables are clustered by their partition columns first so each
-    task writes few files per partition value; ``sort_by`` orders the table
+    Partitioned tables are range-partitioned by their partition columns and
+    then ``cluster_by``: each task holds a contiguous slice, so a partition
+    value is written by as many tasks as its size needs (not one task per
+    day) and each task writes few files.  ``sort_by`` orders the table
     globally (range-partitioned, no single-task sort).
     """
     out = df
     if sort_by:
         out = out.orderBy(*sort_by)
     elif partition_by:
-        out = out.repartition(*partition_by)
+        out = out.repartitionByRange(*partition_by, *(cluster_by or []))
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
