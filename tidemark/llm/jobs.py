@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.decontaminate import contained_items
+from tidemark.llm.exact_search import exact_top_k
+from tidemark.llm.language import identify_language, language_samples
+from tidemark.llm.language_model import score_texts
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.packing import packed_sequences, token_pieces
+from tidemark.llm.personal_data import BASE_KINDS, personal_data
 from tidemark.llm.sharding import stratified_shards
 from tidemark.llm.storage import new_table_path
 from tidemark.llm.token_store import read_token_store, write_token_store
@@ -45,3 +50,42 @@ def stored_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = new_table_path(spark, "token-ids")
     write_token_store(_documents(spark, source_dir), folder, END_ID)
     return read_token_store(spark, folder)
+
+
+def _remainder(modulus: int):
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
+
+
+def leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold four fifths of a benchmark item's five-word shingles."""
+    items = spark.read.parquet(f"{source_dir}/benchmark.parquet")
+    return contained_items(_documents(spark, source_dir), items, width=5, percent=80)
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's log10 probability; a tenth of them is held out from training."""
+    return score_texts(_documents(spark, source_dir), _remainder(10) != 0)
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, in exact whole-number arithmetic."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet").select(
+        "vec_id", F.expr("transform(embedding, x -> case when abs(cast(x as double)) < double('infinity') "
+                         "then cast(floor(256 * cast(x as double)) as double) end)").alias("vector"))
+    return exact_top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's language, learnt from a sample of two thirds of them."""
+    docs = _documents(spark, source_dir)
+    held_out = F.coalesce(_remainder(3) == 1, F.lit(True))
+    found = identify_language(docs, language_samples(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the strict matches, and all spans."""
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.expr(f"size(filter(base, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    return personal_data(_documents(spark, source_dir)).select(
+        "doc_id", *counts, F.sha2(written("base"), 256).alias("base_sha256"), written(F.concat("base", "added")).alias("spans"))
