@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import settled
-from tidemark.llm.wordhash import text_bytes, word_hashes
+from tidemark.llm.wordhash import small_batches, text_bytes, word_hashes
 
 # Bytes of context; one more byte is the symbol.
 ORDER = 5
@@ -36,7 +36,7 @@ END, RARE = 0xFF, 0xFE  # bytes that UTF-8 never uses: a text's end, and all sym
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[9:14] = 32
-_BLOCK_BYTES = 1 << 21
+_BLOCK_BYTES = 1 << 20
 
 
 def _streams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -85,7 +85,7 @@ def _counted(values: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.
 
 def _tally(docs: DataFrame, kinds) -> DataFrame:
     """``kind``, ``key`` and ``n``: how often each key of ``kinds(texts)`` occurs, added up per task first."""
-    flush_at = 3_000_000
+    flush_at = 2_000_000
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
@@ -101,7 +101,7 @@ def _tally(docs: DataFrame, kinds) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), kind, np.int32)), pa.array(some.view(np.int64)),
                                                   pa.array(counts[at:at + 500_000].astype(np.int64))], names=["kind", "key", "n"])
 
-        for batch in batches:
+        for batch in small_batches(batches):
             for kind, keys in kinds(batch["text"]):
                 held.setdefault(kind, []).append(_counted(keys))
                 if sum(len(k) for k, _ in held[kind]) > flush_at:
@@ -266,7 +266,7 @@ def score_texts(docs: DataFrame, training) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, lookup, word_scores = model.value
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, n = batch["text"], len(batch)
             total = np.zeros(n)
             for keys, owner in _streams(texts):

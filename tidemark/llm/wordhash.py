@@ -52,6 +52,13 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _power_cache["up"][:n], _power_cache["down"]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that arrays over a batch's text stay small."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of an Arrow string array and each text's start in them
     (one more entry for the end).  Null texts are empty."""
