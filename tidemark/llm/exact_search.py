@@ -29,20 +29,22 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
-        self._rising = np.argsort(self.vectors, axis=0, kind="stable")
+        rising = np.argsort(self.vectors, axis=0).T.astype(np.int32)
+        # One list per dimension from the largest entry down, then one from the smallest up.
+        self._lists = np.concatenate([rising[:, ::-1], rising])
 
     def top(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best rows other than ``own_id``, ties to the smaller id."""
         n = len(self.ids)
         used = np.flatnonzero(query)
-        lists = np.where(query[used] > 0, self._rising[::-1, used], self._rising[:, used])
+        lists = used + len(query) * (query[used] < 0)
         scores = np.full(n, -np.inf)
         unread = self.ids != own_id
         depth, read = FIRST_DEPTH, 0
         best = -np.inf
         while True:
             met = np.zeros(n, bool)
-            met[lists[read:depth]] = True
+            met[self._lists[lists, read:depth]] = True
             if not len(used) or depth >= n:
                 met[:] = True  # the lists are read through
             rows = np.flatnonzero(met & unread)
@@ -52,7 +54,7 @@ class SortedLists:
                 break
             if n > k:
                 best = np.partition(scores, n - k)[n - k]
-            bound = self.vectors[lists[depth - 1], used] @ query[used]
+            bound = self.vectors[self._lists[lists, depth - 1], used] @ query[used]
             if bound < best:
                 break
             read, depth = depth, min(2 * depth, n)
