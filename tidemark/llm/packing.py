@@ -23,6 +23,9 @@ from tidemark.llm.tokens import shared_encoder, tokenizer_json
 # Pieces packed together by one task; a block wastes less than about one sequence.
 BLOCK_PIECES = 40_000
 
+# The emptiest sequences among which pieces are exchanged.
+SEARCHED = 64
+
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -109,25 +112,28 @@ def pack(lengths: list[int], capacity: int) -> list[list[int]]:
 
     Pieces must not be longer than ``capacity``.  The search ends when the
     fewest sequences that could hold all pieces are reached, or when no step
-    moves anything out of the emptiest sequence.
+    fills one of the emptiest sequences by means of a still emptier one.
     """
     bins = best_fit(lengths, capacity)
     sizes = np.array(lengths, np.int64)
-    least = math.ceil(sizes.sum() / capacity)
-    fill = [int(sizes[b].sum()) for b in bins]
-    full = [b for b, f in zip(bins, fill) if f == capacity]
-    under = sorted((b for b, f in zip(bins, fill) if f < capacity), key=lambda b: -int(sizes[b].sum()))
+    fill = lambda pieces: int(sizes[pieces].sum())
+    # Pieces of over half a sequence never share one.
+    least = max(math.ceil(sizes.sum() / capacity), int((2 * sizes > capacity).sum()))
+    full = [b for b in bins if fill(b) == capacity]
+    under = [b for b in bins if fill(b) < capacity]
     while len(full) + len(under) > least:
-        donor = under.pop()
-        room = np.array([capacity - int(sizes[b].sum()) for b in under])
-        while donor and (step := _exchange(donor, under, room, sizes)):
-            b, gift, back = step
-            under[b] = [i for i in under[b] if i not in back] + gift
-            donor = [i for i in donor if i not in gift] + back
-            room[b] = capacity - int(sizes[under[b]].sum())
-        if donor:
-            under.append(donor)
+        under.sort(key=fill, reverse=True)
+        near = under[-SEARCHED:]
+        room = np.array([capacity - fill(b) for b in near])
+        for k in range(len(near) - 1, 0, -1):
+            if step := _exchange(near[k], near[:k], room[:k], sizes):
+                break
+        else:
             break
+        to, gift, back = step
+        near[to][:] = [i for i in near[to] if i not in back] + gift
+        near[k][:] = [i for i in near[k] if i not in gift] + back
+        under = [b for b in under if b]
     return full + under
 
 

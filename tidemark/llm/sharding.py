@@ -3,7 +3,7 @@
 Rows are shuffled by a seeded hash and ranked within their source; ordering all
 rows by their fractional rank interleaves the sources in proportion, and cutting
 that order evenly gives shards whose sizes differ by at most one row and whose
-share of each source differs by about one row.
+share of each source differs by a few rows at most.
 """
 
 from __future__ import annotations
