@@ -5,6 +5,7 @@ loads and the resumable refresh checked against the batch tables."""
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 import math
 import tempfile
 
@@ -156,11 +157,11 @@ def test_customer_compaction_matches_brute_force(warehouses, scale):
     wh = warehouses(scale)
     attrs = ["customer_name", "sub_channel_code", "ranking_code", "region_code", "isactive"]
     versions = wh.table("dim_customer").select(
-        "customer_code", *attrs, "__start_date", "__end_date").distinct().collect()
+        "customer_code", *attrs, "__start_date", "__end_date").collect()
     by_code: dict = {}
     for r in versions:
         by_code.setdefault(r["customer_code"], []).append(r)
-    want = set()
+    want = []
     for code, rows in by_code.items():
         rows.sort(key=lambda r: (r["__start_date"], r["__end_date"],
                                  tuple((r[a] is not None, r[a] or "") for a in attrs)))
@@ -172,8 +173,9 @@ def test_customer_compaction_matches_brute_force(warehouses, scale):
                 island[3] += 1
             else:
                 if island:
-                    want.add((code, *island[0], island[1], island[2], island[3]))
+                    want.append((code, *island[0], island[1], island[2], island[3]))
                 island = [a, r["__start_date"], r["__end_date"], 1]
-        want.add((code, *island[0], island[1], island[2], island[3]))
-    got = {tuple(r) for r in wh.table("customer_version_compaction").collect()}
-    assert got == want
+        want.append((code, *island[0], island[1], island[2], island[3]))
+    got = [tuple(r) for r in wh.table("customer_version_compaction").collect()]
+    assert Counter(got) == Counter(want)
+    assert sum(r[-1] for r in got) == wh.table("dim_customer").count()

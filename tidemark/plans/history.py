@@ -102,7 +102,7 @@ def customer_daily_state(wh: Warehouse) -> DataFrame:
     versions = wh.table("dim_customer").select(
         "customer_code", "customer_code_sid", "ranking_code", "region_code",
         "sub_channel_code", "isactive", "__start_date", "__end_date",
-    ).distinct()
+    )
     days = versions_to_days(versions, spec.start, spec.end)
     return days.select("d_date", "customer_code", "customer_code_sid", "ranking_code",
                        "region_code", "sub_channel_code", "isactive")
@@ -118,7 +118,7 @@ def customer_version_compaction(wh: Warehouse) -> DataFrame:
     equal attributes that touch or overlap merge into one island."""
     v = wh.table("dim_customer").select(
         "customer_code", *COMPACTION_ATTRS, "__start_date", "__end_date"
-    ).distinct().withColumn("_a", F.struct(*COMPACTION_ATTRS))
+    ).withColumn("_a", F.struct(*COMPACTION_ATTRS))
     order = [F.col("__start_date"), F.col("__end_date"), F.col("_a")]
     w = Window.partitionBy("customer_code").orderBy(*order)
     runs = v.withColumn(
@@ -334,8 +334,7 @@ FROM dim_customer WHERE __start_date <= DATE '2025-03-31' AND DATE '2025-03-31'
 CUSTOMER_DAILY_STATE_SQL = with_ctes([*CAL_CTES, ("dim_customer", DIM_CUSTOMER_BODY)], """
 SELECT c.d_date, v.customer_code, v.customer_code_sid, v.ranking_code, v.region_code,
        v.sub_channel_code, v.isactive
-FROM (SELECT DISTINCT customer_code, customer_code_sid, ranking_code, region_code,
-             sub_channel_code, isactive, __start_date, __end_date FROM dim_customer) v
+FROM dim_customer v
 JOIN calendar c ON c.d_date BETWEEN v.__start_date AND v.__end_date
 """)
 

@@ -47,18 +47,14 @@ def period_of(wh: Warehouse, df: DataFrame, date: str, how: str = "inner",
 def bridged_with_version(wh: Warehouse) -> DataFrame:
     """Bridged sales with the customer version's region and sub-channel.
 
-    Each settled-sales row joins every bridge row of its code and every
-    dimension row of that bridge row's customer version.
+    Versions can share a bridge code.  A sale counts once per distinct customer,
+    region and sub-channel among them, and not once per version.
     """
-    sales = wh.table("int_sales_settled")
-    bridge = wh.table("bridge_customer_vendor").select(
-        "rel_customer_vendor_code", "customer_code_sid", "customer_code"
-    )
-    x = sales.join(bridge, "rel_customer_vendor_code", "inner")
-    versions = wh.table("dim_customer").select(
-        "customer_code_sid", "region_code", "sub_channel_code"
-    ).distinct()
-    return x.join(versions, "customer_code_sid", "inner")
+    versions = wh.table("dim_customer").select("customer_code_sid", "region_code", "sub_channel_code")
+    placed = (wh.table("bridge_customer_vendor")
+              .select("rel_customer_vendor_code", "customer_code_sid", "customer_code")
+              .join(versions, "customer_code_sid").drop("customer_code_sid").distinct())
+    return wh.table("int_sales_settled").join(placed, "rel_customer_vendor_code")
 
 
 def with_channel(wh: Warehouse, df: DataFrame) -> DataFrame:
@@ -367,12 +363,13 @@ def sku_group_mix_pivot(wh: Warehouse) -> DataFrame:
 # --------------------------------------------------------------------------
 
 SALES_BY_VERSION = """
-SELECT s.*, split_part(b.customer_code_sid, '|', 1) AS customer_code, dc.region_code,
-       dc.sub_channel_code
+SELECT s.*, p.customer_code, p.region_code, p.sub_channel_code
 FROM int_sales_settled s
-JOIN relationship_customer_vendor b ON b.rel_customer_vendor_code = s.rel_customer_vendor_code
-JOIN (SELECT DISTINCT customer_code_sid, region_code, sub_channel_code FROM dim_customer) dc
-  ON dc.customer_code_sid = b.customer_code_sid
+JOIN (SELECT DISTINCT b.rel_customer_vendor_code, split_part(b.customer_code_sid, '|', 1) AS customer_code,
+             dc.region_code, dc.sub_channel_code
+      FROM relationship_customer_vendor b
+      JOIN dim_customer dc ON dc.customer_code_sid = b.customer_code_sid) p
+  ON p.rel_customer_vendor_code = s.rel_customer_vendor_code
 """
 
 SALES_BY_CHANNEL = """
