@@ -173,7 +173,8 @@ class ContextTrie:
             of = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
             order = {"symbols": Lookup(keys), "n": n - DISCOUNT, "contexts": Lookup(context[starts]),
                      "first": np.log10((n - DISCOUNT) / total[of]), "escape": np.log10((DISCOUNT * distinct + rare) / total),
-                     "total": total, "distinct": distinct, "rare": rare}
+                     "total": total, "distinct": distinct, "rare": rare,
+                     "left": np.zeros(0), "left_escape": np.zeros(0)}
             if below is not None and len(keys):
                 same = below["symbols"].find(keys & np.uint64((1 << 8 * k) - 1))  # the same symbol one context shorter
                 ruled_out = sums(np.where(real & (same >= 0), below["n"][same] + DISCOUNT, 0))
