@@ -9,6 +9,9 @@ from tidemark.plans import bridges, dimensions, performance, sales, visits
 
 CASES = {
     "dim_area": dimensions.DIM_AREA_SQL,
+    "dim_region": dimensions.DIM_REGION_SQL,
+    "dim_sku_group": dimensions.DIM_SKU_GROUP_SQL,
+    "dim_date_sol": dimensions.DIM_DATE_SOL_SQL,
     "dim_channel": dimensions.DIM_CHANNEL_SQL,
     "dim_channel_group": dimensions.DIM_CHANNEL_GROUP_SQL,
     "dim_subchannel": dimensions.DIM_SUBCHANNEL_SQL,

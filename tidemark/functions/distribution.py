@@ -1,27 +1,8 @@
-"""Helpers that decide how data is distributed: checked broadcasts and lineage cuts."""
+"""Helpers that decide how data is distributed: the shared folder and lineage cuts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest number of rows we are willing to ship to every executor.  Lookup and
-# rule tables are a few thousand rows; dimensions that grow with the business
-# (customers, products, routes) are checked against this bound at run time.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The count is a real check of the size, not a guess: it runs a (cheap,
-    column-pruned) job.  Beyond the bound the frame is returned unchanged and
-    the planner falls back to a shuffled join, where adaptive execution can
-    still split skewed partitions.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def checkpoint_dir(spark) -> str | None:
     """The cluster's shared checkpoint folder, if the session names one."""

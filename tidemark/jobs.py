@@ -1,36 +1,49 @@
 """Warehouse jobs: one function per table, each taking ``(spark, source_dir)``.
 
-``source_dir`` holds the raw exports (``<table>.parquet``).  Jobs on the same
-session and folder share one ``Warehouse``, so a table several jobs read is
-built (and materialised) once; call ``reset()`` after the exports change.
+``source_dir`` holds the raw exports (``<table>.parquet``).  Jobs of one session
+share a ``Warehouse`` as long as the exports stay as they are, so a table that several
+jobs read is built once.
+
+Session settings: ``spark.tidemark.run.date`` (yyyy-MM-dd) runs the jobs for another
+day and ``spark.tidemark.calendar.months`` lengthens the fiscal calendar;
+``spark.tidemark.output.dir`` is where jobs that write keep their tables.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.distribution import checkpoint_dir
+from tidemark.operators.fiscal import FiscalSpec
 from tidemark.plans import incremental
+from tidemark.plans.performance import PERFORMANCE_FLAGS
 from tidemark.plans.refresh import refresh_warehouse
 from tidemark.plans.warehouse import Warehouse, WarehouseConfig
+from tidemark.sources.storage import files_state
 
-_WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
+PERFORMANCE_COLUMNS = ["d_date", "SOL_date", "customer_code_sid", "customer_code",
+                       *PERFORMANCE_FLAGS, "mtd_qty", "mtd_nsr"]
 
+_WAREHOUSES: dict[tuple, Warehouse] = {}
 
-def warehouse_for(spark: SparkSession, source_dir: str,
-                  config: WarehouseConfig | None = None) -> Warehouse:
-    """The session's warehouse over ``source_dir`` (created on first use)."""
-    key = (id(spark), source_dir)
-    if key not in _WAREHOUSES or config is not None:
-        _WAREHOUSES[key] = Warehouse(spark, source_dir, config)
-    return _WAREHOUSES[key]
 
+def session_config(spark: SparkSession) -> WarehouseConfig:
+    """The run date and calendar that the session's settings ask for."""
+    standard = WarehouseConfig()
+    day = spark.conf.get("spark.tidemark.run.date", standard.as_of.isoformat())
+    months = spark.conf.get("spark.tidemark.calendar.months", str(standard.fiscal.n_months))
+    return WarehouseConfig(as_of=dt.date.fromisoformat(day), fiscal=FiscalSpec(n_months=int(months)))
 
-def reset() -> None:
-    """Forget every built table; the next job rebuilds from the exports."""
-    _WAREHOUSES.clear()
+
+def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The session's warehouse over ``source_dir`` in its present state."""
+    config = session_config(spark)
+    key = (spark.sparkContext.applicationId, source_dir, files_state(spark, source_dir), config)
+    if key not in _WAREHOUSES:
+        _WAREHOUSES[key] = Warehouse(spark, source_dir, config)
+    return _WAREHOUSES[key]
 
 
 def build(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -39,7 +52,7 @@ def build(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def approx_distinct_buyers_by_region_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buying customers per region and day."""
+    """HyperLogLog estimate of distinct buying customers per region and day."""
     return build(spark, source_dir, "approx_distinct_buyers_by_region_day")
 
 
@@ -423,26 +436,67 @@ def weekly_sales_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
     return build(spark, source_dir, "weekly_sales_by_route")
 
 
+def assessment_gap_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each serviced customer lacks, per week, in every assessment group of its tier."""
+    return build(spark, source_dir, "assessment_gap_list")
+
+
+def customer_month_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer's month ends compared: sales change, activity won, kept or lost."""
+    return build(spark, source_dir, "customer_month_trend")
+
+
+def dim_date_sol(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar with the day whose master data governs each day."""
+    return build(spark, source_dir, "dim_date_sol")
+
+
+def route_call_productivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Planned calls per route and week, and how many met an order."""
+    return build(spark, source_dir, "route_call_productivity")
+
+
+def sales_star_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per sales line with the key of each dimension version valid that day."""
+    return build(spark, source_dir, "sales_star_fact")
+
+
+def warehouse_reference_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References between warehouse tables without a target or with several."""
+    return build(spark, source_dir, "warehouse_reference_check")
+
+
 # --------------------------------------------------------------------------
-# Jobs that write: the daily refresh and the incremental loads.  Their output
-# goes under ``spark.tidemark.output.dir`` when set, else under the shared
-# checkpoint folder, else under Spark's warehouse folder.
+# Jobs that write: the refresh and the incremental loads.  Their folder stays the
+# same from session to session, so that a new session resumes a stopped one's work.
 # --------------------------------------------------------------------------
 
 
 def output_root(spark: SparkSession, job: str, source_dir: str) -> str:
     """Where a writing job keeps its tables for one source folder."""
-    base = (spark.conf.get("spark.tidemark.output.dir", None) or checkpoint_dir(spark)
+    base = (spark.conf.get("spark.tidemark.output.dir", None)
+            or spark.conf.get("spark.checkpoint.dir", None)
             or spark.conf.get("spark.sql.warehouse.dir"))
     tag = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/tidemark/{job}/{tag}"
 
 
 def warehouse_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and write every warehouse table as of the configured date in
-    dependency order, resuming after a stop; one report row per table."""
-    return refresh_warehouse(spark, source_dir,
-                             output_root(spark, "warehouse", source_dir))
+    """Build and write every warehouse table for the run date in dependency
+    order, resuming after a stop; one report row per table."""
+    return refresh_warehouse(spark, source_dir, output_root(spark, "warehouse", source_dir),
+                             session_config(spark))
+
+
+def warehouse_refresh_for_date(spark: SparkSession, source_dir: str,
+                               run_date: dt.date = dt.date(2025, 4, 28)) -> DataFrame:
+    """Write every warehouse table as it was known on ``run_date`` and return the daily
+    customer performance up to the day before."""
+    config = WarehouseConfig(as_of=run_date, fiscal=session_config(spark).fiscal, known_only=True)
+    written = refresh_warehouse(spark, source_dir,
+                                output_root(spark, "warehouse_as_known", source_dir), config)
+    path = written.filter("table_name = 'daily_customer_performance'").first()["path"]
+    return spark.read.parquet(path).select(*PERFORMANCE_COLUMNS)
 
 
 def sales_lines_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

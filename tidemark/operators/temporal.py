@@ -2,7 +2,8 @@
 
 * ``point_in_time_join``: attach the version(s) valid on a row's date.
 * ``temporal_bridge``: intersect the validity of versions of related entities.
-* ``effective_rule_join``: attach effective-dated rules (small, broadcast).
+* ``effective_rule_join``: attach effective-dated rules.
+* ``split_at_boundaries``: one timeline per key out of several version tables.
 * ``versions_to_days``: expand versions to one row per calendar day.
 
 Joins always carry an equality on the business key next to the range
@@ -15,8 +16,9 @@ bounded calendar, which is broadcast.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -81,14 +83,28 @@ def effective_rule_join(
 ) -> DataFrame:
     """Attach the effective-dated rules in force on ``date``.
 
-    Rule tables are small and fixed in size, so the rules side is broadcast;
-    with no key pairs this is a broadcast range join.
+    Without key pairs this is a range join only, so ``df`` must then be a small
+    table such as the calendar, marked for broadcast.
     """
-    r = F.broadcast(rules)
-    cond = (df[date] >= r[start]) & (df[date] <= r[end])
+    cond = (df[date] >= rules[start]) & (df[date] <= rules[end])
     for d_col, r_col in on:
-        cond = (df[d_col] == r[r_col]) & cond
-    return df.join(r, cond, how)
+        cond = (df[d_col] == rules[r_col]) & cond
+    return df.join(rules, cond, how)
+
+
+def split_at_boundaries(ranges: Sequence[DataFrame], key: str, start: str = "__start_date",
+                        end: str = "__end_date") -> DataFrame:
+    """The time each key has ranges in, cut wherever one of its ranges begins or ends.
+
+    All of ``ranges`` have ``key``, ``start`` and ``end``.  The pieces of a key do not
+    overlap, and what holds on a piece's first day holds on all of it.  So several
+    version tables can be resolved once per piece instead of once per fact row.
+    """
+    edges = [df.select(key, day.alias(start)) for df in ranges
+             for day in (F.col(start), F.date_add(end, 1))]
+    following = F.lead(start).over(Window.partitionBy(key).orderBy(start))
+    return (reduce(DataFrame.unionByName, edges).dropna().distinct()
+            .withColumn(end, F.date_sub(following, 1)).filter(F.col(end).isNotNull()))
 
 
 def versions_to_days(

@@ -30,26 +30,31 @@ def dim_area(wh: Warehouse) -> DataFrame:
 
 @model("dim_region")
 def dim_region(wh: Warehouse) -> DataFrame:
-    """Regions with their area; ``region_name`` comes from a location hierarchy
-    (``hierarchy_code``, ``hierarchy_name``) when one is supplied as the
-    ``location_hierarchy`` override, else NULL."""
-    regions = wh.source("mapping_area_region").select(
-        "region_code", "region_short_name", "region_full_name", "area_code"
-    ).distinct()
+    """Regions with their area and the name the location hierarchy gives their code.
+
+    A code with several names has a row for each; without a hierarchy table, or
+    without the code in it, the name is NULL.
+    """
+    regions = wh.source("mapping_area_region")
     hierarchy = wh.optional_source("location_hierarchy")
-    if hierarchy is not None:
-        names = hierarchy.select(
-            F.col("hierarchy_code").alias("region_code"),
-            F.col("hierarchy_name").alias("region_name"),
-        )
-        regions = regions.join(F.broadcast(names), "region_code", "left")
-    else:
+    if hierarchy is None:
         regions = regions.withColumn("region_name", F.lit(None).cast("string"))
+    else:
+        names = hierarchy.select(F.col("hierarchy_code").alias("region_code"),
+                                 F.col("hierarchy_name").alias("region_name"))
+        regions = regions.join(names, "region_code", "left")
     return regions.select(
         "region_code", "region_name", "region_short_name", "region_full_name", "area_code"
     ).distinct()
 
 
+DIM_REGION_SQL = """
+SELECT DISTINCT m.region_code, h.hierarchy_name AS region_name, m.region_short_name,
+       m.region_full_name, m.area_code
+FROM mapping_area_region m LEFT JOIN location_hierarchy h ON h.hierarchy_code = m.region_code
+"""
+
+
 @model("dim_channel")
 def dim_channel(wh: Warehouse) -> DataFrame:
     return wh.source("channel_master").select(
@@ -87,14 +92,18 @@ def dim_ranking(wh: Warehouse) -> DataFrame:
 
 @model("dim_sku_group")
 def dim_sku_group(wh: Warehouse) -> DataFrame:
-    """SKU groups with the flavours, brands and categories of their products.
+    """SKU groups with name, flavour, brand and category, as their own table has them.
 
-    The exports carry no SKU-group names, so ``sku_group_name`` is the code.
+    Without such a table they are derived from the products, and the name is the code.
     The flavour is the product description without its leading brand and
     trailing pack size (e.g. "Brisa Passion fruit 330ml" -> "Passion fruit").
     One row per distinct (group, flavour, brand, category) over the products'
     latest export.
     """
+    groups = wh.optional_source("sku_group")
+    if groups is not None:
+        return groups.select("sku_group_code", "sku_group_name", "flavor", "brand",
+                             "category").distinct()
     sku = wh.source("sku_master")
     latest_day = sku.groupBy("sku_code").agg(F.max("__export_date").alias("__export_date"))
     latest = sku.join(latest_day, ["sku_code", "__export_date"], "left_semi")
@@ -104,7 +113,7 @@ def dim_sku_group(wh: Warehouse) -> DataFrame:
         F.expr("substring(trim(sku_description), length(sku_category) + 1)"),
     ).otherwise(desc)
     flavor = F.trim(F.regexp_replace(no_brand, r"\s*[0-9]+(\.[0-9]+)?\s*(ml|l|g|kg)$", ""))
-    groups = latest.join(wh.lookup("sku_category_group"), "sku_category", "left")
+    groups = latest.join(wh.source("sku_category_group"), "sku_category", "left")
     return groups.select(
         F.col("sku_group").alias("sku_group_code"),
         F.col("sku_group").alias("sku_group_name"),
@@ -114,12 +123,42 @@ def dim_sku_group(wh: Warehouse) -> DataFrame:
     ).filter(F.col("sku_group_code").isNotNull()).distinct()
 
 
+DATE_COLUMNS = ["year", "month", "eomonth", "week", "eoweek", "d_date", "is_last_week"]
+
+
 @model("dim_date_sol")
 def dim_date_sol(wh: Warehouse) -> DataFrame:
-    return wh.calendar().select(
-        "year", "month", "eomonth", "week", "eoweek", "d_date", "is_last_week", "SOL_date"
-    )
+    """The calendar table with ``SOL_date``, the day whose master data governs each day.
 
+    In a month's last week that is the freeze day of the week before, looked up in
+    the table itself; NULL when the table lacks it.  Without a calendar table, the
+    fiscal calendar of the configuration serves.
+    """
+    stored = wh.optional_source("dim_date")
+    if stored is None:
+        return wh.calendar().select(*DATE_COLUMNS, "SOL_date")
+    frozen = F.col("is_last_week") == 1
+    days = stored.distinct().withColumns({
+        "_week": F.when(frozen, F.col("week") - 1).otherwise(F.col("week")),
+        "_day": F.when(frozen, F.lit(wh.config.freeze_day)).otherwise(F.col("day_week"))})
+    governing = stored.select("year", "month", F.col("week").alias("_week"),
+                              F.col("day_week").alias("_day"), F.col("d_date").alias("SOL_date"))
+    return (days.join(governing, ["year", "month", "_week", "_day"], "left")
+            .select(*DATE_COLUMNS, "SOL_date").distinct())
+
+
+DIM_SKU_GROUP_SQL = """
+SELECT DISTINCT sku_group_code, sku_group_name, flavor, brand, category FROM sku_group
+"""
+
+DIM_DATE_SOL_SQL = """
+SELECT DISTINCT d.year, d.month, d.eomonth, d.week, d.eoweek, d.d_date, d.is_last_week,
+       g.d_date AS "SOL_date"
+FROM dim_date d LEFT JOIN dim_date g
+  ON g.year = d.year AND g.month = d.month
+ AND g.week = CASE WHEN d.is_last_week = 1 THEN d.week - 1 ELSE d.week END
+ AND g.day_week = CASE WHEN d.is_last_week = 1 THEN 6 ELSE d.day_week END
+"""
 
 # --------------------------------------------------------------------------
 # Change-log dimensions.
@@ -215,7 +254,7 @@ PRODUCT_ATTRS = [
 def product_observations(wh: Warehouse) -> DataFrame:
     """One observation per sku_master row and matching category group."""
     sku = wh.source("sku_master")
-    groups = wh.lookup("sku_category_group")
+    groups = wh.source("sku_category_group")
     joined = sku.join(groups, "sku_category", "left")
     return joined.select(
         F.col("sku_code").alias("product_code"),
@@ -289,10 +328,10 @@ def dim_route(wh: Warehouse) -> DataFrame:
     """Type-2 routes; ``is_active`` is the org chart's in-use text, the region
     is matched on its short name."""
     daily = wh.table("org_chart_daily").filter(F.col("route_id").isNotNull())
-    regions = wh.lookup("mapping_area_region").select(
+    regions = wh.source("mapping_area_region").select(
         F.col("region_short_name").alias("_short"), F.col("region_code")
     ).distinct()
-    obs = daily.join(F.broadcast(regions), daily["region"] == regions["_short"], "left").select(
+    obs = daily.join(regions, daily["region"] == regions["_short"], "left").select(
         F.col("route_id").alias("route_code"),
         "d_date",
         F.col("is_using").alias("is_active"),

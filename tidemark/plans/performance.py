@@ -109,7 +109,7 @@ def daily_active_customer(wh: Warehouse) -> DataFrame:
     """Serviced customer-days on which some SKU group's gated MTD quantity
     reaches the lowest quantity condition in force."""
     thresholds = effective_rule_join(
-        wh.calendar().select("d_date"), wh.lookup("qty_condition"), [], "d_date"
+        F.broadcast(wh.calendar().select("d_date")), wh.source("qty_condition"), [], "d_date"
     ).groupBy("d_date").agg(F.min("qty_condition").alias("_threshold"))
     best = wh.table("service_mtd_by_sku_group").groupBy("d_date", "customer_code").agg(
         F.max("quantity_mtd").alias("_best")
@@ -127,11 +127,11 @@ SERVICE_KEY = [
 RULE_KEY = ["d_date", "customer_code", "region_code", "channel_code", "ranking_code"]
 
 
-def _rules_in_force(wh: Warehouse) -> DataFrame:
+def _rules_in_force(wh: Warehouse, service: DataFrame) -> DataFrame:
     """Distinct assessment rules for each serviced customer-day's region,
     channel and tier."""
-    base = wh.table("daily_service_customer").select(*RULE_KEY).distinct()
-    rules = wh.lookup("assessment_condition_mapping").distinct().select(
+    base = service.select(*RULE_KEY).distinct()
+    rules = wh.source("assessment_condition_mapping").distinct().select(
         F.col("sales_region_code").alias("_r_region"), F.col("channel_code").alias("_r_channel"),
         F.col("ranking_code").alias("_r_ranking"), "assessment_segment_code",
         "assessment_group_code", "sku_group", "min_qty_ea_mix_bysku", "min_qty_ea_mix",
@@ -146,6 +146,18 @@ def _rules_in_force(wh: Warehouse) -> DataFrame:
              "min_qty_ea_mix_bysku", "min_qty_ea_mix")
 
 
+def group_scores(wh: Warehouse, service: DataFrame) -> DataFrame:
+    """How each serviced customer-day of ``service`` does in every assessment group."""
+    qty = wh.table("service_mtd_by_sku_group").select(
+        "d_date", "customer_code", F.col("sku_group_code").alias("sku_group"), "quantity_mtd"
+    )
+    scored = _rules_in_force(wh, service).join(qty, ["d_date", "customer_code", "sku_group"], "left")
+    return mix_threshold(
+        scored, [*RULE_KEY, "assessment_segment_code", "assessment_group_code"], "sku_group",
+        "quantity_mtd", "min_qty_ea_mix_bysku", "min_qty_ea_mix",
+    )
+
+
 @model("segment_status", shared=True)
 def segment_status(wh: Warehouse) -> DataFrame:
     """Every segment in force per customer-day and rule key (region, channel,
@@ -154,15 +166,7 @@ def segment_status(wh: Warehouse) -> DataFrame:
     Because the rows list every required segment, the tier test is a
     minimum over them: a relational division without counting distincts.
     """
-    rules = _rules_in_force(wh)
-    qty = wh.table("service_mtd_by_sku_group").select(
-        "d_date", "customer_code", F.col("sku_group_code").alias("sku_group"), "quantity_mtd"
-    )
-    scored = rules.join(qty, ["d_date", "customer_code", "sku_group"], "left")
-    groups = mix_threshold(
-        scored, [*RULE_KEY, "assessment_segment_code", "assessment_group_code"], "sku_group",
-        "quantity_mtd", "min_qty_ea_mix_bysku", "min_qty_ea_mix",
-    )
+    groups = group_scores(wh, wh.table("daily_service_customer"))
     return groups.groupBy(*RULE_KEY, F.col("assessment_segment_code").alias("segment")).agg(
         F.min(F.col("_passed").cast("int")).alias("passed")
     )
@@ -236,12 +240,13 @@ def performance_flags(wh: Warehouse) -> DataFrame:
 
 def performance_snapshot(wh: Warehouse, first_day=None, last_day=None) -> DataFrame:
     """The dense snapshot, optionally for the days ``[first_day, last_day]``."""
-    cal = wh.calendar().select("d_date", "SOL_date")
+    past = F.col("d_date") < F.lit(wh.config.as_of)
+    cal = wh.calendar().select("d_date", "SOL_date").filter(past)
     if first_day is not None:
         cal = cal.filter(F.col("d_date") >= F.lit(first_day))
     if last_day is not None:
         cal = cal.filter(F.col("d_date") <= F.lit(last_day))
-    customers = wh.table("daily_service_customer").select("customer_code").distinct()
+    customers = wh.table("daily_service_customer").filter(past).select("customer_code").distinct()
     spine = date_spine(cal, customers)
     flags = performance_flags(wh)
     x = spine.join(flags, ["d_date", "customer_code"], "left")

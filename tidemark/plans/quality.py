@@ -87,8 +87,8 @@ def org_chart_unmapped_rows(wh: Warehouse) -> DataFrame:
     no_day = rows.join(buckets, (rows["year"] == buckets["_y"]) & (rows["month"] == buckets["_m"])
                        & (rows["week"] == buckets["_b"]), "left_anti") \
         .withColumn("problem", F.lit("no_day"))
-    regions = F.broadcast(wh.lookup("mapping_area_region").select(
-        F.col("region_short_name").alias("_rs")).distinct())
+    regions = wh.source("mapping_area_region").select(
+        F.col("region_short_name").alias("_rs")).distinct()
     unknown_region = rows.join(regions, rows["region"] == regions["_rs"], "left_anti") \
         .withColumn("problem", F.lit("unknown_region"))
     routes = org.select(F.col("route_id").alias("_rid")).distinct()

@@ -1,7 +1,8 @@
 """The daily refresh: build every warehouse table in dependency order as of a
 date, write each, and resume after a stop without redoing finished tables.
 
-A table is finished when its folder holds Spark's ``_SUCCESS`` marker.  On a
+A table is finished when a marker says so for the present state of the exports,
+so changed exports mean new tables.  On a
 resumed run, finished tables are read back from storage (so tables that
 depend on them do not rebuild them) and only the rest are built.  The dense
 snapshot can also be rebuilt for a date range alone: only the ``d_date``
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from tidemark.plans.performance import performance_snapshot
 from tidemark.plans.warehouse import Warehouse, WarehouseConfig
-from tidemark.sources.storage import path_exists
+from tidemark.sources.storage import files_state, path_exists, touch
 from tidemark.sources.tables import write_table
 
 # Warehouse tables in dependency order, with their storage layout:
@@ -90,11 +91,13 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target_dir: str,
     """
     wh = Warehouse(spark, source_dir, config)
     as_of = wh.config.as_of
+    exports = files_state(spark, source_dir)
     report = []
     written = 0
     for name, partition_by, sort_by in WAREHOUSE_TABLES:
         path = table_path(target_dir, as_of, name)
-        if path_exists(spark, f"{path}/_SUCCESS"):
+        finished = table_path(target_dir, as_of, f"_finished/{exports}/{name}")
+        if path_exists(spark, finished):
             status = "kept"
         elif stop_after is not None and written >= stop_after:
             report.append((name, path, "pending", None))
@@ -102,6 +105,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target_dir: str,
         else:
             write_table(wh.table(name), path, partition_by, sort_by,
                         cluster_by=CLUSTER_BY.get(name))
+            touch(spark, finished)
             written += 1
             status = "written"
         stored = spark.read.parquet(path)

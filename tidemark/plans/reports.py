@@ -60,10 +60,10 @@ def bridged_with_version(wh: Warehouse) -> DataFrame:
 def with_channel(wh: Warehouse, df: DataFrame) -> DataFrame:
     """Attach ``channel_code`` from the sub-channel mapping (every distinct
     pair counts; NULL when the sub-channel is not mapped)."""
-    pairs = wh.lookup("channel_code_mapping").select(
+    pairs = wh.source("channel_code_mapping").select(
         F.col("sub_channel_code").alias("_sc"), F.col("channel").alias("channel_code")
     ).distinct()
-    return df.join(F.broadcast(pairs), df["sub_channel_code"] == pairs["_sc"], "left").drop("_sc")
+    return df.join(pairs, df["sub_channel_code"] == pairs["_sc"], "left").drop("_sc")
 
 
 @model("visit_plan_rel_coverage")
@@ -177,10 +177,10 @@ def monthly_sales_by_region_channel(wh: Warehouse) -> DataFrame:
 @model("sales_rollup_area_region")
 def sales_rollup_area_region(wh: Warehouse) -> DataFrame:
     """Monthly quantity and revenue by region, by area and overall (a rollup)."""
-    areas = wh.lookup("mapping_area_region").select(
+    areas = wh.source("mapping_area_region").select(
         F.col("region_code").alias("_rc"), "area_code").distinct()
     x = bridged_with_version(wh)
-    x = x.join(F.broadcast(areas), x["region_code"] == areas["_rc"], "left").drop("_rc")
+    x = x.join(areas, x["region_code"] == areas["_rc"], "left").drop("_rc")
     x = period_of(wh, x, "order_date")
     r = x.rollup("year", "month", "area_code", "region_code").agg(
         F.sum("quantity").alias("quantity"), F.sum("nsr").cast(MONEY_SUM).alias("nsr"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import SALES_DATE, parse_date
 from tidemark.operators.scd import latest_record
-from tidemark.operators.temporal import point_in_time_join
+from tidemark.operators.temporal import point_in_time_join, split_at_boundaries
 from tidemark.plans.bridges import BRIDGE_CTES
 from tidemark.plans.dimensions import DIM_PRODUCT_BODY, PRODUCT_OBS
 from tidemark.plans.reference_sql import with_ctes
@@ -71,6 +71,32 @@ INT_SALES_COLUMNS = [
 ]
 
 
+@model("customer_links", shared=True)
+def customer_links(wh: Warehouse) -> DataFrame:
+    """Per customer and piece of time, the distributor and route relationships of each
+    version valid then (NULL where a version has none).
+
+    Sales need one join with this small table, which adaptive execution can split
+    when one customer holds a large share of them.
+    """
+    sid = "customer_code_sid"
+    versions = wh.table("dim_customer").select(
+        "customer_code", sid, "__start_date", "__end_date").distinct()
+    vendors, routes = wh.table("bridge_customer_vendor"), wh.table("bridge_customer_route")
+    pieces = split_at_boundaries([versions, vendors, routes], "customer_code")
+
+    def valid_then(x: DataFrame, table: DataFrame, key: str, keep: str, how: str) -> DataFrame:
+        other = table.select(F.col(key).alias("_key"), F.col(keep).alias("_keep"),
+                             F.col("__start_date").alias("_from"), F.col("__end_date").alias("_to"))
+        return (point_in_time_join(x, other, [(key, "_key")], "__start_date", "_from", "_to", how)
+                .drop("_key", "_from", "_to").withColumnRenamed("_keep", keep))
+
+    x = valid_then(pieces, versions, "customer_code", sid, "inner")
+    x = valid_then(x, vendors, sid, "rel_customer_vendor_code", "left")
+    x = valid_then(x, routes, sid, "rel_customer_route_code", "left")
+    return x.drop(sid).distinct()
+
+
 @model("int_sales_settled", shared=True)
 def int_sales_settled(wh: Warehouse) -> DataFrame:
     """Latest line exports with product, customer-vendor and customer-route
@@ -93,24 +119,13 @@ def settle_lines(wh: Warehouse, latest: DataFrame) -> DataFrame:
         F.col("product_code").alias("_p_code"), "product_code_sid",
         F.col("__start_date").alias("_p_start"), F.col("__end_date").alias("_p_end"),
     )
-    customers = wh.table("dim_customer").select(
-        F.col("customer_code").alias("_c_code"), F.col("customer_code_sid").alias("_c_sid"),
-        F.col("__start_date").alias("_c_start"), F.col("__end_date").alias("_c_end"),
-    ).distinct()
-    cv = wh.table("relationship_customer_vendor").select(
-        F.col("customer_code_sid").alias("_cv_sid"), "rel_customer_vendor_code",
-        F.col("__start_date").alias("_cv_start"), F.col("__end_date").alias("_cv_end"),
-    )
-    cr = wh.table("relationship_customer_route").select(
-        F.col("customer_code_sid").alias("_cr_sid"), "rel_customer_route_code",
-        F.col("__start_date").alias("_cr_start"), F.col("__end_date").alias("_cr_end"),
+    links = wh.table("customer_links").select(
+        F.col("customer_code").alias("_c_code"), "rel_customer_vendor_code",
+        "rel_customer_route_code", "__start_date", "__end_date",
     )
     x = point_in_time_join(lines, products, [("sku_code", "_p_code")], "order_date",
                            "_p_start", "_p_end")
-    x = point_in_time_join(x, customers, [("customer_code", "_c_code")], "order_date",
-                           "_c_start", "_c_end")
-    x = point_in_time_join(x, cv, [("_c_sid", "_cv_sid")], "order_date", "_cv_start", "_cv_end")
-    x = point_in_time_join(x, cr, [("_c_sid", "_cr_sid")], "order_date", "_cr_start", "_cr_end")
+    x = point_in_time_join(x, links, [("customer_code", "_c_code")], "order_date")
     return x.select(
         F.col("order_code").alias("order_no"),
         "rel_customer_vendor_code",

@@ -100,17 +100,17 @@ def serviced_plan_days(wh: Warehouse, links: DataFrame) -> DataFrame:
     customers = wh.table("dim_customer").filter(is_flag("isactive")).select(
         "customer_code_sid", "customer_code", "region_code", "ranking_code", "sub_channel_code"
     ).distinct()
-    channels = wh.lookup("channel_code_mapping").join(
-        wh.lookup("channel_master").select(F.col("channel_code").alias("channel")).distinct(),
+    channels = wh.source("channel_code_mapping").join(
+        wh.source("channel_master").select(F.col("channel_code").alias("channel")).distinct(),
         "channel", "left_semi",
     ).select(F.col("sub_channel_code"), F.col("channel").alias("channel_code")).distinct()
-    rankings = wh.lookup("customer_ranking").select("ranking_code").distinct()
+    rankings = wh.source("customer_ranking").select("ranking_code").distinct()
 
     x = plans.join(routes, "route_code_sid", "inner")
     x = x.join(vendors, "vendor_code_sid", "inner")
     x = x.join(customers, "customer_code_sid", "inner")
-    x = x.join(F.broadcast(channels), "sub_channel_code", "inner")
-    x = x.join(F.broadcast(rankings), "ranking_code", "left_semi")
+    x = x.join(channels, "sub_channel_code", "inner")
+    x = x.join(rankings, "ranking_code", "left_semi")
     return x.select(
         "plan_date", "region_code", "ranking_code", "channel_code", "customer_code",
         "vendor_code", "route_code",

@@ -18,9 +18,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.distribution import broadcast_if_small, checkpoint_dir, cut_lineage
+from tidemark.functions.distribution import checkpoint_dir, cut_lineage
 from tidemark.operators.fiscal import FiscalSpec, fiscal_calendar, freeze_calendar
-from tidemark.sources.tables import read_source
+from tidemark.sources.storage import path_exists
+from tidemark.sources.tables import known_before, read_source, source_path
 
 Builder = Callable[["Warehouse"], DataFrame]
 
@@ -44,7 +45,12 @@ def model(name: str, shared: bool = False) -> Callable[[Builder], Builder]:
 
 @dataclass(frozen=True)
 class WarehouseConfig:
-    """Business parameters of one warehouse build."""
+    """Business parameters of one warehouse build.
+
+    ``as_of`` is the run date: the first day the warehouse knows nothing of.  With
+    ``known_only`` the exports are read as they were known on that morning, which
+    repeats an earlier refresh from later exports.
+    """
 
     as_of: dt.date = dt.date(2025, 6, 30)
     fiscal: FiscalSpec = field(default_factory=FiscalSpec)
@@ -53,6 +59,12 @@ class WarehouseConfig:
     freeze_day: int = 6
     segment_codes: tuple[str, ...] = ("COR", "REG", "STR", "EDR")
     materialize: bool = True
+    known_only: bool = False
+
+    def __post_init__(self) -> None:
+        first, last = self.fiscal.start + dt.timedelta(days=1), self.fiscal.end + dt.timedelta(days=1)
+        if not first <= self.as_of <= last:
+            raise ValueError(f"run date {self.as_of} lies outside the calendar: {first} to {last}")
 
     @property
     def last_export_day(self) -> dt.date:
@@ -77,19 +89,17 @@ class Warehouse:
     # -- inputs ---------------------------------------------------------------
     def source(self, name: str) -> DataFrame:
         if name not in self._sources:
-            self._sources[name] = read_source(self.spark, self.source_dir, name)
+            df = read_source(self.spark, self.source_dir, name)
+            if self.config.known_only:
+                df = known_before(df, name, self.config.as_of)
+            self._sources[name] = df
         return self._sources[name]
 
     def optional_source(self, name: str) -> DataFrame | None:
-        """An input that only some deployments supply (passed as an override)."""
-        return self._sources.get(name)
-
-    def lookup(self, name: str) -> DataFrame:
-        """A small lookup or rule table, marked for broadcast after a size check."""
-        key = f"__lookup__{name}"
-        if key not in self._tables:
-            self._tables[key] = broadcast_if_small(self.source(name))
-        return self._tables[key]
+        """An input that only some deployments supply; None where there is none."""
+        if name in self._sources or path_exists(self.spark, source_path(self.source_dir, name)):
+            return self.source(name)
+        return None
 
     def calendar(self) -> DataFrame:
         """The fiscal calendar with the month-end freeze date (``SOL_date``)."""

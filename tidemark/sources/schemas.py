@@ -82,6 +82,20 @@ ASSESSMENT_CONDITION_MAPPING = _struct(
 
 QTY_CONDITION = _struct(("qty_condition", T.LongType()), ("start_date", D), ("end_date", D))
 
+DIM_DATE = _struct(
+    ("d_date", D), ("year", T.IntegerType()), ("month", T.IntegerType()),
+    ("week", T.IntegerType()), ("day_week", T.IntegerType()), ("is_last_week", T.IntegerType()),
+    ("eoweek", D), ("eomonth", D),
+)
+
+LOCATION_HIERARCHY = _struct(
+    ("hierarchy_code", S), ("hierarchy_name", S), ("hierarchy_level", S), ("parent_code", S),
+)
+
+SKU_GROUP = _struct(
+    ("sku_group_code", S), ("sku_group_name", S), ("flavor", S), ("brand", S), ("category", S),
+)
+
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "user_changelog": USER_CHANGELOG,
     "org_chart": ORG_CHART,
@@ -95,11 +109,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "sku_category_group": SKU_CATEGORY_GROUP,
     "assessment_condition_mapping": ASSESSMENT_CONDITION_MAPPING,
     "qty_condition": QTY_CONDITION,
+    "dim_date": DIM_DATE,
+    "location_hierarchy": LOCATION_HIERARCHY,
+    "sku_group": SKU_GROUP,
 }
-
-# Lookup and rule tables of fixed, small size; safe to broadcast once their
-# size has been checked (see tidemark.functions.joins.broadcast_if_small).
-LOOKUP_TABLES = (
-    "mapping_area_region", "channel_master", "channel_code_mapping", "customer_ranking",
-    "sku_category_group", "assessment_condition_mapping", "qty_condition",
-)

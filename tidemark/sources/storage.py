@@ -1,8 +1,10 @@
 """Small file-system helpers over Hadoop's FileSystem (local, HDFS or object
-stores alike), and a versioned Parquet table with commit markers.
+stores alike), and two Parquet tables with commit markers, in which the incremental
+jobs keep what survives a stop.
 
-A ``VersionedTable`` is how the incremental jobs keep state that survives a
-stop: every step writes a complete new version next to the old ones and then
+A ``PartTable`` grows by one part a step, which holds that step's rows only.
+
+A ``VersionedTable`` is for small tables that each step changes throughout: every step writes a complete new version next to the old ones and then
 records a commit marker named after the step; readers take the newest
 committed version.  A step that is repeated writes the same version again, so
 repeats change nothing.
@@ -10,6 +12,9 @@ repeats change nothing.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -38,11 +43,47 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def remove_tree(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created in the same run."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+def files_state(spark: SparkSession, folder: str) -> str:
+    """A short text that changes when files directly under ``folder`` (or, for tables
+    stored as folders, the files in them) are added, removed or rewritten."""
+    fs, p = _fs(spark, folder)
+    seen = []
+    for status in fs.listStatus(p):
+        content = fs.getContentSummary(status.getPath())
+        seen.append((status.getPath().getName(), status.getModificationTime(),
+                     content.getLength(), content.getFileCount()))
+    return hashlib.sha1(repr(sorted(seen)).encode()).hexdigest()[:12]
+
+
+class PartTable:
+    """A Parquet table kept as one part per step under ``root``.
+
+    A part is written to a folder of its own and counts once its marker exists, so
+    a stopped write leaves nothing that readers see.  Repeating a step changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _parts(self) -> dict[str, str]:
+        names = list_names(self.spark, f"{self.root}/_commits")
+        return {n.split("~")[0]: n for n in names if not n.startswith(".")}
+
+    def last_step(self) -> str | None:
+        return max(self._parts(), default=None)
+
+    def read(self) -> DataFrame | None:
+        """The rows of all parts, or None before the first."""
+        parts = self._parts().values()
+        return self.spark.read.parquet(*[f"{self.root}/{n}" for n in parts]) if parts else None
+
+    def append(self, step: str, df: DataFrame) -> None:
+        if step in self._parts():
+            return
+        name = f"{step}~{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.root}/{name}")
+        touch(self.spark, f"{self.root}/_commits/{name}")
 
 
 class VersionedTable:

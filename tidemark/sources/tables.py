@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.sources.schemas import SOURCE_SCHEMAS
 
@@ -20,6 +22,21 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(source_path(source_dir, name))
 
 
+def known_before(df: DataFrame, name: str, day: dt.date) -> DataFrame:
+    """The rows of export ``name`` as they were known on the morning of ``day``.
+
+    Daily exports count up to the day before.  Master-data versions count if they
+    had started, and one that ended later was still open.  Other tables have no
+    history and count whole.
+    """
+    if "__export_date" in df.columns:
+        return df.filter(F.col("__export_date") < F.lit(day))
+    if name == "user_changelog":
+        ended = F.when(F.col("__end_date") < F.lit(day), F.col("__end_date"))
+        return df.filter(F.col("__start_date") < F.lit(day)).withColumn("__end_date", ended)
+    return df
+
+
 def write_table(
     df: DataFrame,
     path: str,
