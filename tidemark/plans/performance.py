@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.assessment import mix_threshold, pivot_flags
-from tidemark.operators.cumulative import gated_visible_from, period_to_date
+from tidemark.operators.cumulative import gated_visible_from, period_to_date, running_totals
 from tidemark.operators.snapshot import date_spine
 from tidemark.operators.temporal import effective_rule_join, point_in_time_join
 from tidemark.plans.dimensions import DIM_PRODUCT_BODY, PRODUCT_OBS
@@ -59,20 +59,21 @@ def gated_sales_events(wh: Warehouse) -> DataFrame:
     )
 
 
-def service_days(wh: Warehouse) -> DataFrame:
-    return wh.table("daily_service_customer").select("d_date", "customer_code").distinct()
+def serviced_totals(wh: Warehouse, item: str, measures: dict[str, tuple[str, str]]) -> DataFrame:
+    """Gated MTD sums per serviced customer-day and ``item``, with the day's ``SOL_date``."""
+    month = ["customer_code", "year", "month"]
+    totals = running_totals(wh.table("gated_sales_events"), ["customer_code", item], measures)
+    days = wh.table("daily_service_customer").select(*month, "d_date", "SOL_date").distinct()
+    return totals.join(days, month).filter(F.col("d_date").between(F.col("valid_from"), F.col("valid_to")))
 
 
 @model("service_mtd_by_sku_group", shared=True)
 def service_mtd_by_sku_group(wh: Warehouse) -> DataFrame:
     """Gated MTD quantity and revenue per serviced customer-day and SKU group."""
-    mtd = period_to_date(
-        wh.table("gated_sales_events"), ["customer_code", "sku_group_code"],
+    return serviced_totals(
+        wh, "sku_group_code",
         {"quantity_mtd": ("quantity", "bigint"), "nsr_mtd": ("nsr", MONEY_SUM)},
-    )
-    return mtd.join(service_days(wh), ["d_date", "customer_code"], "inner").select(
-        "d_date", "customer_code", "sku_group_code", "quantity_mtd", "nsr_mtd"
-    )
+    ).select("d_date", "customer_code", "sku_group_code", "quantity_mtd", "nsr_mtd")
 
 
 @model("fact_sales_settled_cumulative")
@@ -80,14 +81,10 @@ def fact_sales_settled_cumulative(wh: Warehouse) -> DataFrame:
     """Gated MTD per serviced customer-day and product, keyed by the
     relationship valid on the governing date and the product version valid
     on the day."""
-    mtd = period_to_date(
-        wh.table("gated_sales_events"), ["customer_code", "product_code"],
+    x = serviced_totals(
+        wh, "product_code",
         {"quantity_cumulative": ("quantity", "bigint"), "nsr_cumulative": ("nsr", MONEY_SUM)},
     )
-    days = wh.table("daily_service_customer").select(
-        "d_date", "SOL_date", "customer_code"
-    ).distinct()
-    x = mtd.join(days, ["d_date", "customer_code"], "inner")
     rel = wh.table("bridge_relationship").select(
         F.col("customer_code").alias("_rc"), "rel_code",
         F.col("__start_date").alias("_rs"), F.col("__end_date").alias("_re"),
