@@ -127,7 +127,7 @@ def test_product_upsert_equals_dimension(spark, warehouses, days_per_step):
     assert same(got, warehouses("sf0.001").table("dim_product"))
 
 
-def test_refresh_resumes_without_redoing_tables(spark, warehouses):
+def test_refresh_resumes_without_redoing_tables(spark, warehouses, monkeypatch):
     folder = data_dir("sf0.001")
     target = scratch()
     first = {r["table_name"]: r["status"] for r in
@@ -146,8 +146,12 @@ def test_refresh_resumes_without_redoing_tables(spark, warehouses):
     snapshot = before.select(*wh.table("daily_customer_performance").columns)
     assert same(snapshot, wh.table("daily_customer_performance"))
     kept = before.filter(F.col("d_date") < F.lit(dt.date(2025, 3, 1))).count()
+    read = []
+    source = Warehouse.source
+    monkeypatch.setattr(Warehouse, "source", lambda wh, name: read.append(name) or source(wh, name))
     after = refresh_snapshot_range(spark, folder, target, dt.date(2025, 3, 1),
                                    dt.date(2025, 3, 31))
+    assert read == ["user_changelog"]  # all else comes from the stored tables
     assert after.filter(F.col("d_date") < F.lit(dt.date(2025, 3, 1))).count() == kept
     assert same(after.select(*snapshot.columns), wh.table("daily_customer_performance"))
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.plans.performance import performance_snapshot
@@ -118,9 +119,20 @@ def refresh_snapshot_range(spark: SparkSession, source_dir: str, target_dir: str
                            first_day: dt.date, last_day: dt.date,
                            config: WarehouseConfig | None = None) -> DataFrame:
     """Rebuild the dense snapshot for ``[first_day, last_day]`` only; other
-    days' partitions stay as they are."""
+    days' partitions stay as they are.
+
+    Tables that a refresh has finished for the present exports are read from
+    storage, and only sales of the fiscal months touched are summed.
+    """
     wh = Warehouse(spark, source_dir, config)
-    path = table_path(target_dir, wh.config.as_of, "daily_customer_performance")
+    as_of, exports = wh.config.as_of, files_state(spark, source_dir)
+    path = table_path(target_dir, as_of, "daily_customer_performance")
+    for name, _, _ in WAREHOUSE_TABLES:
+        if path_exists(spark, table_path(target_dir, as_of, f"_finished/{exports}/{name}")):
+            wh.use_stored(name, spark.read.parquet(table_path(target_dir, as_of, name)))
+    first_sale = wh.calendar().filter(F.col("d_date") >= F.lit(first_day)).agg(F.min("month_start")).first()[0]
+    wh.use_stored("int_sales_settled", wh.table("int_sales_settled").filter(
+        F.col("order_date").between(F.lit(first_sale), F.lit(last_day))))
     snap = performance_snapshot(wh, first_day, last_day)
     (snap.repartitionByRange("d_date", "customer_code").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("d_date").parquet(path))
