@@ -6,6 +6,11 @@ pays for an escape, shortens the context and leaves out the symbols that the
 longer one has already ruled out.  A text's score is the sum over its bytes and
 its end.
 
+All counts take part, however large the corpus: the trie is cut into parts by the
+last bytes of the contexts, and each part gives the probabilities of its own
+symbols.  Tasks that score texts hold those of the most frequent symbols in
+context; the others are joined.
+
 Texts are read as words with A-Z lower-cased, one space between them.
 """
 
@@ -15,24 +20,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import settled
+from tidemark.llm.storage import settled, stored
 from tidemark.llm.wordhash import small_batches, text_bytes, word_hashes
 
 # Bytes of context; one more byte is the symbol.
 ORDER = 5
-# A context's symbol is kept if it makes up one in so many of all symbols.  So
-# the model never has more entries per order than this, however large the corpus.
-RESOLUTION = 1 << 21
-# The same for words whose counts all tasks hold; rarer words are joined.
+# Contexts that agree in so many last bytes are in one part of the trie; all parts hold the shorter ones.
+SHARED = 3
+# Distinct symbols in context for a part, about.
+PART_KEYS = 1 << 20
+# Symbols in context whose probabilities all tasks hold, at most; rarer ones are joined.
+HELD_KEYS = 1 << 21
+# Words that make up one in so many of all are held by all tasks too.
 WORD_RESOLUTION = 1 << 19
 
 # What each symbol of a context gives to the escape.
 DISCOUNT = 0.5
 
-END, RARE = 0xFF, 0xFE  # bytes that UTF-8 never uses: a text's end, and all symbols below the resolution
+END = 0xFF  # a byte that UTF-8 never uses: a text's end
+# What a tally counts: symbols in context and words of training rows, and symbols in context of held-out rows.
+SYMBOL, WORD, ASKED = 0, 1, 2
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[9:14] = 32
@@ -84,7 +95,7 @@ def _counted(values: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.
 
 
 def _tally(docs: DataFrame, kinds) -> DataFrame:
-    """``kind``, ``key`` and ``n``: how often each key of ``kinds(texts)`` occurs, added up per task first."""
+    """``kind``, ``key`` and ``n``: how often each key of ``kinds(batch)`` occurs, added up per task first."""
     flush_at = 2_000_000
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +113,7 @@ def _tally(docs: DataFrame, kinds) -> DataFrame:
                                                   pa.array(counts[at:at + 500_000].astype(np.int64))], names=["kind", "key", "n"])
 
         for batch in small_batches(batches):
-            for kind, keys in kinds(batch["text"]):
+            for kind, keys in kinds(batch):
                 held.setdefault(kind, []).append(_counted(keys))
                 if sum(len(k) for k, _ in held[kind]) > flush_at:
                     held[kind] = [merged(kind)]
@@ -112,7 +123,7 @@ def _tally(docs: DataFrame, kinds) -> DataFrame:
         for kind in list(held):
             yield from rows(kind)
 
-    return (docs.select("text").mapInArrow(count, "kind int, key long, n long")
+    return (docs.mapInArrow(count, "kind int, key long, n long")
             .groupBy("kind", "key").agg(F.sum("n").alias("n")))
 
 
@@ -159,31 +170,30 @@ class Lookup:
 class ContextTrie:
     """Log10 probabilities of symbols in their contexts, from counts per order."""
 
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
-        """``counts[k]``: packed keys (k context bytes and a symbol), ascending, and their counts."""
-        self._orders = []
-        below = None
-        for k, (keys, n) in enumerate(counts):
-            context, symbol = keys >> np.uint64(8), keys & np.uint64(0xFF)
+    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]], shorter: ContextTrie | None = None):
+        """``counts[k]``: packed keys (k context bytes and a symbol), ascending, and their counts.
+
+        With ``shorter``, a trie of shorter contexts, the counts are of the orders after its own.
+        """
+        self._orders = list(shorter._orders) if shorter else []
+        for k, (keys, n) in enumerate(counts, len(self._orders)):
+            context = keys >> np.uint64(8)
             starts = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]])) if len(keys) else np.zeros(0, np.int64)
-            real = symbol != RARE
+            distinct = np.diff(starts, append=len(keys))
             sums = (lambda x, s=starts: np.add.reduceat(x, s).astype(np.float64) if len(s) else np.zeros(0))
-            rare, distinct = sums(n * ~real), sums(real.astype(np.int64))
             total = sums(n)
-            of = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
+            of = np.repeat(np.arange(len(starts)), distinct)
             order = {"symbols": Lookup(keys), "n": n - DISCOUNT, "contexts": Lookup(context[starts]),
-                     "first": np.log10((n - DISCOUNT) / total[of]), "escape": np.log10((DISCOUNT * distinct + rare) / total),
-                     "total": total, "distinct": distinct, "rare": rare,
-                     "left": np.zeros(0), "left_escape": np.zeros(0)}
-            if below is not None and len(keys):
+                     "first": np.log10((n - DISCOUNT) / total[of]), "escape": np.log10(DISCOUNT * distinct / total),
+                     "total": total, "distinct": distinct, "left": np.zeros(0), "left_escape": np.zeros(0)}
+            if k and len(keys):
+                below = self._orders[-1]
                 same = below["symbols"].find(keys & np.uint64((1 << 8 * k) - 1))  # the same symbol one context shorter
-                ruled_out = sums(np.where(real & (same >= 0), below["n"][same] + DISCOUNT, 0))
-                shorter = below["contexts"].find(context[starts] & np.uint64((1 << 8 * (k - 1)) - 1))
-                order["left"] = below["total"][shorter] - ruled_out
-                order["left_escape"] = DISCOUNT * (below["distinct"][shorter] - distinct) + below["rare"][shorter]
+                parent = below["contexts"].find(context[starts] & np.uint64((1 << 8 * (k - 1)) - 1))
+                order["left"] = below["total"][parent] - sums(below["n"][same] + DISCOUNT)
+                order["left_escape"] = DISCOUNT * (below["distinct"][parent] - distinct)
             self._orders.append(order)
-            below = order
-        self._unseen = -np.log10(max(1, 257 - (below is not None and len(counts[0][0]))))
+        self._unseen = shorter._unseen if shorter else -np.log10(max(1, 256 - len(counts[0][0])))
 
     def log10(self, keys: np.ndarray) -> np.ndarray:
         """The log10 probability of every packed symbol in its context."""
@@ -218,19 +228,47 @@ class ContextTrie:
         return out
 
 
-def _trie(grams: DataFrame, total: int) -> ContextTrie:
-    """The trie of all counts in ``grams`` at the model's resolution."""
-    least = total / RESOLUTION
-    orders = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("key"))
-                                 for k in range(ORDER + 1)])).alias("o")
-    by_order = grams.select(orders, "n").groupBy("o.k", "o.key").agg(F.sum("n").alias("n"))
-    rare = (F.col("key") - F.col("key").bitwiseAND(0xFF)) + RARE
-    kept = (by_order.select("k", F.when(F.col("n") >= least, F.col("key")).otherwise(rare).alias("key"), "n")
-            .groupBy("k", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow())
-    k, keys, n = kept["k"].to_numpy(), kept["key"].to_numpy().view(np.uint64), kept["n"].to_numpy()
-    order = np.lexsort((keys, k))
-    k, keys, n = k[order], keys[order], n[order]
-    return ContextTrie([(keys[k == i], n[k == i]) for i in range(ORDER + 1)])
+def _by_order(keys: np.ndarray, n: np.ndarray, orders: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [_counted(keys & np.uint64((1 << 8 * (k + 1)) - 1), n) for k in orders]
+
+
+def _symbol_scores(tally: DataFrame) -> DataFrame:
+    """``key``, ``n`` and ``score``: every symbol in context of any row, how often
+    it occurs and its log10 probability by the counts of all training rows."""
+    grams = tally.where(F.col("kind") != WORD)
+    short = (grams.where(F.col("kind") == SYMBOL).groupBy(F.col("key").bitwiseAND((1 << 8 * SHARED) - 1).alias("key"))
+             .agg(F.sum("n").alias("n")).toArrow())
+    shorter = tally.sparkSession.sparkContext.broadcast(
+        ContextTrie(_by_order(short["key"].to_numpy().view(np.uint64), short["n"].to_numpy(), range(SHARED))))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if not rows:
+            return
+        part = pa.Table.from_batches(rows)
+        keys, n, learnt = part["key"].to_numpy().view(np.uint64), part["n"].to_numpy(), part["kind"].to_numpy() == SYMBOL
+        trie = ContextTrie(_by_order(keys[learnt], n[learnt], range(SHARED, ORDER + 1)), shorter.value)
+        keys, n = _counted(keys, n)
+        for at in range(0, len(keys), 200_000):
+            some = keys[at:at + 200_000]
+            yield pa.RecordBatch.from_arrays([pa.array(some.view(np.int64)), pa.array(n[at:at + 200_000]), pa.array(trie.log10(some))],
+                                             names=["key", "n", "score"])
+
+    parts = grams.count() // PART_KEYS + 1
+    ending = F.shiftright("key", 8).bitwiseAND((1 << 8 * SHARED) - 1)
+    return grams.repartition(parts, ending).mapInArrow(score, "key long, n long, score double")
+
+
+def _most_frequent(symbols: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """``symbols`` in two: at most ``most`` that occur more often than all others, and these."""
+    size = F.floor(16 * F.log2("n")).cast("int")
+    least, held = 1 << 30, 0
+    for row in sorted(symbols.groupBy(size.alias("size")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > most:
+            break
+        least = row["size"]
+    return symbols.where(size >= least), symbols.where(size < least)
 
 
 def score_texts(docs: DataFrame, training) -> DataFrame:
@@ -246,50 +284,69 @@ def score_texts(docs: DataFrame, training) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text", (~F.coalesce(training, F.lit(False))).alias("held_out"))
-    learnt = rows.where("not held_out")
 
-    def kinds(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-        for keys, _ in _streams(texts):
-            yield 0, keys
-        yield 1, word_hashes(texts)[0]
+    def kinds(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for held_out, kind in ((False, SYMBOL), (True, ASKED)):
+            texts = batch["text"].filter(pc.equal(batch["held_out"], held_out))
+            for keys, _ in _streams(texts):
+                yield kind, keys
+            if not held_out:
+                yield WORD, word_hashes(texts)[0]
 
-    tally = settled(_tally(learnt, kinds))
-    grams, words = tally.where("kind = 0"), tally.where("kind = 1").select(F.col("key").alias("word"), "n")
-    symbols = grams.agg(F.sum("n")).first()[0] or 0
+    tally = stored(_tally(rows.select("text", "held_out"), kinds), "tally")
+    grams, words = tally.where(F.col("kind") == SYMBOL), tally.where(F.col("kind") == WORD).select(F.col("key").alias("word"), "n")
     n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = grams.where(F.col("key").bitwiseAND(0xFF) == END).agg(F.sum("n")).first()[0] or 0
     n_tokens, distinct = n_words + ends, distinct + (ends > 0)
     smooth = n_tokens + 0.1 * (distinct + 1)
     common = words.where(F.col("n") >= n_words / WORD_RESOLUTION).toArrow()
     common_words = common["word"].to_numpy().view(np.uint64)
-    model = spark.sparkContext.broadcast((_trie(grams, symbols), Lookup(common_words), np.log10(common["n"].to_numpy() + 0.1)))
+    frequent, others = _most_frequent(stored(_symbol_scores(tally), "symbols"), HELD_KEYS)
+    held = frequent.select("key", "score").toArrow()
+    model = spark.sparkContext.broadcast((Lookup(held["key"].to_numpy().view(np.uint64)), held["score"].to_numpy(),
+                                          Lookup(common_words), np.log10(common["n"].to_numpy() + 0.1)))
     end_score = float(np.log10(ends + 0.1))
 
+    def lists(owner: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values.view(np.int64)))
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, lookup, word_scores = model.value
+        symbols, symbol_scores, lookup, word_scores = model.value
         for batch in small_batches(batches):
             texts, n = batch["text"], len(batch)
-            total = np.zeros(n)
+            total, rare_owner, rare_keys = np.zeros(n), [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for keys, owner in _streams(texts):
-                total += np.bincount(owner, trie.log10(keys), minlength=n)
+                at = symbols.find(keys)
+                known = at >= 0
+                total += np.bincount(owner[known], symbol_scores[at[known]], minlength=n)
+                owner, keys = owner[~known], keys[~known]
+                order = np.argsort(owner, kind="stable")
+                rare_owner.append(owner[order])
+                rare_keys.append(keys[order])
             hashes, first = word_hashes(texts)
             at = lookup.find(hashes)
             owner = np.repeat(np.arange(n), np.diff(first))
             known = at >= 0
             base = np.bincount(owner[known], word_scores[at[known]], minlength=n) if known.any() else np.zeros(n)
-            rare = np.concatenate([[0], np.cumsum(np.bincount(owner[~known], minlength=n))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["held_out"], pa.array(np.diff(first) + 1), pa.array(np.bincount(owner[known], minlength=n)),
-                 pa.array(base), pa.array(total), pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~known].view(np.int64)))],
-                names=["doc_id", "held_out", "n_tokens", "n_common", "common_score", "score", "rare"])
-
-    scored = settled(rows.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_common long, common_score double, "
-                                            "score double, rare array<long>").withColumn("row", F.monotonically_increasing_id()))
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left")
-            .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_score"), F.count("n").alias("n_rare")))
+                 pa.array(base), pa.array(total), lists(owner[~known], hashes[~known], n),
+                 lists(np.concatenate(rare_owner), np.concatenate(rare_keys), n)],
+                names=["doc_id", "held_out", "n_tokens", "n_common", "common_score", "held_score", "words", "symbols"])
+
+    scored = stored(rows.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_common long, common_score double, "
+                                           "held_score double, words array<long>, symbols array<long>")
+                    .withColumn("row", F.monotonically_increasing_id()), "scored")
+    rare_words = (scored.select("row", F.explode("words").alias("word")).join(words, "word", "left")
+                  .select("row", F.log10(F.coalesce("n", F.lit(0)) + 0.1).alias("word_score"), "n", F.lit(0.0).alias("score")))
+    rare_symbols = (scored.select("row", F.explode("symbols").alias("key")).join(others.select("key", "score"), "key")
+                    .select("row", F.lit(0.0).alias("word_score"), F.lit(None).cast("long").alias("n"), "score"))
+    rare = (rare_words.union(rare_symbols).groupBy("row")
+            .agg(F.sum("word_score").alias("rare_score"), F.count("n").alias("n_rare"), F.sum("score").alias("joined_score")))
     known = F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + F.lit(int(ends > 0))
     base = (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) + F.lit(end_score)
             - F.col("n_tokens") * F.lit(float(np.log10(smooth))))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("words", "symbols").join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", known.alias("n_known"), F.lit(n_tokens).cast("long").alias("train_tokens"),
-        base.alias("base_score"), "score")
+        base.alias("base_score"), (F.col("held_score") + F.coalesce("joined_score", F.lit(0.0))).alias("score"))
