@@ -51,6 +51,15 @@ def test_exchanges_beat_best_fit():
     assert len(best_fit(lengths, 12)) == 3 and len(pack(lengths, 12)) == 2
 
 
+@pytest.mark.parametrize("times", [1, 4, 20])
+def test_many_alike_sequences_are_exchanged_too(times):
+    lengths = [1638] * 33 * times + [1229] * 66 * times
+    bins = pack(lengths, 4096)
+    assert len(bins) == 33 * times < len(best_fit(lengths, 4096))
+    assert sorted(i for b in bins for i in b) == list(range(len(lengths)))
+    assert all(sum(lengths[i] for i in b) <= 4096 for b in bins)
+
+
 def test_packed_documents_are_whole(spark):
     rows = [(i, t, "clash") for i, t in enumerate(TEXTS)] + [(3, TEXTS[3], None), (None, "no id", None)]
     got = packed_sequences(token_pieces(spark.createDataFrame(rows, DOCS), 64, 1), 64).collect()

@@ -3,7 +3,9 @@
 Pieces are dealt into blocks of bounded size, and each block is packed by local
 search: starting from a best-fit placement, pieces are moved out of the emptiest
 sequence, or exchanged one for one or two for one against pieces of fuller ones.
-Each step raises the sum of squared fills, until sequences empty and disappear.
+Where the emptiest sequences cannot help each other, all sequences with room
+exchange up to two pieces for up to two.  Each step raises the sum of squared
+fills, until sequences empty and disappear.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from tidemark.llm.tokens import shared_encoder, tokenizer_json
 # Pieces packed together by one task; a block wastes less than about one sequence.
 BLOCK_PIECES = 40_000
 
-# The emptiest sequences among which pieces are exchanged.
+# The emptiest sequences, among which pieces are exchanged first.
 SEARCHED = 64
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -107,18 +109,73 @@ def _exchange(donor: list[int], others: list[list[int]], room: np.ndarray,
     return step
 
 
+def _choices(pieces: list[int], lengths: list[int]) -> dict[int, tuple[int, ...]]:
+    """One or two of the pieces for every length that they can make up."""
+    alike: dict[int, list[int]] = {}
+    for i in pieces:
+        alike.setdefault(lengths[i], []).append(i)
+    found = {a: (same[0],) for a, same in alike.items()}
+    for a, same in alike.items():
+        for b, others in alike.items():
+            if a < b:
+                found.setdefault(a + b, (same[0], others[0]))
+        if len(same) > 1:
+            found.setdefault(2 * a, (same[0], same[1]))
+    return found
+
+
+def _exchange_all(under: list[list[int]], lengths: list[int], capacity: int) -> bool:
+    """Exchange pieces between any of the sequences, fullest first in ``under``; whether any step was found.
+
+    Every sequence gives to the fuller ones before it.  Those with the same
+    piece lengths are looked up as one; each takes part in one step at most.
+    """
+    back = np.full(capacity + 1, capacity + 1)  # for a gift of each length: the least that a fuller sequence returns for it
+    taker = np.zeros(capacity + 1, np.int64)
+    waiting: list[list[list[int]]] = []  # sequences without a step yet, by kind
+    kinds: dict[tuple[int, ...], int] = {}
+    changed = False
+    for donor in under:
+        own = _choices(donor, lengths)
+        sizes = np.fromiter(own, np.int64, len(own))
+        gain = sizes - back[sizes]
+        steps = [int(sizes[k]) for k in np.argsort(-gain) if gain[k] > 0]
+        size = next((size for size in steps if waiting[taker[size]]), None)
+        if size is not None:
+            to, gift = waiting[taker[size]].pop(), own[size]
+            returned = _choices(to, lengths)[int(back[size])] if back[size] else ()
+            to[:] = [i for i in to if i not in returned] + list(gift)
+            donor[:] = [i for i in donor if i not in gift] + list(returned)
+            changed = True
+            continue
+        kind = tuple(sorted(lengths[i] for i in donor))
+        if kind not in kinds:
+            kinds[kind] = len(waiting)
+            waiting.append([])
+            room = capacity - sum(kind)
+            for size in (0, *own):
+                reach = slice(size + 1, size + room + 1)
+                better = back[reach] > size
+                back[reach][better] = size
+                taker[reach][better] = kinds[kind]
+        waiting[kinds[kind]].append(donor)
+    return changed
+
+
 def pack(lengths: list[int], capacity: int) -> list[list[int]]:
     """Sequences as lists of piece indexes; every piece is in exactly one.
 
     Pieces must not be longer than ``capacity``.  The search ends when the
     fewest sequences that could hold all pieces are reached, or when no step
-    fills one of the emptiest sequences by means of a still emptier one.
+    fills any sequence by means of an emptier one.
     """
     bins = best_fit(lengths, capacity)
     sizes = np.array(lengths, np.int64)
     fill = lambda pieces: int(sizes[pieces].sum())
     # Pieces of over half a sequence never share one.
     least = max(math.ceil(sizes.sum() / capacity), int((2 * sizes > capacity).sum()))
+    together = int(np.searchsorted(np.cumsum(np.sort(sizes)), capacity, "right"))  # as many pieces fit at most
+    least = max(least, math.ceil(len(sizes) / max(1, together)))
     full = [b for b in bins if fill(b) == capacity]
     under = [b for b in bins if fill(b) < capacity]
     while len(full) + len(under) > least:
@@ -134,6 +191,13 @@ def pack(lengths: list[int], capacity: int) -> list[list[int]]:
         near[to][:] = [i for i in near[to] if i not in back] + gift
         near[k][:] = [i for i in near[k] if i not in gift] + back
         under = [b for b in under if b]
+    while len(full) + len(under) > least:
+        fills = [sum(lengths[i] for i in b) for b in under]
+        full += [b for b, n in zip(under, fills) if n == capacity]
+        under = [under[k] for k in sorted(range(len(under)), key=lambda k: -fills[k]) if fills[k] < capacity]
+        if not _exchange_all(under, lengths, capacity):
+            break
+        under = [b for b in under if b]
     return full + under
 
 
