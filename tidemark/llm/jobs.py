@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.decontaminate import contained_items
 from tidemark.llm.exact_search import exact_top_k
+from tidemark.llm.filter_audit import audited_filters
+from tidemark.llm.importance import resampled
 from tidemark.llm.language import identify_language, language_samples
 from tidemark.llm.language_model import score_texts
+from tidemark.llm.license_scan import license_statements
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.packing import packed_sequences, token_pieces
 from tidemark.llm.personal_data import BASE_KINDS, personal_data
@@ -19,6 +22,8 @@ from tidemark.llm.token_store import read_token_store, write_token_store
 END_ID = 1
 SEQUENCE_IDS = 4096
 SHARDS = 24
+# Wording that is always reported, with its license's label.
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,3 +94,27 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = [F.expr(f"size(filter(base, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
     return personal_data(_documents(spark, source_dir)).select(
         "doc_id", *counts, F.sha2(written("base"), 256).alias("base_sha256"), written(F.concat("base", "added")).alias("spans"))
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License statements in every document: the places of fixed phrases, and the labels of all signatures.
+
+    ``score`` is the strength of the surest statement, 1 for a phrase, and 0 without any.
+    """
+    labels = lambda *spans: F.array_join(F.array_sort(F.array_distinct(F.concat(*(F.col(f"{s}.label") for s in spans)))), ",")
+    strengths = F.concat("detections.strength", F.when(F.size("phrases") > 0, F.array(F.lit(1.0))).otherwise(F.array(F.lit(0.0))))
+    return license_statements(_documents(spark, source_dir), LICENSE_PHRASES).select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"), F.array_max("phrases.start").alias("last_word"),
+        labels("phrases").alias("base_labels"), labels("phrases", "detections").alias("labels"), F.array_max(strengths).alias("score"))
+
+
+def filter_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove per source, in every order they can run in."""
+    return audited_filters(_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/labels.parquet"))
+
+
+def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark's words."""
+    target = spark.read.parquet(f"{source_dir}/benchmark.parquet")
+    return resampled(_documents(spark, source_dir), target, percent=10, longest=1)
