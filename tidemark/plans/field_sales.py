@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import is_flag
-from tidemark.plans.performance import RULE_KEY, group_scores
+from tidemark.plans.performance import PROFILE, group_scores
 from tidemark.plans.visits import WEEKDAY_FLAGS
 from tidemark.plans.warehouse import Warehouse, model
 
@@ -20,10 +20,13 @@ def assessment_gap_list(wh: Warehouse) -> DataFrame:
     of its tier that it does not pass."""
     week_ends = F.broadcast(wh.calendar().filter(F.col("d_date") == F.col("eoweek")).select("d_date"))
     service = (wh.table("daily_service_customer").join(week_ends, "d_date", "left_semi")
-               .select(*RULE_KEY, "route_code").distinct())
-    failed = group_scores(wh, service).filter(~F.col("_passed"))
+               .select("d_date", "customer_code", *PROFILE, "route_code").distinct())
+    bought = wh.table("service_mtd_by_sku_group").select(
+        "d_date", "customer_code", F.col("sku_group_code").alias("sku_group"), "quantity_mtd")
+    failed = group_scores(wh, service, bought, "d_date").filter(
+        ~F.col("_passed") & F.col("assessment_group_code").isNotNull())
     reached, target = F.coalesce("_total", F.lit(0)), F.coalesce("_threshold", "_lowest")
-    return service.join(failed, RULE_KEY).select(
+    return failed.select(
         "d_date", "region_code", "channel_code", "ranking_code", "route_code", "customer_code",
         F.col("assessment_segment_code").alias("segment_code"),
         F.col("assessment_group_code").alias("group_code"),

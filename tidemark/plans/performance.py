@@ -19,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.assessment import mix_threshold, pivot_flags
-from tidemark.operators.cumulative import gated_visible_from, period_to_date, running_totals
+from tidemark.operators.assessment import mix_threshold
+from tidemark.operators.cumulative import gated_visible_from, period_to_date, running_totals, steady_spans
 from tidemark.operators.snapshot import date_spine
 from tidemark.operators.temporal import effective_rule_join, point_in_time_join
 from tidemark.plans.dimensions import DIM_PRODUCT_BODY, PRODUCT_OBS
@@ -31,6 +31,14 @@ from tidemark.plans.warehouse import Warehouse, model
 
 MONEY_SUM = "decimal(28,4)"
 
+# What sums are kept by, what decides the rules for a customer, and a row of service.
+MONTH = ["customer_code", "year", "month"]
+PROFILE = ["region_code", "channel_code", "ranking_code"]
+SERVICE_KEY = [
+    "year", "month", "week", "d_date", "ranking_code", "channel_code", "region_code",
+    "route_code", "customer_code",
+]
+
 
 def with_fiscal_period(wh: Warehouse, df: DataFrame, date: str = "order_date") -> DataFrame:
     """Attach the fiscal month of ``date``; rows outside the calendar drop out."""
@@ -59,21 +67,25 @@ def gated_sales_events(wh: Warehouse) -> DataFrame:
     )
 
 
-def serviced_totals(wh: Warehouse, item: str, measures: dict[str, tuple[str, str]]) -> DataFrame:
-    """Gated MTD sums per serviced customer-day and ``item``, with the day's ``SOL_date``."""
-    month = ["customer_code", "year", "month"]
-    totals = running_totals(wh.table("gated_sales_events"), ["customer_code", item], measures)
-    days = wh.table("daily_service_customer").select(*month, "d_date", "SOL_date").distinct()
-    return totals.join(days, month).filter(F.col("d_date").between(F.col("valid_from"), F.col("valid_to")))
+def on_serviced_days(wh: Warehouse, totals: DataFrame) -> DataFrame:
+    """Running totals on each day their customer is in service, with the day's ``SOL_date``."""
+    days = wh.table("daily_service_customer").select(*MONTH, "d_date", "SOL_date").distinct()
+    return totals.join(days, MONTH).filter(F.col("d_date").between(F.col("valid_from"), F.col("valid_to")))
+
+
+@model("gated_group_totals", shared=True)
+def gated_group_totals(wh: Warehouse) -> DataFrame:
+    """Gated MTD sums per customer and SKU group, one row per change with the days it holds."""
+    return running_totals(
+        wh.table("gated_sales_events"), ["customer_code", "sku_group_code"],
+        {"quantity_mtd": ("quantity", "bigint"), "nsr_mtd": ("nsr", MONEY_SUM)})
 
 
 @model("service_mtd_by_sku_group", shared=True)
 def service_mtd_by_sku_group(wh: Warehouse) -> DataFrame:
     """Gated MTD quantity and revenue per serviced customer-day and SKU group."""
-    return serviced_totals(
-        wh, "sku_group_code",
-        {"quantity_mtd": ("quantity", "bigint"), "nsr_mtd": ("nsr", MONEY_SUM)},
-    ).select("d_date", "customer_code", "sku_group_code", "quantity_mtd", "nsr_mtd")
+    return on_serviced_days(wh, wh.table("gated_group_totals")).select(
+        "d_date", "customer_code", "sku_group_code", "quantity_mtd", "nsr_mtd")
 
 
 @model("fact_sales_settled_cumulative")
@@ -81,10 +93,9 @@ def fact_sales_settled_cumulative(wh: Warehouse) -> DataFrame:
     """Gated MTD per serviced customer-day and product, keyed by the
     relationship valid on the governing date and the product version valid
     on the day."""
-    x = serviced_totals(
-        wh, "product_code",
-        {"quantity_cumulative": ("quantity", "bigint"), "nsr_cumulative": ("nsr", MONEY_SUM)},
-    )
+    x = on_serviced_days(wh, running_totals(
+        wh.table("gated_sales_events"), ["customer_code", "product_code"],
+        {"quantity_cumulative": ("quantity", "bigint"), "nsr_cumulative": ("nsr", MONEY_SUM)}))
     rel = wh.table("bridge_relationship").select(
         F.col("customer_code").alias("_rc"), "rel_code",
         F.col("__start_date").alias("_rs"), F.col("__end_date").alias("_re"),
@@ -101,98 +112,108 @@ def fact_sales_settled_cumulative(wh: Warehouse) -> DataFrame:
     )
 
 
-@model("daily_active_customer", shared=True)
-def daily_active_customer(wh: Warehouse) -> DataFrame:
-    """Serviced customer-days on which some SKU group's gated MTD quantity
-    reaches the lowest quantity condition in force."""
-    thresholds = effective_rule_join(
-        F.broadcast(wh.calendar().select("d_date")), wh.source("qty_condition"), [], "d_date"
-    ).groupBy("d_date").agg(F.min("qty_condition").alias("_threshold"))
-    best = wh.table("service_mtd_by_sku_group").groupBy("d_date", "customer_code").agg(
-        F.max("quantity_mtd").alias("_best")
-    )
-    active = best.join(F.broadcast(thresholds), "d_date", "inner").filter(
-        F.col("_best") >= F.col("_threshold")
+def rule_lines(wh: Warehouse) -> DataFrame:
+    """Distinct assessment rules; ``r_`` columns are what a customer's day must match."""
+    return wh.source("assessment_condition_mapping").distinct().select(
+        F.col("sales_region_code").alias("r_region"), F.col("channel_code").alias("r_channel"),
+        F.col("ranking_code").alias("r_ranking"), "assessment_segment_code",
+        "assessment_group_code", "sku_group", "min_qty_ea_mix_bysku", "min_qty_ea_mix",
+        F.col("start_date").alias("r_start"), F.col("end_date").alias("r_end"),
     )
-    return active.select("d_date", "customer_code", F.lit(1).alias("is_active"))
 
 
-SERVICE_KEY = [
-    "year", "month", "week", "d_date", "ranking_code", "channel_code", "region_code",
-    "route_code", "customer_code",
-]
-RULE_KEY = ["d_date", "customer_code", "region_code", "channel_code", "ranking_code"]
-
+def group_scores(wh: Warehouse, placed: DataFrame, bought: DataFrame, day: str) -> DataFrame:
+    """How each row of ``placed`` does in every assessment group in force on its ``day``.
 
-def _rules_in_force(wh: Warehouse, service: DataFrame) -> DataFrame:
-    """Distinct assessment rules for each serviced customer-day's region,
-    channel and tier."""
-    base = service.select(*RULE_KEY).distinct()
-    rules = wh.source("assessment_condition_mapping").distinct().select(
-        F.col("sales_region_code").alias("_r_region"), F.col("channel_code").alias("_r_channel"),
-        F.col("ranking_code").alias("_r_ranking"), "assessment_segment_code",
-        "assessment_group_code", "sku_group", "min_qty_ea_mix_bysku", "min_qty_ea_mix",
-        "start_date", "end_date",
-    )
-    return effective_rule_join(
-        base, rules,
-        [("region_code", "_r_region"), ("channel_code", "_r_channel"),
-         ("ranking_code", "_r_ranking")],
-        "d_date",
-    ).select(*RULE_KEY, "assessment_segment_code", "assessment_group_code", "sku_group",
-             "min_qty_ea_mix_bysku", "min_qty_ea_mix")
-
-
-def group_scores(wh: Warehouse, service: DataFrame) -> DataFrame:
-    """How each serviced customer-day of ``service`` does in every assessment group."""
-    qty = wh.table("service_mtd_by_sku_group").select(
-        "d_date", "customer_code", F.col("sku_group_code").alias("sku_group"), "quantity_mtd"
-    )
-    scored = _rules_in_force(wh, service).join(qty, ["d_date", "customer_code", "sku_group"], "left")
+    ``placed`` has distinct rows with a region, channel and tier; ``bought`` the
+    quantity (``quantity_mtd``) per ``sku_group`` and any other columns of ``placed``.  A row
+    without rules stays, with a NULL group that it fails.
+    """
+    scored = effective_rule_join(
+        placed, rule_lines(wh),
+        [("region_code", "r_region"), ("channel_code", "r_channel"), ("ranking_code", "r_ranking")],
+        day, "r_start", "r_end", how="left",
+    ).join(bought, [c for c in bought.columns if c != "quantity_mtd"], "left")
     return mix_threshold(
-        scored, [*RULE_KEY, "assessment_segment_code", "assessment_group_code"], "sku_group",
+        scored, [*placed.columns, "assessment_segment_code", "assessment_group_code"], "sku_group",
         "quantity_mtd", "min_qty_ea_mix_bysku", "min_qty_ea_mix",
     )
 
 
-@model("segment_status", shared=True)
-def segment_status(wh: Warehouse) -> DataFrame:
-    """Every segment in force per customer-day and rule key (region, channel,
-    tier), with ``passed`` = 1 when all its assessment groups pass.
+def status_spans(wh: Warehouse, totals: DataFrame, by: list[str]) -> DataFrame:
+    """What customers have reached, for each span of days on which it stays the same.
+
+    ``totals`` are running totals per SKU group and ``by`` (a customer's month, and
+    what else tells sums apart).  One row per ``by``, region, channel and tier that the
+    customer is in service with that month, and span: ``best_qty``, the largest SKU
+    group's quantity; ``segments``, the assessment segments passed; ``passed_all``.
 
-    Because the rows list every required segment, the tier test is a
-    minimum over them: a relational division without counting distincts.
+    Sums change on a few days a month only, so rules are applied once per change and
+    not on every day in service.
     """
-    groups = group_scores(wh, wh.table("daily_service_customer"))
-    return groups.groupBy(*RULE_KEY, F.col("assessment_segment_code").alias("segment")).agg(
-        F.min(F.col("_passed").cast("int")).alias("passed")
-    )
+    profiles = wh.table("daily_service_customer").select(*MONTH, *PROFILE).distinct()
+    rules = rule_lines(wh)
+    changes = rules.select(F.col("r_start").alias("valid_from")).union(rules.select(F.date_add("r_end", 1))).distinct()
+    cuts = changes.join(F.broadcast(wh.calendar().select(F.col("d_date").alias("valid_from"), "year", "month")), "valid_from")
+    spans = steady_spans(totals, [c for c in by if c not in ("year", "month")], cuts)
+    held = totals.select(*by, F.col("sku_group_code").alias("sku_group"), "quantity_mtd",
+                         F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
+    bought = spans.join(held, by).filter(F.col("valid_from").between(F.col("_from"), F.col("_to")))
+    best = bought.groupBy(*by, "valid_from", "valid_to").agg(F.max("quantity_mtd").alias("best_qty"))
+    placed = profiles.join(best, MONTH)
+    groups = group_scores(wh, placed, bought.select(*by, "valid_from", "sku_group", "quantity_mtd"), "valid_from")
+    segments = groups.groupBy(*placed.columns, F.col("assessment_segment_code").alias("segment")).agg(
+        F.min("_passed").alias("_passed"))
+    return segments.groupBy(*placed.columns).agg(
+        F.collect_set(F.when(F.col("_passed"), F.col("segment"))).alias("segments"),
+        F.min("_passed").alias("passed_all"))
+
+
+def with_status(wh: Warehouse, service: DataFrame, status: DataFrame) -> DataFrame:
+    """Service rows with the status that holds that day; ``is_active`` and ``passed_all``
+    are false, and ``segments`` empty, where the customer has bought nothing."""
+    thresholds = effective_rule_join(
+        F.broadcast(wh.calendar().select("d_date")), wh.source("qty_condition"), [], "d_date"
+    ).groupBy("d_date").agg(F.min("qty_condition").alias("_threshold"))
+    held = status.withColumnsRenamed({c: f"_{c}" for c in [*MONTH, *PROFILE]})
+    same = F.col("d_date").between(F.col("valid_from"), F.col("valid_to"))
+    for c in [*MONTH, *PROFILE]:
+        same = same & service[c].eqNullSafe(held[f"_{c}"])
+    return (service.join(held, same, "left").join(F.broadcast(thresholds), "d_date", "left")
+            .withColumns({"is_active": F.coalesce(F.col("best_qty") >= F.col("_threshold"), F.lit(False)),
+                          "passed_all": F.coalesce("passed_all", F.lit(False)),
+                          "segments": F.coalesce("segments", F.array().cast("array<string>"))})
+            .drop("_threshold", "best_qty", "valid_from", "valid_to", *[f"_{c}" for c in [*MONTH, *PROFILE]]))
+
+
+@model("service_status", shared=True)
+def service_status(wh: Warehouse) -> DataFrame:
+    """Each serviced customer-day row with its activity and the segments it passes."""
+    service = wh.table("daily_service_customer").select(*SERVICE_KEY).distinct()
+    return with_status(wh, service, status_spans(wh, wh.table("gated_group_totals"), MONTH))
+
+
+@model("daily_active_customer", shared=True)
+def daily_active_customer(wh: Warehouse) -> DataFrame:
+    """Serviced customer-days on which some SKU group's gated MTD quantity
+    reaches the lowest quantity condition in force."""
+    return wh.table("service_status").filter("is_active").select(
+        "d_date", "customer_code", F.lit(1).alias("is_active")).distinct()
 
 
 @model("daily_achieve_segment", shared=True)
 def daily_achieve_segment(wh: Warehouse) -> DataFrame:
     """One row per serviced customer-day row and segment it passes."""
-    svc = wh.table("daily_service_customer").select(*SERVICE_KEY).distinct()
-    passed = wh.table("segment_status").filter(F.col("passed") == 1).select(
-        *RULE_KEY, F.col("segment").alias("segment_pass"))
-    x = svc.join(passed, RULE_KEY, "inner")
-    flags = {
-        f"is_achieve_{code.lower()}": (F.col("segment_pass") == F.lit(code)).cast("int")
-        for code in wh.config.segment_codes
-    }
-    return x.select(*SERVICE_KEY, "segment_pass", F.lit(1).alias("is_pass_segment"),
-                    *[v.alias(k) for k, v in flags.items()])
+    x = wh.table("service_status").select(*SERVICE_KEY, F.explode("segments").alias("segment_pass"))
+    flags = [(F.col("segment_pass") == F.lit(code)).cast("int").alias(f"is_achieve_{code.lower()}")
+             for code in wh.config.segment_codes]
+    return x.select(*SERVICE_KEY, "segment_pass", F.lit(1).alias("is_pass_segment"), *flags)
 
 
 @model("daily_achieve_ranking", shared=True)
 def daily_achieve_ranking(wh: Warehouse) -> DataFrame:
     """Serviced customer-day rows that pass every segment their tier requires."""
-    ok = wh.table("segment_status").groupBy(*RULE_KEY).agg(F.min("passed").alias("_all")) \
-        .filter(F.col("_all") == 1).drop("_all")
-    svc = wh.table("daily_service_customer").select(*SERVICE_KEY).distinct()
-    return svc.join(ok, RULE_KEY, "left_semi").select(
-        *SERVICE_KEY, F.lit(1).alias("is_pass_ranking")
-    )
+    return wh.table("service_status").filter("passed_all").select(*SERVICE_KEY, F.lit(1).alias("is_pass_ranking"))
 
 
 @model("ungated_mtd", shared=True)
@@ -218,21 +239,13 @@ PERFORMANCE_FLAGS = [
 
 def performance_flags(wh: Warehouse) -> DataFrame:
     """Sparse (d_date, customer_code) flags of service, activity and assessment."""
-    service = wh.table("daily_service_customer").select(
-        "d_date", "customer_code", F.lit("service").alias("_what"))
-    active = wh.table("daily_active_customer").select(
-        "d_date", "customer_code", F.lit("active").alias("_what"))
-    ranking = wh.table("daily_achieve_ranking").select(
-        "d_date", "customer_code", F.lit("ranking").alias("_what"))
-    segment = wh.table("daily_achieve_segment").select(
-        "d_date", "customer_code", F.col("segment_pass").alias("_what"))
-    values = {
-        "is_service_customer": "service", "is_active_customer": "active",
-        "is_achieve_ranking_customer": "ranking",
-        **{f"is_achieve_{c.lower()}_customer": c for c in ("COR", "REG", "STR", "EDR")},
+    flags = {
+        "is_service_customer": F.lit(True), "is_active_customer": F.col("is_active"),
+        "is_achieve_ranking_customer": F.col("passed_all"),
+        **{f"is_achieve_{c.lower()}_customer": F.array_contains("segments", c) for c in ("COR", "REG", "STR", "EDR")},
     }
-    return pivot_flags(service.unionByName(active).unionByName(ranking).unionByName(segment),
-                       ["d_date", "customer_code"], "_what", values)
+    return wh.table("service_status").groupBy("d_date", "customer_code").agg(
+        *[F.max(flag).cast("int").alias(name) for name, flag in flags.items()])
 
 
 def performance_snapshot(wh: Warehouse, first_day=None, last_day=None) -> DataFrame:

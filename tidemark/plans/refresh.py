@@ -54,6 +54,7 @@ WAREHOUSE_TABLES: list[tuple[str, list[str] | None, list[str] | None]] = [
     ("daily_service_customer", ["d_date"], None),
     ("service_mtd_by_sku_group", None, None),
     ("fact_sales_settled_cumulative", ["cumulative_date"], None),
+    ("service_status", None, None),
     ("daily_active_customer", None, None),
     ("daily_achieve_segment", None, None),
     ("daily_achieve_ranking", None, None),
