@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import is_flag
-from tidemark.plans.performance import PROFILE, group_scores
+from tidemark.plans.performance import PROFILE, group_scores, with_rules
 from tidemark.plans.visits import WEEKDAY_FLAGS
 from tidemark.plans.warehouse import Warehouse, model
 
@@ -23,7 +23,8 @@ def assessment_gap_list(wh: Warehouse) -> DataFrame:
                .select("d_date", "customer_code", *PROFILE, "route_code").distinct())
     bought = wh.table("service_mtd_by_sku_group").select(
         "d_date", "customer_code", F.col("sku_group_code").alias("sku_group"), "quantity_mtd")
-    failed = group_scores(wh, service, bought, "d_date").filter(
+    scored = with_rules(wh, service, "d_date").join(bought, ["d_date", "customer_code", "sku_group"], "left")
+    failed = group_scores(scored, service.columns).filter(
         ~F.col("_passed") & F.col("assessment_group_code").isNotNull())
     reached, target = F.coalesce("_total", F.lit(0)), F.coalesce("_threshold", "_lowest")
     return failed.select(

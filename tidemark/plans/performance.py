@@ -122,20 +122,20 @@ def rule_lines(wh: Warehouse) -> DataFrame:
     )
 
 
-def group_scores(wh: Warehouse, placed: DataFrame, bought: DataFrame, day: str) -> DataFrame:
-    """How each row of ``placed`` does in every assessment group in force on its ``day``.
-
-    ``placed`` has distinct rows with a region, channel and tier; ``bought`` the
-    quantity (``quantity_mtd``) per ``sku_group`` and any other columns of ``placed``.  A row
-    without rules stays, with a NULL group that it fails.
-    """
-    scored = effective_rule_join(
+def with_rules(wh: Warehouse, placed: DataFrame, day: str) -> DataFrame:
+    """Rows with a region, channel and tier, once per assessment rule in force on their
+    ``day``; a row without rules stays, with NULL rule columns."""
+    return effective_rule_join(
         placed, rule_lines(wh),
         [("region_code", "r_region"), ("channel_code", "r_channel"), ("ranking_code", "r_ranking")],
-        day, "r_start", "r_end", how="left",
-    ).join(bought, [c for c in bought.columns if c != "quantity_mtd"], "left")
+        day, "r_start", "r_end", how="left")
+
+
+def group_scores(scored: DataFrame, keys: list[str]) -> DataFrame:
+    """How each of ``keys`` does in every assessment group.  ``scored`` has its rules and
+    the quantity bought of each rule's SKU group (``quantity_mtd``)."""
     return mix_threshold(
-        scored, [*placed.columns, "assessment_segment_code", "assessment_group_code"], "sku_group",
+        scored, [*keys, "assessment_segment_code", "assessment_group_code"], "sku_group",
         "quantity_mtd", "min_qty_ea_mix_bysku", "min_qty_ea_mix",
     )
 
@@ -156,15 +156,18 @@ def status_spans(wh: Warehouse, totals: DataFrame, by: list[str]) -> DataFrame:
     changes = rules.select(F.col("r_start").alias("valid_from")).union(rules.select(F.date_add("r_end", 1))).distinct()
     cuts = changes.join(F.broadcast(wh.calendar().select(F.col("d_date").alias("valid_from"), "year", "month")), "valid_from")
     spans = steady_spans(totals, [c for c in by if c not in ("year", "month")], cuts)
-    held = totals.select(*by, F.col("sku_group_code").alias("sku_group"), "quantity_mtd",
-                         F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
-    bought = spans.join(held, by).filter(F.col("valid_from").between(F.col("_from"), F.col("_to")))
-    best = bought.groupBy(*by, "valid_from", "valid_to").agg(F.max("quantity_mtd").alias("best_qty"))
-    placed = profiles.join(best, MONTH)
-    groups = group_scores(wh, placed, bought.select(*by, "valid_from", "sku_group", "quantity_mtd"), "valid_from")
-    segments = groups.groupBy(*placed.columns, F.col("assessment_segment_code").alias("segment")).agg(
+    held = totals.select(*by, "sku_group_code", "quantity_mtd", F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
+    # One row per span; the master has a dozen SKU groups or so, whose quantities go into a map.
+    group_qty = F.when(F.col("sku_group_code").isNotNull(), F.struct("sku_group_code", "quantity_mtd"))
+    bought = (spans.join(held, by).filter(F.col("valid_from").between(F.col("_from"), F.col("_to")))
+              .groupBy(*by, "valid_from", "valid_to").agg(
+                  F.max("quantity_mtd").alias("best_qty"), F.map_from_entries(F.collect_list(group_qty)).alias("_quantities")))
+    keys = [*by, *PROFILE, "valid_from", "valid_to", "best_qty"]
+    scored = with_rules(wh, profiles.join(bought, MONTH), "valid_from").withColumn(
+        "quantity_mtd", F.try_element_at("_quantities", F.col("sku_group")))
+    segments = group_scores(scored, keys).groupBy(*keys, F.col("assessment_segment_code").alias("segment")).agg(
         F.min("_passed").alias("_passed"))
-    return segments.groupBy(*placed.columns).agg(
+    return segments.groupBy(*keys).agg(
         F.collect_set(F.when(F.col("_passed"), F.col("segment"))).alias("segments"),
         F.min("_passed").alias("passed_all"))
 
