@@ -451,6 +451,11 @@ def dim_date_sol(spark: SparkSession, source_dir: str) -> DataFrame:
     return build(spark, source_dir, "dim_date_sol")
 
 
+def month_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose published month-end results were changed by late exports."""
+    return build(spark, source_dir, "month_close_restatement")
+
+
 def route_call_productivity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Planned calls per route and week, and how many met an order."""
     return build(spark, source_dir, "route_call_productivity")

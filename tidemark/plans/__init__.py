@@ -4,12 +4,13 @@ Importing this package registers every model with ``Warehouse.table``.
 """
 
 from tidemark.plans import (
-    bridges, dimensions, field_sales, history, kpis, performance, quality, reports, sales, star,
-    visits, warehouse,
+    bridges, dimensions, field_sales, history, kpis, performance, quality, reports, restatement,
+    sales, star, visits, warehouse,
 )
 from tidemark.plans.warehouse import MODELS, Warehouse, WarehouseConfig
 
 __all__ = [
     "MODELS", "Warehouse", "WarehouseConfig", "bridges", "dimensions", "field_sales", "history",
-    "kpis", "performance", "quality", "reports", "sales", "star", "visits", "warehouse",
+    "kpis", "performance", "quality", "reports", "restatement", "sales", "star", "visits",
+    "warehouse",
 ]

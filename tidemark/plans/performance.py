@@ -48,12 +48,12 @@ def with_fiscal_period(wh: Warehouse, df: DataFrame, date: str = "order_date") -
     return df.join(cal, df[date] == cal["_pd"], "inner").drop("_pd")
 
 
-def counted_sales(wh: Warehouse) -> DataFrame:
+def counted_sales(bridged: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Bridged sales for the gated measures: rows equal in (customer, product,
     order, dates, quantity, revenue) count once, so an otherwise equal gift
-    and paid line merge."""
-    return wh.table("bridged_sales").select(
-        "customer_code", "product_code_sid", "product_code", "sku_group_code", "order_no",
+    and paid line merge.  Rows that differ in a column of ``also`` are kept apart."""
+    return bridged.select(
+        *also, "customer_code", "product_code_sid", "product_code", "sku_group_code", "order_no",
         "order_date", "settle_date", "quantity", "nsr",
     ).distinct()
 
@@ -61,7 +61,7 @@ def counted_sales(wh: Warehouse) -> DataFrame:
 @model("gated_sales_events", shared=True)
 def gated_sales_events(wh: Warehouse) -> DataFrame:
     """Counted sales with their fiscal month and first counting day."""
-    events = with_fiscal_period(wh, counted_sales(wh))
+    events = with_fiscal_period(wh, counted_sales(wh.table("bridged_sales")))
     return events.withColumn(
         "visible_from", gated_visible_from("order_date", "settle_date", "last_week_start")
     )
@@ -172,21 +172,21 @@ def status_spans(wh: Warehouse, totals: DataFrame, by: list[str]) -> DataFrame:
         F.min("_passed").alias("passed_all"))
 
 
-def with_status(wh: Warehouse, service: DataFrame, status: DataFrame) -> DataFrame:
-    """Service rows with the status that holds that day; ``is_active`` and ``passed_all``
+def with_status(wh: Warehouse, service: DataFrame, status: DataFrame, by: list[str] = MONTH) -> DataFrame:
+    """Service rows with the status (``status_spans`` by ``by``) that holds that day; ``is_active`` and ``passed_all``
     are false, and ``segments`` empty, where the customer has bought nothing."""
     thresholds = effective_rule_join(
         F.broadcast(wh.calendar().select("d_date")), wh.source("qty_condition"), [], "d_date"
     ).groupBy("d_date").agg(F.min("qty_condition").alias("_threshold"))
-    held = status.withColumnsRenamed({c: f"_{c}" for c in [*MONTH, *PROFILE]})
+    held = status.withColumnsRenamed({c: f"_{c}" for c in [*by, *PROFILE]})
     same = F.col("d_date").between(F.col("valid_from"), F.col("valid_to"))
-    for c in [*MONTH, *PROFILE]:
+    for c in [*by, *PROFILE]:
         same = same & service[c].eqNullSafe(held[f"_{c}"])
     return (service.join(held, same, "left").join(F.broadcast(thresholds), "d_date", "left")
             .withColumns({"is_active": F.coalesce(F.col("best_qty") >= F.col("_threshold"), F.lit(False)),
                           "passed_all": F.coalesce("passed_all", F.lit(False)),
                           "segments": F.coalesce("segments", F.array().cast("array<string>"))})
-            .drop("_threshold", "best_qty", "valid_from", "valid_to", *[f"_{c}" for c in [*MONTH, *PROFILE]]))
+            .drop("_threshold", "best_qty", "valid_from", "valid_to", *[f"_{c}" for c in [*by, *PROFILE]]))
 
 
 @model("service_status", shared=True)

@@ -108,10 +108,12 @@ def int_sales_settled(wh: Warehouse) -> DataFrame:
     return settle_lines(wh, wh.table("latest_sales_lines"))
 
 
-def settle_lines(wh: Warehouse, latest: DataFrame) -> DataFrame:
+def settle_lines(wh: Warehouse, latest: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Resolve product, customer-vendor and customer-route versions at the
-    order date for latest line exports (see ``int_sales_settled``)."""
+    order date for latest line exports (see ``int_sales_settled``).  Rows that differ
+    in a column of ``also`` are kept apart."""
     lines = latest.select(
+        *also,
         "customer_code", "order_code", "sku_code", "order_date", "settlement_date",
         "invoice_code", "invoice_date", "quantity_sold", "net_revenue", "isgift",
     )
@@ -127,6 +129,7 @@ def settle_lines(wh: Warehouse, latest: DataFrame) -> DataFrame:
                            "_p_start", "_p_end")
     x = point_in_time_join(x, links, [("customer_code", "_c_code")], "order_date")
     return x.select(
+        *also,
         F.col("order_code").alias("order_no"),
         "rel_customer_vendor_code",
         "rel_customer_route_code",
@@ -165,7 +168,11 @@ def bridged_sales(wh: Warehouse) -> DataFrame:
 
     Lines without such a bridge row drop out of every KPI.
     """
-    sales = wh.table("int_sales_settled")
+    return with_bridge(wh, wh.table("int_sales_settled"))
+
+
+def with_bridge(wh: Warehouse, sales: DataFrame) -> DataFrame:
+    """The covered ones of some settled-sales lines (see ``bridged_sales``)."""
     codes = wh.table("bridge_customer_vendor").select(
         "rel_customer_vendor_code", "customer_code"
     ).distinct()
