@@ -7,20 +7,24 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 import math
+import random
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tidemark.plans import Warehouse
+from tidemark.operators.fiscal import FiscalSpec
+from tidemark.plans import Warehouse, WarehouseConfig
 from tidemark.plans.incremental import (
-    LineStore, product_versions_upsert, sales_lines_upsert,
+    LineStore, ProductVersionStore, export_days, of_days, product_versions_upsert, sales_lines_upsert,
 )
-from tidemark.plans.refresh import WAREHOUSE_TABLES, refresh_snapshot_range, refresh_warehouse
+from tidemark.plans.refresh import WAREHOUSE_TABLES, refresh_snapshot_range, refresh_warehouse, table_path
 from tidemark.plans.reports import SALES_BY_CHANNEL, SALES_BY_VERSION
 from tidemark.plans.performance import PERFORMANCE_CTES
 from tidemark.plans.reference_sql import with_ctes
+from tidemark.sources.storage import StoredTable, list_names
 
 
 def scratch() -> str:
@@ -101,32 +105,64 @@ def test_mix_clusters_cover_every_buyer(warehouses):
         assert abs(sum(r[c] for c in shares) - 1.0) < 1e-9
 
 
+def split_by_day(df, column="__export_date"):
+    """The frame's export days in a shuffled order, each with its rows."""
+    days = list(export_days(df, column).items())
+    random.Random(3).shuffle(days)
+    return [(dict(part), of_days(df, dict(part), column)) for part in (days[::3], days[1::3], days[2::3])]
+
+
 def test_sales_upsert_resumes_and_ignores_repeats(spark, warehouses):
     root = scratch()
     folder = data_dir("sf0.001")
     partial = sales_lines_upsert(spark, folder, root, days_per_step=10, stop_after_steps=2)
     store = LineStore(spark, root)
-    stopped_at = store.last_applied_day()
-    assert partial is not None and stopped_at is not None
-    final = sales_lines_upsert(spark, folder, root, days_per_step=10)
+    assert partial is not None and len(store.days()) == 20
+    final = sales_lines_upsert(spark, folder, root)
     assert same(final, warehouses("sf0.001").table("latest_sales_lines"))
-    raw = warehouses("sf0.001").source("sales_data")
-    before = store.last_applied_day()
-    store.apply(raw.filter(F.col("__export_date") <= F.lit(stopped_at)), stopped_at)
-    assert store.last_applied_day() == before
-    assert same(store.latest_lines(), final)
+    parts = list_names(spark, root)
+    days, rows = split_by_day(warehouses("sf0.001").source("sales_data"))[0]
+    store.apply(rows, days)
+    assert list_names(spark, root) == parts and same(sales_lines_upsert(spark, folder, root), final)
+
+
+def test_late_and_enlarged_sales_exports_count(spark, warehouses):
+    raw = warehouses("odd").source("sales_data")
+    store = LineStore(spark, scratch())
+    for days, rows in split_by_day(raw):
+        store.apply(rows.limit(5), {day: 5 for day in days})
+        store.apply(rows, days)
+    assert same(store.latest_lines(), warehouses("odd").table("latest_sales_lines"))
 
 
-@pytest.mark.parametrize("days_per_step", [1, 30])
+@pytest.mark.parametrize("days_per_step", [60, None])
 def test_product_upsert_equals_dimension(spark, warehouses, days_per_step):
     folder = data_dir("sf0.001")
     root = scratch()
-    if days_per_step == 1:
-        product_versions_upsert(spark, folder, root, days_per_step=1, stop_after_steps=20)
+    if days_per_step:
+        product_versions_upsert(spark, folder, root, days_per_step=days_per_step, stop_after_steps=2)
     got = product_versions_upsert(spark, folder, root, days_per_step=days_per_step)
     assert same(got, warehouses("sf0.001").table("dim_product"))
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_product_exports_in_any_order_give_the_dimension(spark, warehouses, scale):
+    wh = warehouses(scale)
+    store = ProductVersionStore(spark, scratch())
+    parts = split_by_day(wh.table("product_observations"), "d_date")
+    for days, rows in [*parts, parts[1]]:
+        store.apply(rows, days)
+    assert same(store.dimension(wh.config), wh.table("dim_product"))
+
+
+def test_upserts_follow_the_run_date(spark, warehouses):
+    config = WarehouseConfig(as_of=dt.date(2025, 5, 1), known_only=True)
+    folder = data_dir("sf0.001")
+    wh = Warehouse(spark, folder, config)
+    assert same(product_versions_upsert(spark, folder, scratch(), config), wh.table("dim_product"))
+    assert same(sales_lines_upsert(spark, folder, scratch(), config), wh.table("latest_sales_lines"))
+
+
 def test_refresh_resumes_without_redoing_tables(spark, warehouses, monkeypatch):
     folder = data_dir("sf0.001")
     target = scratch()
@@ -141,7 +177,7 @@ def test_refresh_resumes_without_redoing_tables(spark, warehouses, monkeypatch):
     for name in ("dim_customer", "relationship", "int_sales_settled",
                  "daily_customer_performance"):
         assert second[name][1] == wh.table(name).count()
-    path = f"{target}/as_of=2025-06-30/daily_customer_performance"
+    path = table_path(target, wh.config, "daily_customer_performance")
     before = spark.read.parquet(path)
     snapshot = before.select(*wh.table("daily_customer_performance").columns)
     assert same(snapshot, wh.table("daily_customer_performance"))
@@ -183,3 +219,46 @@ def test_customer_compaction_matches_brute_force(warehouses, scale):
     got = [tuple(r) for r in wh.table("customer_version_compaction").collect()]
     assert Counter(got) == Counter(want)
     assert sum(r[-1] for r in got) == wh.table("dim_customer").count()
+
+
+def test_stored_table_merges_parts_and_reads_single_buckets(spark):
+    newest = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
+    table = StoredTable(spark, scratch(), "k", newest, buckets=4)
+    assert table.read() is None
+    for n in range(20):
+        table.append(spark.createDataFrame([(f"c{i}", n) for i in range(n % 3, 9)], "k string, v int"), {"batch": n})
+        table.append(spark.createDataFrame([("c0", 99)], "k string, v int"), {"batch": n})
+    assert table.marks() == {"batch": 19}
+    assert dict(table.read().collect()) == {**{f"c{i}": 19 for i in range(1, 9)}, "c0": 18}
+    one = table.read(spark.createDataFrame([("c3",), ("unknown",)], "k string"))
+    assert [tuple(r) for r in one.collect()] == [("c3", 19)]
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert all("bucket" in filters for filters in re.findall(r"PartitionFilters: (.*), PushedFilters", plan))
+    live = {path.split("/part=")[1].split("/")[0] for path in table.read().inputFiles()}
+    assert len(live) == 20 % 8 + 20 // 8
+
+
+def test_every_bridged_sale_counts_once_in_reports(warehouses):
+    """Totals against the settled lines themselves, where customer versions share bridge codes."""
+    wh = warehouses("odd")
+    covered = {r[0] for r in wh.table("relationship_customer_vendor").select("rel_customer_vendor_code").collect()}
+    months = {r.d_date: (r.year, r.month) for r in wh.calendar().collect()}
+    want = Counter()
+    for r in wh.table("int_sales_settled").collect():
+        if r.rel_customer_vendor_code in covered and r.order_date in months:
+            want[months[r.order_date]] += r.nsr
+    rollup = wh.table("sales_rollup_area_region").filter("level = 'all'").collect()
+    assert {(r.year, r.month): r.nsr for r in rollup} == want
+    by_region = Counter()
+    for r in wh.table("monthly_sales_by_region_channel").filter("channel_code is null").collect():
+        by_region[r.year, r.month] += r.nsr
+    assert all(by_region[m] <= want[m] for m in want)
+
+
+def test_refresh_keeps_tables_of_other_settings_apart(spark):
+    folder, target, paths = data_dir("sf0.001"), scratch(), set()
+    for config in (WarehouseConfig(), WarehouseConfig(fiscal=FiscalSpec(n_months=7))):
+        report = refresh_warehouse(spark, folder, target, config, stop_after=2).collect()
+        assert [r.status for r in report[:2]] == ["written"] * 2
+        paths.add(report[0].path)
+    assert len(paths) == 2

@@ -7,7 +7,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from _checks.streaming.jobs import stage_by_export_day
 from tests.conftest import data_dir
 from tidemark.sources.tables import read_source
 from tidemark.streaming import sales as sales_stream
@@ -56,14 +55,18 @@ def test_service_stream_restarts_without_double_counting(spark, warehouses):
     assert same(got, wh.table("daily_service_customer"))
 
 
-def test_ungated_stream_equals_snapshot_measures(spark, warehouses):
+def test_ungated_stream_goes_on_with_late_files(spark, warehouses):
+    """The newer exports come first; the older ones, added later, revise the measures."""
     folder = data_dir("sf0.001")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    exports = stage_by_export_day(spark, folder, "sales_data", f"{root}/exports")
+    exports = f"{root}/exports"
     wh = warehouses("sf0.001")
-    q = sales_stream.ungated_mtd_stream(wh, sales_stream.read_export_stream(spark, exports, 40),
-                                        f"{root}/lines", f"{root}/mtd", f"{root}/ckpt")
-    q.awaitTermination()
+    newer = F.col("__export_date") >= F.lit("2025-03-01")
+    for part in (newer, ~newer):
+        _stage_part(spark, folder, "sales_data", exports, part)
+        q = sales_stream.ungated_mtd_stream(wh, sales_stream.read_export_stream(spark, exports, 60),
+                                            f"{root}/lines", f"{root}/mtd", f"{root}/ckpt")
+        q.awaitTermination()
     got = sales_stream.ungated_mtd_snapshot(wh, f"{root}/mtd")
     want = wh.table("daily_customer_performance").select(
         "d_date", "customer_code", "mtd_qty", "mtd_nsr").distinct()

@@ -505,12 +505,12 @@ def warehouse_refresh_for_date(spark: SparkSession, source_dir: str,
 
 
 def sales_lines_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the sales exports day by day into the latest-line table."""
-    return incremental.sales_lines_upsert(spark, source_dir,
-                                          output_root(spark, "sales_lines", source_dir))
+    """Merge new, late and enlarged sales exports into the latest-line table."""
+    return incremental.sales_lines_upsert(spark, source_dir, output_root(spark, "sales_lines", source_dir),
+                                          session_config(spark))
 
 
 def product_versions_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply the product-master exports day by day to the product versions."""
+    """Apply new and late product-master exports to the product versions."""
     return incremental.product_versions_upsert(
-        spark, source_dir, output_root(spark, "product_versions", source_dir))
+        spark, source_dir, output_root(spark, "product_versions", source_dir), session_config(spark))

@@ -1,10 +1,10 @@
 """The daily refresh: build every warehouse table in dependency order as of a
 date, write each, and resume after a stop without redoing finished tables.
 
-A table is finished when a marker says so for the present state of the exports,
-so changed exports mean new tables.  On a
-resumed run, finished tables are read back from storage (so tables that
-depend on them do not rebuild them) and only the rest are built.  The dense
+Each run date and configuration has tables of its own.  A table is finished when a
+marker says so for the present state of the exports, so changed exports or settings
+mean new tables.  On a resumed run, finished tables are read back from storage (so
+tables that depend on them do not rebuild them) and only the rest are built.  The dense
 snapshot can also be rebuilt for a date range alone: only the ``d_date``
 partitions of that range are replaced.
 """
@@ -12,6 +12,7 @@ partitions of that range are replaced.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,8 +79,9 @@ _REPORT = T.StructType([
 ])
 
 
-def table_path(target_dir: str, as_of: dt.date, name: str) -> str:
-    return f"{target_dir.rstrip('/')}/as_of={as_of.isoformat()}/{name}"
+def table_path(target_dir: str, config: WarehouseConfig, name: str) -> str:
+    settings = hashlib.sha1(repr(config).encode()).hexdigest()[:12]
+    return f"{target_dir.rstrip('/')}/as_of={config.as_of.isoformat()}/settings={settings}/{name}"
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, target_dir: str,
@@ -92,13 +94,12 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target_dir: str,
     after that many tables have been written, as an interrupted run would.
     """
     wh = Warehouse(spark, source_dir, config)
-    as_of = wh.config.as_of
     exports = files_state(spark, source_dir)
     report = []
     written = 0
     for name, partition_by, sort_by in WAREHOUSE_TABLES:
-        path = table_path(target_dir, as_of, name)
-        finished = table_path(target_dir, as_of, f"_finished/{exports}/{name}")
+        path = table_path(target_dir, wh.config, name)
+        finished = table_path(target_dir, wh.config, f"_finished/{exports}/{name}")
         if path_exists(spark, finished):
             status = "kept"
         elif stop_after is not None and written >= stop_after:
@@ -126,11 +127,11 @@ def refresh_snapshot_range(spark: SparkSession, source_dir: str, target_dir: str
     storage, and only sales of the fiscal months touched are summed.
     """
     wh = Warehouse(spark, source_dir, config)
-    as_of, exports = wh.config.as_of, files_state(spark, source_dir)
-    path = table_path(target_dir, as_of, "daily_customer_performance")
+    exports = files_state(spark, source_dir)
+    path = table_path(target_dir, wh.config, "daily_customer_performance")
     for name, _, _ in WAREHOUSE_TABLES:
-        if path_exists(spark, table_path(target_dir, as_of, f"_finished/{exports}/{name}")):
-            wh.use_stored(name, spark.read.parquet(table_path(target_dir, as_of, name)))
+        if path_exists(spark, table_path(target_dir, wh.config, f"_finished/{exports}/{name}")):
+            wh.use_stored(name, spark.read.parquet(table_path(target_dir, wh.config, name)))
     first_sale = wh.calendar().filter(F.col("d_date") >= F.lit(first_day)).agg(F.min("month_start")).first()[0]
     wh.use_stored("int_sales_settled", wh.table("int_sales_settled").filter(
         F.col("order_date").between(F.lit(first_sale), F.lit(last_day))))

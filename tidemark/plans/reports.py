@@ -9,6 +9,7 @@ row; their customer is that bridge row's customer version.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,15 +46,15 @@ def period_of(wh: Warehouse, df: DataFrame, date: str, how: str = "inner",
 
 
 def bridged_with_version(wh: Warehouse) -> DataFrame:
-    """Bridged sales with the customer version's region and sub-channel.
+    """Bridged sales, each once, with the customer version's region and sub-channel.
 
-    Versions can share a bridge code.  A sale counts once per distinct customer,
-    region and sub-channel among them, and not once per version.
+    Versions can share a bridge code; the one that began last then places its sales.
     """
-    versions = wh.table("dim_customer").select("customer_code_sid", "region_code", "sub_channel_code")
-    placed = (wh.table("bridge_customer_vendor")
-              .select("rel_customer_vendor_code", "customer_code_sid", "customer_code")
-              .join(versions, "customer_code_sid").drop("customer_code_sid").distinct())
+    version = ["__start_date", "__end_date", "customer_code", "region_code", "sub_channel_code"]
+    placed = (wh.table("bridge_customer_vendor").select("rel_customer_vendor_code", "customer_code_sid")
+              .join(wh.table("dim_customer").select("customer_code_sid", *version), "customer_code_sid")
+              .groupBy("rel_customer_vendor_code").agg(F.max(F.struct(*version)).alias("_v"))
+              .select("rel_customer_vendor_code", *[f"_v.{c}" for c in version[2:]]))
     return wh.table("int_sales_settled").join(placed, "rel_customer_vendor_code")
 
 
@@ -176,19 +177,22 @@ def monthly_sales_by_region_channel(wh: Warehouse) -> DataFrame:
 
 @model("sales_rollup_area_region")
 def sales_rollup_area_region(wh: Warehouse) -> DataFrame:
-    """Monthly quantity and revenue by region, by area and overall (a rollup)."""
-    areas = wh.source("mapping_area_region").select(
-        F.col("region_code").alias("_rc"), "area_code").distinct()
-    x = bridged_with_version(wh)
-    x = x.join(areas, x["region_code"] == areas["_rc"], "left").drop("_rc")
-    x = period_of(wh, x, "order_date")
-    r = x.rollup("year", "month", "area_code", "region_code").agg(
-        F.sum("quantity").alias("quantity"), F.sum("nsr").cast(MONEY_SUM).alias("nsr"),
-        F.grouping_id("year", "month", "area_code", "region_code").alias("_g"))
-    level = (F.when(F.col("_g") == 0, "region").when(F.col("_g") == 1, "area")
-             .when(F.col("_g") == 3, "all"))
-    return r.withColumn("level", level).filter(F.col("level").isNotNull()).select(
-        "year", "month", "level", "area_code", "region_code", "quantity", "nsr")
+    """Monthly quantity and revenue by region, by area and overall.
+
+    Sales are first added up per region.  A region listed in two areas counts in both,
+    and once overall.
+    """
+    sums = [F.sum("quantity").alias("quantity"), F.sum("nsr").cast(MONEY_SUM).alias("nsr")]
+    regions = period_of(wh, bridged_with_version(wh), "order_date").groupBy("year", "month", "region_code").agg(*sums)
+    areas = wh.source("mapping_area_region").select("region_code", "area_code").distinct()
+    placed = regions.join(areas, "region_code", "left")
+    levels = [
+        placed.withColumn("level", F.lit("region")),
+        placed.groupBy("year", "month", "area_code").agg(*sums).withColumn("level", F.lit("area")),
+        regions.groupBy("year", "month").agg(*sums).withColumn("level", F.lit("all")),
+    ]
+    columns = ["year", "month", "level", "area_code", "region_code", "quantity", "nsr"]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels).select(*columns)
 
 
 @model("sales_without_bridge")
@@ -327,22 +331,27 @@ def customer_recency(wh: Warehouse) -> DataFrame:
 
 @model("order_header_conflicts")
 def order_header_conflicts(wh: Warehouse) -> DataFrame:
-    """Orders whose latest lines disagree on a header field (NULL is a value)."""
+    """Orders whose latest lines disagree on a header field (NULL is a value).
+
+    Most orders agree, which the least and greatest value of each field show; only
+    the others have their distinct values counted.
+    """
     fields = {
         "n_customers": "customer_code", "n_vendors": "vendor_code",
         "n_order_dates": "order_date", "n_settle_dates": "settlement_date",
         "n_invoice_codes": "invoice_code", "n_invoice_dates": "invoice_date",
     }
-    aggs = [
-        (F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("long"))).alias(n)
-        for n, c in fields.items()
-    ]
-    x = wh.table("latest_sales_lines").groupBy("order_code").agg(*aggs)
-    any_conflict = None
-    for n in fields:
-        c = F.col(n) > 1
-        any_conflict = c if any_conflict is None else any_conflict | c
-    return x.filter(any_conflict)
+    lines = wh.table("latest_sales_lines").select("order_code", *fields.values())
+    edges = lines.groupBy("order_code").agg(F.count("*").alias("_n"), *[
+        part.alias(f"_{name}_{c}") for c in fields.values()
+        for name, part in (("min", F.min(c)), ("max", F.max(c)), ("n", F.count(c)))])
+    disagree = reduce(lambda a, b: a | b, [
+        F.coalesce(F.col(f"_min_{c}") != F.col(f"_max_{c}"), F.lit(False))
+        | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("_n"))) for c in fields.values()])
+    disputed = edges.filter(disagree).select(F.col("order_code").alias("_order"))
+    same_order = lines["order_code"].eqNullSafe(disputed["_order"])
+    return lines.join(disputed, same_order, "left_semi").groupBy("order_code").agg(*[
+        (F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("long"))).alias(n) for n, c in fields.items()])
 
 
 @model("sku_group_mix_pivot")
@@ -365,10 +374,13 @@ def sku_group_mix_pivot(wh: Warehouse) -> DataFrame:
 SALES_BY_VERSION = """
 SELECT s.*, p.customer_code, p.region_code, p.sub_channel_code
 FROM int_sales_settled s
-JOIN (SELECT DISTINCT b.rel_customer_vendor_code, split_part(b.customer_code_sid, '|', 1) AS customer_code,
-             dc.region_code, dc.sub_channel_code
+JOIN (SELECT b.rel_customer_vendor_code, dc.customer_code, dc.region_code, dc.sub_channel_code
       FROM relationship_customer_vendor b
-      JOIN dim_customer dc ON dc.customer_code_sid = b.customer_code_sid) p
+      JOIN dim_customer dc ON dc.customer_code_sid = b.customer_code_sid
+      QUALIFY row_number() OVER (
+        PARTITION BY b.rel_customer_vendor_code
+        ORDER BY dc.__start_date DESC, dc.__end_date DESC, dc.customer_code DESC,
+                 dc.region_code DESC NULLS LAST, dc.sub_channel_code DESC NULLS LAST) = 1) p
   ON p.rel_customer_vendor_code = s.rel_customer_vendor_code
 """
 
@@ -432,20 +444,16 @@ GROUP BY ALL
 """)
 
 SALES_ROLLUP_AREA_REGION_SQL = with_ctes(REPORT_CTES, """
-SELECT year, month,
-       CASE GROUPING(area_code, region_code) WHEN 0 THEN 'region' WHEN 1 THEN 'area'
-            ELSE 'all' END AS level,
-       area_code, region_code, sum(quantity) AS quantity,
-       CAST(sum(nsr) AS DECIMAL(28,4)) AS nsr
-FROM (
-  SELECT v.*, a.area_code, c.year, c.month
-  FROM sales_by_version v
-  LEFT JOIN (SELECT DISTINCT region_code, area_code FROM mapping_area_region) a
-    ON a.region_code = v.region_code
-  JOIN calendar c ON c.d_date = v.order_date
-)
-GROUP BY GROUPING SETS ((year, month, area_code, region_code), (year, month, area_code),
-                        (year, month))
+WITH dated AS (SELECT v.*, c.year, c.month FROM sales_by_version v JOIN calendar c ON c.d_date = v.order_date),
+in_area AS (
+  SELECT d.*, a.area_code FROM dated d
+  LEFT JOIN (SELECT DISTINCT region_code, area_code FROM mapping_area_region) a ON a.region_code = d.region_code)
+SELECT year, month, 'region' AS level, area_code, region_code, sum(quantity) AS quantity,
+       CAST(sum(nsr) AS DECIMAL(28,4)) AS nsr FROM in_area GROUP BY ALL
+UNION ALL
+SELECT year, month, 'area', area_code, NULL, sum(quantity), CAST(sum(nsr) AS DECIMAL(28,4)) FROM in_area GROUP BY ALL
+UNION ALL
+SELECT year, month, 'all', NULL, NULL, sum(quantity), CAST(sum(nsr) AS DECIMAL(28,4)) FROM dated GROUP BY ALL
 """)
 
 SALES_WITHOUT_BRIDGE_SQL = with_ctes(REPORT_CTES, """

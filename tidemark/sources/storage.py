@@ -1,21 +1,16 @@
 """Small file-system helpers over Hadoop's FileSystem (local, HDFS or object
-stores alike), and two Parquet tables with commit markers, in which the incremental
-jobs keep what survives a stop.
-
-A ``PartTable`` grows by one part a step, which holds that step's rows only.
-
-A ``VersionedTable`` is for small tables that each step changes throughout: every step writes a complete new version next to the old ones and then
-records a commit marker named after the step; readers take the newest
-committed version.  A step that is repeated writes the same version again, so
-repeats change nothing.
+stores alike), and the Parquet table in which incremental jobs keep what survives a stop.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -43,75 +38,113 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def files_state(spark: SparkSession, folder: str) -> str:
+def files_state(spark: SparkSession, folder: str, besides: str | None = None) -> str:
     """A short text that changes when files directly under ``folder`` (or, for tables
-    stored as folders, the files in them) are added, removed or rewritten."""
+    stored as folders, the files in them) are added, removed or rewritten; the entry
+    named ``besides`` does not matter."""
     fs, p = _fs(spark, folder)
     seen = []
     for status in fs.listStatus(p):
+        if status.getPath().getName() == besides:
+            continue
         content = fs.getContentSummary(status.getPath())
         seen.append((status.getPath().getName(), status.getModificationTime(),
                      content.getLength(), content.getFileCount()))
     return hashlib.sha1(repr(sorted(seen)).encode()).hexdigest()[:12]
 
 
-class PartTable:
-    """A Parquet table kept as one part per step under ``root``.
-
-    A part is written to a folder of its own and counts once its marker exists, so
-    a stopped write leaves nothing that readers see.  Repeating a step changes nothing.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _parts(self) -> dict[str, str]:
-        names = list_names(self.spark, f"{self.root}/_commits")
-        return {n.split("~")[0]: n for n in names if not n.startswith(".")}
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
-    def last_step(self) -> str | None:
-        return max(self._parts(), default=None)
 
-    def read(self) -> DataFrame | None:
-        """The rows of all parts, or None before the first."""
-        parts = self._parts().values()
-        return self.spark.read.parquet(*[f"{self.root}/{n}" for n in parts]) if parts else None
+def _create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file; fails if another writer has created it."""
+    fs, p = _fs(spark, path)
+    stream = fs.create(p, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
 
-    def append(self, step: str, df: DataFrame) -> None:
-        if step in self._parts():
-            return
-        name = f"{step}~{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.root}/{name}")
-        touch(self.spark, f"{self.root}/_commits/{name}")
 
+# Parts of one size that are merged into a larger one: of n appended parts, at most
+# this many times log(n) are live.
+MERGED_AT_ONCE = 8
 
-class VersionedTable:
-    """A Parquet table kept as numbered versions under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+class StoredTable:
+    """A Parquet table that grows by parts, laid out by a hash of one column.
 
-    def _commits(self) -> list[str]:
-        return [n for n in list_names(self.spark, f"{self.root}/_commits") if not n.startswith(".")]
+    Readers follow the newest manifest, which lists the live parts and *marks*: what
+    the table has taken in so far, as text keys with a number each.  A part counts once a
+    manifest names it, so a stopped write leaves nothing that readers see.
+    ``condense`` reduces rows that replace each other (NULL keys too); it must give the same in
+    any grouping.  When enough parts of one size are there, they are condensed into one.
 
-    def last_step(self, before: str | None = None) -> str | None:
-        """Name of the newest committed step (older than ``before`` when
-        given), or None before the first."""
-        steps = [s for s in self._commits() if before is None or s < before]
-        return max(steps) if steps else None
+    Replaced parts stay on disk for readers that still use them.
+    """
 
-    def read(self, before: str | None = None) -> DataFrame | None:
-        """The newest committed version (older than step ``before`` when given)."""
-        step = self.last_step(before)
-        if step is None:
+    def __init__(self, spark: SparkSession, root: str, key: str, condense: Callable[[DataFrame], DataFrame],
+                 buckets: int = 64):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.key, self.condense = key, condense
+        self.buckets = self._manifest().get("buckets", buckets)
+
+    def _manifest(self) -> dict:
+        names = [n for n in list_names(self.spark, f"{self.root}/_manifest") if n.isdigit()]
+        if not names:
+            return {"version": 0, "parts": [], "marks": {}}
+        return json.loads(_read_text(self.spark, f"{self.root}/_manifest/{max(names)}"))
+
+    def _commit(self, old: dict, parts: list, marks: dict) -> None:
+        new = {"version": old["version"] + 1, "buckets": self.buckets, "parts": parts, "marks": marks}
+        _create_text(self.spark, f"{self.root}/_manifest/{new['version']:012d}", json.dumps(new))
+
+    def marks(self) -> dict[str, int]:
+        return self._manifest()["marks"]
+
+    def bucket(self) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(self.buckets))
+
+    def _write(self, df: DataFrame) -> str:
+        name = f"p{uuid.uuid4().hex}"
+        # Each task holds a slice of a bucket or a few buckets, so a large one has several writers.
+        spread = [c for c in df.columns if c != self.key][:2]
+        (self.condense(df).withColumn("bucket", self.bucket()).repartitionByRange("bucket", self.key, *spread)
+         .write.partitionBy("bucket").parquet(f"{self.root}/part={name}"))
+        return name
+
+    def _read(self, parts: list) -> DataFrame | None:
+        paths = [f"{self.root}/part={name}" for name, _ in parts]
+        return self.spark.read.option("basePath", self.root).parquet(*paths).drop("part") if parts else None
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame | None:
+        """All rows, or those of ``keys`` (a frame with the key column), from whose buckets
+        alone it reads; None before the first part."""
+        rows = self._read(self._manifest()["parts"])
+        if rows is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/v={step}")
-
-    def commit(self, step: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as version ``step`` and mark it committed."""
-        path = f"{self.root}/v={step}"
-        df.write.mode("overwrite").parquet(path)
-        touch(self.spark, f"{self.root}/_commits/{step}")
-        return self.spark.read.parquet(path)
+        if keys is not None:
+            touched = [r[0] for r in keys.select(self.bucket()).distinct().collect()]
+            rows = rows.filter(F.col("bucket").isin(touched)).join(keys.select(self.key).distinct(), self.key, "left_semi")
+        return self.condense(rows.drop("bucket"))
+
+    def append(self, df: DataFrame, marks: dict[str, int]) -> None:
+        """Add rows and record ``marks``.  Nothing happens if all of them are recorded already."""
+        old = self._manifest()
+        if marks.items() <= old["marks"].items():
+            return
+        parts = [*old["parts"], [self._write(df), 0]]
+        size = 0
+        while len(same := [part for part in parts if part[1] == size]) >= MERGED_AT_ONCE:
+            merged = [self._write(self._read(same).drop("bucket")), size + 1]
+            parts, size = [*(part for part in parts if part[1] != size), merged], size + 1
+        self._commit(old, parts, {**old["marks"], **marks})
+
+    def replace(self, df: DataFrame, marks: dict[str, int]) -> None:
+        """Put ``df`` in place of all rows and record ``marks``."""
+        old = self._manifest()
+        self._commit(old, [[self._write(df), 0]], {**old["marks"], **marks})

@@ -58,7 +58,8 @@ def write_table(
         out = out.orderBy(*sort_by)
     elif partition_by:
         out = out.repartitionByRange(*partition_by, *(cluster_by or []))
-    writer = out.write.mode(mode)
+    # The whole table is replaced, also partitions that it no longer has.
+    writer = out.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
