@@ -157,7 +157,7 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     item, clean = text(), [text() for _ in range(12)]
     rows = [(i, t, "en", "s", len(t)) for i, t in enumerate(clean)]
     rows += [(50, clean[0], "en", "s", 1), (51, clean[1] + " end", None, None, None), (52, text() + " " + item, "en", "s", 1),
-             (53, None, None, None, None), (54, "123", "en", "s", 3), (55, text() + " a.b@c.example.org", "en", "s", 1)]
+             (53, None, None, None, None), (54, "123", "en", "s", 3), (55, text() + " a.b@c.example.org", None, "s", 1)]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
@@ -167,11 +167,20 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
         assert docs.columns == columns
     kept = {r.doc_id: r.text for r in docs.collect()}
     assert set(kept) == {*range(12), 55} and kept[3] == clean[3] and kept[55].endswith(" <email>")
-    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(kept)
+    assert {r.lang for r in docs.collect()} == {"en"}
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("sequence_id", "offset").collect()
+    assert {r.doc_id for r in pieces} == set(kept)
+    # The sequences' ids are those of the cleaned texts, each followed by the end id.
+    tokenizer = Tokenizer.from_str(tokenizer_json())
+    for r in pieces:
+        assert r.ids[-1] == 1 and tokenizer.decode(r.ids[:-1]) == tokenizer.decode(tokenizer.encode(kept[r.doc_id], add_special_tokens=False).ids)
+    assert [r.offset for r in pieces] == [sum(len(q.ids) for q in pieces[:k] if q.sequence_id == r.sequence_id) for k, r in enumerate(pieces)]
 
 
 def test_pipeline_stages_take_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    unlabelled = spark.createDataFrame([(1, "a b", None), (2, "12", None), (None, "c", None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.STAGES[0][1](spark, unlabelled, str(tmp_path)).count() == 2
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, chosen_id string")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path))

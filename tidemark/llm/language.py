@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.wordhash import text_bytes
 
 UNKNOWN = "und"
-# The labelled sample per language: so many rows at most, so many bytes of each.
-SAMPLE_ROWS, SAMPLE_BYTES = 100, 500
+# The labelled sample per language: whole texts of so many rows, taken from those of up to
+# so many characters while there are any.
+SAMPLE_ROWS, SAMPLE_LENGTH = 30, 4000
 # Texts are parsed in segments of this many bytes, many side by side.
 SEGMENT = 1024
 SEGMENTS_AT_ONCE = 4096
@@ -138,25 +139,25 @@ class CrossParser:
         return total * self._bits / np.maximum(size, 1)[:, None]
 
 
-def language_samples(labelled: DataFrame, rows: int = SAMPLE_ROWS, size: int = SAMPLE_BYTES) -> dict[str, bytes]:
+def language_samples(labelled: DataFrame, rows: int = SAMPLE_ROWS, length: int = SAMPLE_LENGTH) -> dict[str, bytes]:
     """Sample text per language from ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    At most ``rows`` rows of a language, chosen by a hash of their text, and
-    ``size`` bytes of each.  Rows without text or label are not used.
+    The whole texts of at most ``rows`` rows of a language, chosen by a hash of their
+    text.  Those of at most ``length`` characters go first, so that the recogniser, which every
+    task holds, stays small.  Rows without text or label are not used.
     """
-    some = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text", "doc_id").alias("h"))
-    chosen = Window.partitionBy("lang").orderBy("h")
-    picked = (some.withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= rows)
-              .select("lang", "n", F.substring("text", 1, size).alias("text")).collect())
+    some = labelled.where("text is not null and lang is not null").select(
+        "lang", "text", F.floor(F.length("text") / length).alias("size"), F.xxhash64("text", "doc_id").alias("h"))
+    chosen = Window.partitionBy("lang").orderBy("size", "h")
+    picked = some.withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= rows).select("lang", "n", "text").collect()
     parts: dict[str, list[bytes]] = {}
     for row in sorted(picked):
-        text = _folded(np.frombuffer(row["text"].encode()[:size], np.uint8)).tobytes()
-        parts.setdefault(row["lang"], []).append(text)
+        parts.setdefault(row["lang"], []).append(_folded(np.frombuffer(row["text"].encode(), np.uint8)).tobytes())
     return {lang: b" ".join(texts) for lang, texts in parts.items()}
 
 
-def identify_language(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
-    """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``lang_pred`` and ``score``.
+def identify_language(docs: DataFrame, samples: dict[str, bytes], key: str = "doc_id") -> DataFrame:
+    """Per row of ``docs`` (``key``, ``text``): ``key``, ``lang_pred`` and ``score``.
 
     ``score`` is 0 to 1: how much shorter the text is in the winning language
     than in the next.  A text that is null or has no letter is ``und`` with
@@ -182,6 +183,7 @@ def identify_language(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
                         names[i] = parser.languages[best[i]]
                     else:
                         scores[i] = 0
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names), pa.array(scores)], names=["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch[key], pa.array(names), pa.array(scores)], names=[key, "lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return docs.select(key, "text").mapInArrow(
+        predict, f"{key} {docs.schema[key].dataType.simpleString()}, lang_pred string, score double")

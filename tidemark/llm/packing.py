@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.storage import settled
 from tidemark.llm.tokens import shared_encoder, tokenizer_json
+from tidemark.llm.wordhash import small_batches
 
 # Pieces packed together by one task; a block wastes less than about one sequence.
 BLOCK_PIECES = 40_000
@@ -31,30 +32,33 @@ SEARCHED = 64
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer: str | None = None) -> DataFrame:
+def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer: str | None = None, with_ids: bool = False) -> DataFrame:
     """Each document's ids with ``end_id`` appended, cut every ``capacity`` ids.
 
     ``docs`` has ``doc_id`` and ``text``; a null or empty text is the end id
-    alone.  ``ids_crc32`` is over little-endian unsigned 32-bit ids.
+    alone.  ``ids_crc32`` is over little-endian unsigned 32-bit ids.  ``with_ids``
+    adds the ids themselves.
     """
     model = docs.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
     end = np.array([end_id], "<u4").tobytes()
 
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), *([pa.list_(pa.int32())] if with_ids else [])]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(model.value)
-        for batch in batches:
+        for batch in small_batches(batches) if with_ids else batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(t.as_py() for t in batch["text"])):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            columns = list(zip(*rows)) or [[]] * 5
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
+                    rows.append((*row, np.frombuffer(part, "<i4")) if with_ids else row)
+            columns = list(zip(*rows)) or [[]] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
+    return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA + ", ids array<int>" * with_ids)
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:

@@ -8,6 +8,7 @@ whatever others there are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from tidemark.llm.jobs import END_ID, SEQUENCE_IDS
 from tidemark.llm.language import UNKNOWN, identify_language, language_samples
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.packing import packed_sequences, token_pieces
+from tidemark.llm.storage import stored
 
 
 def _only(docs: DataFrame, doc_ids: DataFrame, how: str) -> DataFrame:
@@ -28,16 +30,19 @@ def _only(docs: DataFrame, doc_ids: DataFrame, how: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop texts in no language: null, empty or without letters.
+    """Give documents without a label their language, and drop those in none: null, empty
+    or without letters.
 
-    The recogniser learns from the labelled documents themselves.  Without any
-    labels nothing can be told apart, and all documents stay.
+    The recogniser learns from the labelled documents themselves.  Without any labels
+    it cannot name a language, and documents with letters stay as they are.
     """
     samples = language_samples(docs)
     if not samples:
-        return docs
-    found = identify_language(docs, samples)
-    return _only(docs, found.where(F.col("lang_pred") == UNKNOWN), "left_anti")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = identify_language(rows, samples, "row").where(F.col("lang_pred") != UNKNOWN)
+    named = F.coalesce("row.lang", "lang_pred").alias("lang")
+    return found.select(*[named if c == "lang" else f"row.{c}" for c in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -75,5 +80,14 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token pieces of all documents with their place in a training sequence."""
-    return packed_sequences(token_pieces(docs, SEQUENCE_IDS, END_ID), SEQUENCE_IDS)
+    """Token pieces of all documents: their ids, and their place in a training sequence.
+
+    A sequence is its pieces' ``ids`` in the order of ``offset``.
+    """
+    pieces = stored(token_pieces(docs, SEQUENCE_IDS, END_ID, with_ids=True), "pieces")
+    placed = packed_sequences(pieces.drop("ids"), SEQUENCE_IDS)
+    # Repeated rows have equal pieces, whose ids are kept once.
+    key = ["doc_id", "piece", "ids_crc32"]
+    contents = pieces.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(F.first("ids").alias("ids"))
+    same = reduce(lambda a, b: a & b, [placed[c].eqNullSafe(contents[f"_{c}"]) for c in key])
+    return placed.join(contents, same).select(*placed.columns, "ids")
