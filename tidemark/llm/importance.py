@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import numbered
+from tidemark.llm.storage import numbered, settled
 from tidemark.llm.wordhash import small_batches
 
 # Words are digits, letters and all characters beyond ASCII; A-Z are lower-cased.
@@ -146,7 +146,8 @@ def resampled(docs: DataFrame, target: DataFrame, percent: int, buckets: int = 1
         weigh, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_features long, weight long")
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).cast("binary"), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
-    scored = weighed.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
+    # Kept, as ordering the rows by score reads them twice.
+    scored = settled(weighed).withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
     # Documents that may be drawn come first, so a place below the number to draw is a rank.
     ranked = numbered(scored.withColumn("too_short", F.col("n_words") < fewest_words),
                       [F.col("too_short"), F.col("score").desc(), F.col("doc_id").asc_nulls_last()])
