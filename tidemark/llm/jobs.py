@@ -85,7 +85,7 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _documents(spark, source_dir)
     held_out = F.coalesce(_remainder(3) == 1, F.lit(True))
     found = identify_language(docs, language_samples(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return found.select("row.doc_id", "lang_pred", "score").select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.wordhash import text_bytes
+from tidemark.llm.wordhash import small_batches, text_bytes
 
 UNKNOWN = "und"
 # The labelled sample per language: whole texts of so many rows, taken from those of up to
@@ -156,18 +156,20 @@ def language_samples(labelled: DataFrame, rows: int = SAMPLE_ROWS, length: int =
     return {lang: b" ".join(texts) for lang, texts in parts.items()}
 
 
-def identify_language(docs: DataFrame, samples: dict[str, bytes], key: str = "doc_id") -> DataFrame:
-    """Per row of ``docs`` (``key``, ``text``): ``key``, ``lang_pred`` and ``score``.
+def identify_language(docs: DataFrame, samples: dict[str, bytes], keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per row of ``docs`` (with ``text``): the columns ``keep`` as one struct ``row``, and
+    ``lang_pred`` and ``score``.
 
     ``score`` is 0 to 1: how much shorter the text is in the winning language
     than in the next.  A text that is null or has no letter is ``und`` with
     score 0, as is every text if there are no samples.
     """
     shared = docs.sparkSession.sparkContext.broadcast(CrossParser(samples) if samples else None)
+    columns = list(dict.fromkeys([*keep, "text"]))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = shared.value
-        for batch in batches:
+        for batch in small_batches(batches, rows=2500):
             texts = batch["text"]
             names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             if parser and len(texts):
@@ -183,7 +185,9 @@ def identify_language(docs: DataFrame, samples: dict[str, bytes], key: str = "do
                         names[i] = parser.languages[best[i]]
                     else:
                         scores[i] = 0
-            yield pa.RecordBatch.from_arrays([batch[key], pa.array(names), pa.array(scores)], names=[key, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), pa.array(names), pa.array(scores)],
+                                             names=[*(f"in_{k}" for k in range(len(keep))), "lang_pred", "score"])
 
-    return docs.select(key, "text").mapInArrow(
-        predict, f"{key} {docs.schema[key].dataType.simpleString()}, lang_pred string, score double")
+    types = "".join(f"in_{k} {docs.schema[c].dataType.simpleString()}, " for k, c in enumerate(keep))
+    found = docs.select(*columns).mapInArrow(predict, f"{types}lang_pred string, score double")
+    return found.select(F.struct(*[F.col(f"in_{k}").alias(c) for k, c in enumerate(keep)]).alias("row"), "lang_pred", "score")

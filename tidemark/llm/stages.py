@@ -39,8 +39,7 @@ def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
     samples = language_samples(docs)
     if not samples:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    found = identify_language(rows, samples, "row").where(F.col("lang_pred") != UNKNOWN)
+    found = identify_language(docs, samples, docs.columns).where(F.col("lang_pred") != UNKNOWN)
     named = F.coalesce("row.lang", "lang_pred").alias("lang")
     return found.select(*[named if c == "lang" else f"row.{c}" for c in docs.columns])
 
