@@ -21,7 +21,7 @@ from tidemark.plans.incremental import (
     LineStore, ProductVersionStore, export_days, of_days, product_versions_upsert, sales_lines_upsert,
 )
 from tidemark.plans.refresh import WAREHOUSE_TABLES, refresh_snapshot_range, refresh_warehouse, table_path
-from tidemark.plans.reports import SALES_BY_CHANNEL, SALES_BY_VERSION
+from tidemark.plans.reports import SALES_BY_CHANNEL, SALES_BY_VERSION, approx_buyers_between, bridged_with_version
 from tidemark.plans.performance import PERFORMANCE_CTES
 from tidemark.plans.reference_sql import with_ctes
 from tidemark.sources.storage import StoredTable, list_names
@@ -47,6 +47,21 @@ def test_approx_distinct_buyers_within_ten_percent(warehouses, duck):
         assert abs(got[k] - n) <= 0.1 * n
 
 
+def test_buyers_of_longer_periods_come_from_daily_sketches(warehouses):
+    wh = warehouses("sf0.01")
+    first, last = dt.date(2025, 2, 10), dt.date(2025, 4, 20)
+    months = {r.d_date: (r.year, r.month) for r in wh.calendar().collect()}
+    in_range, by_month = {}, {}
+    for r in bridged_with_version(wh).select("region_code", "customer_code", "order_date").distinct().collect():
+        if r.order_date and first <= r.order_date <= last:
+            in_range.setdefault(r.region_code, set()).add(r.customer_code)
+        if r.order_date in months:
+            by_month.setdefault((*months[r.order_date], r.region_code), set()).add(r.customer_code)
+    for got, want in (({r[0]: r[1] for r in approx_buyers_between(wh, first, last).collect()}, in_range),
+                      ({tuple(r)[:3]: r[3] for r in wh.table("approx_distinct_buyers_by_region_month").collect()}, by_month)):
+        assert set(got) == set(want) and all(abs(got[k] - len(codes)) <= 0.1 * len(codes) for k, codes in want.items())
+
+
 def test_approx_quantiles_within_one_percent_rank(warehouses, duck):
     got = warehouses("sf0.01").table("approx_order_value_quantiles").collect()
     sql = with_ctes(PERFORMANCE_CTES + [("sales_by_version", SALES_BY_VERSION),

@@ -56,6 +56,11 @@ def approx_distinct_buyers_by_region_day(spark: SparkSession, source_dir: str) -
     return build(spark, source_dir, "approx_distinct_buyers_by_region_day")
 
 
+def approx_distinct_buyers_by_region_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per region and fiscal month, from daily sketches."""
+    return build(spark, source_dir, "approx_distinct_buyers_by_region_month")
+
+
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of order value per channel and month (Greenwald-
     Khanna sketches, rank error well under 1%)."""

@@ -51,6 +51,7 @@ WAREHOUSE_TABLES: list[tuple[str, list[str] | None, list[str] | None]] = [
     ("int_sales_settled", None, None),
     ("fact_sales_settled", None, None),
     ("detailed_sales_product", None, None),
+    ("buyer_sketches", None, None),
     ("fact_visit_plan", ["d_date"], None),
     ("daily_service_customer", ["d_date"], None),
     ("service_mtd_by_sku_group", None, None),

@@ -230,18 +230,37 @@ def settlement_lag_by_vendor_month(wh: Warehouse) -> DataFrame:
     return stats.join(med, g).select(*g, "n_lines", "avg_lag", "median_lag", "max_lag")
 
 
+@model("buyer_sketches", shared=True)
+def buyer_sketches(wh: Warehouse) -> DataFrame:
+    """A distinct-count sketch of the buying customers per region and order day.
+
+    Sketches (DataSketches HLL) can be united, so buyers of any period follow from this
+    small table without reading sales again.  Small groups are counted exactly, large
+    ones with about 0.8% relative error (lgConfigK 14).
+    """
+    return bridged_with_version(wh).groupBy("order_date", "region_code").agg(
+        F.hll_sketch_agg("customer_code", HLL_LG_K).alias("buyers"))
+
+
 @model("approx_distinct_buyers_by_region_day")
 def approx_distinct_buyers_by_region_day(wh: Warehouse) -> DataFrame:
-    """Estimated distinct buying customers per region and order day.
+    """Estimated distinct buying customers per region and order day."""
+    return wh.table("buyer_sketches").select(
+        "order_date", "region_code", F.hll_sketch_estimate("buyers").cast("double").alias("n_buyers_est"))
 
-    A DataSketches HLL sketch per group (built map-side, merged after the
-    shuffle): small groups are counted exactly in the sketch's list and set
-    modes, large ones with about 0.8% relative error (lgConfigK 14).
-    """
-    x = bridged_with_version(wh)
-    sketch = F.hll_sketch_agg("customer_code", HLL_LG_K)
-    return x.groupBy("order_date", "region_code").agg(
-        F.hll_sketch_estimate(sketch).cast("double").alias("n_buyers_est"))
+
+def approx_buyers_between(wh: Warehouse, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Estimated distinct buying customers per region from ``first_day`` to ``last_day``."""
+    days = wh.table("buyer_sketches").filter(F.col("order_date").between(F.lit(first_day), F.lit(last_day)))
+    return days.groupBy("region_code").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("buyers")).cast("double").alias("n_buyers_est"))
+
+
+@model("approx_distinct_buyers_by_region_month")
+def approx_distinct_buyers_by_region_month(wh: Warehouse) -> DataFrame:
+    """Estimated distinct buying customers per region and fiscal month, from the daily sketches."""
+    return period_of(wh, wh.table("buyer_sketches"), "order_date").groupBy("year", "month", "region_code").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("buyers")).cast("double").alias("n_buyers_est"))
 
 
 @model("approx_order_value_quantiles")
