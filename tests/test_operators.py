@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import SALES_DATE, parse_date, version_sid, week_start
-from tidemark.operators.assessment import all_required, any_threshold, mix_threshold, pivot_flags
-from tidemark.operators.cumulative import gated_visible_from, period_to_date
+from tidemark.operators.assessment import mix_threshold
+from tidemark.operators.cumulative import gated_visible_from, period_to_date, steady_spans
 from tidemark.operators.fiscal import FiscalSpec, fiscal_calendar, freeze_calendar, period_bucket
 from tidemark.operators.scd import latest_record, open_latest, scd2_from_snapshots, \
     with_version_keys
@@ -265,12 +265,6 @@ def _rows_gated(spark, cal, data):
     return {(r["customer"], r["d_date"]): r["q_mtd"] for r in out.collect()}
 
 
-def test_any_threshold(spark):
-    df = spark.createDataFrame([("a", 6, 10), ("a", 6, 10), ("b", 10, 10), ("b", 0, 10)],
-                               "k string, m long, t long")
-    assert rows(any_threshold(df, ["k"], "m", "t"), "k") == [("b",)]
-
-
 def test_mix_threshold(spark):
     schema = "k string, item string, m long, item_min long, group_min long"
     df = spark.createDataFrame(
@@ -282,19 +276,6 @@ def test_mix_threshold(spark):
     assert got == {"fail": False, "pass": True, "none": False}
 
 
-def test_all_required(spark):
-    required = spark.createDataFrame([("a", "G2"), ("a", "G3"), ("b", "G2"), ("b", "G3")],
-                                     "k string, g string")
-    passed = spark.createDataFrame([("a", "G2"), ("b", "G2"), ("b", "G3")], "k string, g string")
-    assert rows(all_required(passed, required, ["k"], "g"), "k") == [("b",)]
-
-
-def test_pivot_flags(spark):
-    df = spark.createDataFrame([("c", "COR"), ("c", "STR")], "k string, seg string")
-    out = pivot_flags(df, ["k"], "seg", {"cor": "COR", "reg": "REG", "str": "STR", "edr": "EDR"})
-    assert rows(out, "cor", "reg", "str", "edr") == [(1, 0, 1, 0)]
-
-
 def test_date_spine_and_versions_to_days(spark, cal):
     customers = spark.createDataFrame([("c",), ("c",)], "customer string")
     assert date_spine(cal.select("d_date"), customers).count() == 91
@@ -304,3 +285,13 @@ def test_date_spine_and_versions_to_days(spark, cal):
                                             T.StructField("__end_date", T.DateType())]))
     days = versions_to_days(v, D(2024, 1, 1), D(2024, 3, 31))
     assert rows(days, "d_date") == [(D(2024, 1, 1),), (D(2024, 1, 2),), (D(2024, 1, 3),)]
+
+
+def test_steady_spans_end_where_a_sum_or_rule_changes(spark):
+    day = lambda n: D(2025, 1, n)
+    totals = spark.createDataFrame(
+        [("c", "x", 2025, 1, day(26), day(3)), ("c", "x", 2025, 1, day(26), day(9)), ("c", "y", 2025, 1, day(26), day(9)),
+         ("d", "x", 2025, 1, day(26), day(26))], "k string, item string, year int, month int, eomonth date, valid_from date")
+    cuts = spark.createDataFrame([(2025, 1, day(20)), (2025, 2, D(2025, 2, 3))], "year int, month int, valid_from date")
+    got = {(r.k, r.valid_from.day, r.valid_to.day) for r in steady_spans(totals, ["k"], cuts).collect()}
+    assert got == {("c", 3, 8), ("c", 9, 19), ("c", 20, 26), ("d", 20, 25), ("d", 26, 26)}

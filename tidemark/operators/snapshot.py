@@ -1,4 +1,4 @@
-"""Entity-snapshot operators: the date x entity spine and sparse overlays."""
+"""The date x entity spine of entity snapshots."""
 
 from __future__ import annotations
 
@@ -16,10 +16,3 @@ def date_spine(calendar: DataFrame, entities: DataFrame) -> DataFrame:
     days x entities and not days x entity-days.
     """
     return entities.distinct().crossJoin(F.broadcast(calendar))
-
-
-def overlay(spine: DataFrame, sparse: DataFrame, keys: Sequence[str],
-            fill: dict[str, object]) -> DataFrame:
-    """Left-join sparse measures or flags onto the spine, filling gaps."""
-    x = spine.join(sparse, list(keys), "left")
-    return x.fillna(fill)
