@@ -16,7 +16,8 @@ from tidemark.operators.fiscal import FiscalSpec, fiscal_calendar, freeze_calend
 from tidemark.operators.scd import latest_record, open_latest, scd2_from_snapshots, \
     with_version_keys
 from tidemark.operators.snapshot import date_spine
-from tidemark.operators.temporal import point_in_time_join, temporal_bridge, versions_to_days
+from tidemark.operators.temporal import carried_version_join, point_in_time_join, temporal_bridge, \
+    versions_to_days
 
 D = dt.date
 SPEC_2024 = FiscalSpec(start=D(2024, 1, 1), n_months=3, first_year=2024)
@@ -295,3 +296,25 @@ def test_steady_spans_end_where_a_sum_or_rule_changes(spark):
     cuts = spark.createDataFrame([(2025, 1, day(20)), (2025, 2, D(2025, 2, 3))], "year int, month int, valid_from date")
     got = {(r.k, r.valid_from.day, r.valid_to.day) for r in steady_spans(totals, ["k"], cuts).collect()}
     assert got == {("c", 3, 8), ("c", 9, 19), ("c", 20, 26), ("d", 20, 25), ("d", 26, 26)}
+
+
+def test_carried_versions_equal_a_point_in_time_join(spark):
+    day = lambda n: dt.date(2025, 1, 1) + dt.timedelta(n)
+    rnd = random.Random(5)
+    versions = []
+    for key in ("a", "b", "c", None):
+        for n in range(0, 90, 3):  # some days have no version
+            versions.append((key, 1, day(n), day(n + rnd.randint(0, 2)), f"{key}{n}"))
+    versions.append(("a", 1, day(50), day(40), "inverted"))
+    facts = [(rnd.choice(["a", "a", "b", "d", None]), 1, day(rnd.randint(-5, 100)), rnd.randint(0, 9)) for _ in range(400)]
+    facts += [("a", 1, None, 1), ("a", None, day(1), 1), facts[0], facts[0]]
+    f = spark.createDataFrame(facts, "k string, n int, d date, x int")
+    v = spark.createDataFrame(versions, "code string, m int, __start_date date, __end_date date, name string")
+    on = [("k", "code"), ("n", "m")]
+    want = point_in_time_join(f, v, on, "d")
+    for slices in (1, 4):
+        got = carried_version_join(f, v, on, "d", slices=slices)
+        assert got.columns == want.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert carried_version_join(f.limit(0), v, on, "d").count() == 0
+    assert carried_version_join(f, v.limit(0), on, "d").filter("name is null").count() == len(facts)

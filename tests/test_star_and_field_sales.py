@@ -20,6 +20,13 @@ LISTS = {
                                 ["fact_visit_plan", "latest_sales_lines"]),
     "assessment_gap_list": (field_sales.ASSESSMENT_GAP_LIST_SQL,
                             ["daily_service_customer", "service_mtd_by_sku_group"]),
+    "assessment_rule_replay": (field_sales.ASSESSMENT_RULE_REPLAY_SQL,
+                               ["daily_service_customer", "service_mtd_by_sku_group"]),
+    "rep_call_sheet": (field_sales.REP_CALL_SHEET_SQL,
+                       ["fact_visit_plan", "latest_sales_lines", "bridged_sales", "sales_rep_daily_hierarchy"]),
+    "sales_team_scorecard": (field_sales.SALES_TEAM_SCORECARD_SQL,
+                             ["daily_service_customer", "daily_active_customer", "daily_achieve_ranking", "new_customer_vs_target",
+                              "int_sales_settled", "relationship_customer_route", "sales_rep_daily_hierarchy"]),
 }
 
 
@@ -32,7 +39,8 @@ def test_list_matches_reference_sql(name, scale, warehouses):
     for table in tables:
         con.register(table, wh.table(table).toArrow())
     con.register("fiscal_calendar", wh.calendar().toArrow())
-    con.register("assessment_condition_mapping", wh.source("assessment_condition_mapping").toArrow())
+    for rules in ("assessment_condition_mapping", "qty_condition"):
+        con.register(rules, wh.source(rules).toArrow())
     assert wh.table(name).count() > 0
     assert_same_rows(wh.table(name), con, sql)
 

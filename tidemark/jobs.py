@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.fiscal import FiscalSpec
 from tidemark.plans import incremental
+from tidemark.plans.maintained import HierarchyStore, RelationshipStore
 from tidemark.plans.performance import PERFORMANCE_FLAGS
 from tidemark.plans.refresh import refresh_warehouse
 from tidemark.plans.warehouse import Warehouse, WarehouseConfig
@@ -476,6 +477,21 @@ def warehouse_reference_check(spark: SparkSession, source_dir: str) -> DataFrame
     return build(spark, source_dir, "warehouse_reference_check")
 
 
+def assessment_rule_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-end customers who would lose or win their tier under the rules of 2025-03-31."""
+    return build(spark, source_dir, "assessment_rule_replay")
+
+
+def rep_call_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sales rep's calls per day, with the last order and what activity still needs."""
+    return build(spark, source_dir, "rep_call_sheet")
+
+
+def sales_team_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly figures of every sales rep, territory manager and area manager."""
+    return build(spark, source_dir, "sales_team_scorecard")
+
+
 # --------------------------------------------------------------------------
 # Jobs that write: the refresh and the incremental loads.  Their folder stays the
 # same from session to session, so that a new session resumes a stopped one's work.
@@ -519,3 +535,21 @@ def product_versions_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply new and late product-master exports to the product versions."""
     return incremental.product_versions_upsert(
         spark, source_dir, output_root(spark, "product_versions", source_dir), session_config(spark))
+
+
+def relationship_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the stored customer-distributor-route relationship up to date, for the
+    customers that a master-data change reaches."""
+    wh = warehouse_for(spark, source_dir)
+    store = RelationshipStore(spark, output_root(spark, "relationship", source_dir))
+    store.refresh(wh)
+    return store.relationship(wh)
+
+
+def sales_hierarchy_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the stored versions of the sales hierarchy up to date, from area managers
+    down, and return the sales reps'."""
+    wh = warehouse_for(spark, source_dir)
+    store = HierarchyStore(spark, output_root(spark, "sales_hierarchy", source_dir))
+    store.refresh(wh)
+    return store.dimension(wh, "dim_sales_rep")

@@ -1,6 +1,7 @@
 """Temporal join operators over closed validity intervals.
 
 * ``point_in_time_join``: attach the version(s) valid on a row's date.
+* ``carried_version_join``: the same for keys with very many versions, none of which overlap.
 * ``temporal_bridge``: intersect the validity of versions of related entities.
 * ``effective_rule_join``: attach effective-dated rules.
 * ``split_at_boundaries``: one timeline per key out of several version tables.
@@ -46,6 +47,43 @@ def point_in_time_join(
     return facts.join(versions, cond, how)
 
 
+def carried_version_join(
+    facts: DataFrame,
+    versions: DataFrame,
+    on: Sequence[tuple[str, str]],
+    date: str,
+    start: str = "__start_date",
+    end: str = "__end_date",
+    slices: int = 8,
+) -> DataFrame:
+    """Join each fact row to the version of its key that is valid on ``date``, at most one.
+
+    For versions that do not overlap.  Facts and versions are merged in date order and the
+    last version is carried forward, so a key with many versions costs their number plus
+    that of its facts, where ``point_in_time_join`` pairs each fact with all of them.
+    A key's facts are spread over ``slices`` groups, each with its own copy of the versions,
+    so that no task gets all rows of a key.  All facts are kept; a NULL key or date
+    matches nothing.  Columns: those of ``facts``, then those of ``versions``.
+    """
+    keys = [f"_key{i}" for i in range(len(on))]
+    fact, version = (F.struct(*[df[c] for c in df.columns]) for df in (facts, versions))
+    known = versions.filter(F.col(start) <= F.col(end)).dropna(subset=[v for _, v in on])
+    begins = known.select(*[F.col(v).alias(k) for k, (_, v) in zip(keys, on)],
+                          F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))).alias("_slice"),
+                          F.col(start).alias("_at"), F.lit(0).alias("_is_fact"), version.alias("_version"))
+    asked = facts.select(*[F.col(f).alias(k) for k, (f, _) in zip(keys, on)],
+                         F.pmod(F.xxhash64(*facts.columns), F.lit(slices)).alias("_slice"),
+                         F.col(date).alias("_at"), F.lit(1).alias("_is_fact"), fact.alias("_fact"))
+    so_far = (Window.partitionBy(*keys, "_slice").orderBy("_at", "_is_fact")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    merged = begins.unionByName(asked, allowMissingColumns=True).withColumn(
+        "_last", F.last("_version", ignorenulls=True).over(so_far)).filter("_is_fact = 1")
+    valid = F.when(F.col("_at") <= F.col("_last")[end], F.col("_last"))
+    return merged.select("_fact", valid.alias("_valid")).select(
+        *[F.col("_fact")[c].alias(c) for c in facts.columns],
+        *[F.col("_valid")[c].alias(c) for c in versions.columns])
+
+
 def temporal_bridge(
     left: DataFrame,
     right: DataFrame,

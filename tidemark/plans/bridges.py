@@ -39,14 +39,14 @@ def active_customer_links(wh: Warehouse) -> DataFrame:
     ).distinct().withColumn("customer_code_sid", version_sid("customer_code", "c_start", "c_end"))
 
 
-def _route_versions(wh: Warehouse) -> DataFrame:
+def route_versions(wh: Warehouse) -> DataFrame:
     return wh.table("dim_route").select(
         F.col("route_code"), "route_code_sid",
         F.col("__start_date").alias("r_start"), F.col("__end_date").alias("r_end"),
     )
 
 
-def _vendor_versions(wh: Warehouse) -> DataFrame:
+def vendor_versions(wh: Warehouse) -> DataFrame:
     return wh.table("dim_vendor").select(
         "vendor_code", "vendor_code_sid",
         F.col("__start_date").alias("v_start"), F.col("__end_date").alias("v_end"),
@@ -56,7 +56,7 @@ def _vendor_versions(wh: Warehouse) -> DataFrame:
 @model("bridge_customer_route", shared=True)
 def bridge_customer_route(wh: Warehouse) -> DataFrame:
     b = temporal_bridge(
-        wh.table("active_customer_links"), _route_versions(wh),
+        wh.table("active_customer_links"), route_versions(wh),
         [("c_route", "route_code")], ("c_start", "c_end"), ("r_start", "r_end"),
     )
     return b.select(
@@ -80,7 +80,7 @@ def relationship_customer_route(wh: Warehouse) -> DataFrame:
 @model("bridge_customer_vendor", shared=True)
 def bridge_customer_vendor(wh: Warehouse) -> DataFrame:
     b = temporal_bridge(
-        wh.table("active_customer_links"), _vendor_versions(wh),
+        wh.table("active_customer_links"), vendor_versions(wh),
         [("c_vendor", "vendor_code")], ("c_start", "c_end"), ("v_start", "v_end"),
     )
     return b.select(
@@ -101,18 +101,17 @@ def relationship_customer_vendor(wh: Warehouse) -> DataFrame:
     ).distinct()
 
 
-@model("bridge_relationship", shared=True)
-def bridge_relationship(wh: Warehouse) -> DataFrame:
+def relationship_periods(links: DataFrame, vendors: DataFrame, routes: DataFrame) -> DataFrame:
     """Customer x distributor x route: the customer-vendor intersection folded
     with the route versions."""
     cv = temporal_bridge(
-        wh.table("active_customer_links"), _vendor_versions(wh),
+        links, vendors,
         [("c_vendor", "vendor_code")], ("c_start", "c_end"), ("v_start", "v_end"),
         start="cv_start", end="cv_end",
     ).select("customer_code", "customer_code_sid", "c_route", "vendor_code", "vendor_code_sid",
              "cv_start", "cv_end")
     cvr = temporal_bridge(
-        cv, _route_versions(wh), [("c_route", "route_code")],
+        cv, routes, [("c_route", "route_code")],
         ("cv_start", "cv_end"), ("r_start", "r_end"),
     )
     return cvr.select(
@@ -120,11 +119,17 @@ def bridge_relationship(wh: Warehouse) -> DataFrame:
                       F.date_format("__start_date", BRIDGE_DATE),
                       F.date_format("__end_date", BRIDGE_DATE)).alias("rel_code"),
         "customer_code_sid", "vendor_code_sid", "route_code_sid", "__start_date", "__end_date",
-        active_flag("__end_date", wh.config.as_of).alias("__is_active"),
         "customer_code", "vendor_code", "route_code",
     ).distinct()
 
 
+@model("bridge_relationship", shared=True)
+def bridge_relationship(wh: Warehouse) -> DataFrame:
+    """The relationship with the business codes it was built from."""
+    periods = relationship_periods(wh.table("active_customer_links"), vendor_versions(wh), route_versions(wh))
+    return periods.withColumn("__is_active", active_flag("__end_date", wh.config.as_of))
+
+
 @model("relationship")
 def relationship(wh: Warehouse) -> DataFrame:
     return wh.table("bridge_relationship").select(

@@ -289,49 +289,63 @@ def org_chart_daily(wh: Warehouse) -> DataFrame:
 
 def _snapshot_dimension(obs: DataFrame, code: str, attrs: list[str], sid: str,
                         as_of: dt.date) -> DataFrame:
-    versions = scd2_from_snapshots(obs, code, attrs)
+    return keyed_versions(scd2_from_snapshots(obs, code, attrs), code, attrs, sid, as_of)
+
+
+def keyed_versions(versions: DataFrame, code: str, attrs: list[str], sid: str,
+                   as_of: dt.date) -> DataFrame:
     keyed = with_version_keys(versions, code, sid, as_of)
     return keyed.select(sid, code, *attrs, "__start_date", "__end_date", "__is_active")
 
 
+ASM_ATTRS = ["asm_name"]
+TSM_ATTRS = ["tsm_name", "asm_code_sid"]
+ROUTE_ATTRS = ["is_active", "channel", "target_new_customer", "region_code"]
+REP_ATTRS = ["sr_name", "email_sr", "tsm_code_sid", "route_code_sid"]
+
+
+def asm_observations(daily: DataFrame) -> DataFrame:
+    return daily.filter(F.col("asm_code").isNotNull()).select("asm_code", "d_date", *ASM_ATTRS)
+
+
 @model("dim_asm", shared=True)
 def dim_asm(wh: Warehouse) -> DataFrame:
     """Type-2 area managers; a version ends on the last day observed."""
-    obs = wh.table("org_chart_daily").filter(F.col("asm_code").isNotNull()).select(
-        "asm_code", "d_date", "asm_name"
-    )
-    return _snapshot_dimension(obs, "asm_code", ["asm_name"], "asm_code_sid", wh.config.as_of)
+    return _snapshot_dimension(asm_observations(wh.table("org_chart_daily")), "asm_code", ASM_ATTRS,
+                               "asm_code_sid", wh.config.as_of)
 
 
-@model("dim_tsm", shared=True)
-def dim_tsm(wh: Warehouse) -> DataFrame:
-    """Type-2 territory managers; the area manager's version is an attribute,
-    so a new area-manager version starts a new territory-manager version."""
-    daily = wh.table("org_chart_daily").filter(F.col("tsm_code").isNotNull()).select(
+def tsm_observations(daily: DataFrame, asm: DataFrame) -> DataFrame:
+    """Territory managers per day with the version of their area manager."""
+    daily = daily.filter(F.col("tsm_code").isNotNull()).select(
         "tsm_code", "tsm_name", "asm_code", "d_date"
     )
-    asm = wh.table("dim_asm").select(
+    asm = asm.select(
         F.col("asm_code").alias("_asm_code"), "asm_code_sid", "__start_date", "__end_date"
     )
-    obs = point_in_time_join(daily, asm, [("asm_code", "_asm_code")], "d_date").select(
-        "tsm_code", "d_date", "tsm_name", "asm_code_sid"
-    )
-    return _snapshot_dimension(obs, "tsm_code", ["tsm_name", "asm_code_sid"], "tsm_code_sid",
-                               wh.config.as_of)
+    return point_in_time_join(daily, asm, [("asm_code", "_asm_code")], "d_date").select(
+        "tsm_code", "d_date", *TSM_ATTRS)
 
 
-ROUTE_ATTRS = ["is_active", "channel", "target_new_customer", "region_code"]
+@model("dim_tsm", shared=True)
+def dim_tsm(wh: Warehouse) -> DataFrame:
+    """Type-2 territory managers; the area manager's version is an attribute,
+    so a new area-manager version starts a new territory-manager version."""
+    obs = tsm_observations(wh.table("org_chart_daily"), wh.table("dim_asm"))
+    return _snapshot_dimension(obs, "tsm_code", TSM_ATTRS, "tsm_code_sid", wh.config.as_of)
 
 
-@model("dim_route", shared=True)
-def dim_route(wh: Warehouse) -> DataFrame:
-    """Type-2 routes; ``is_active`` is the org chart's in-use text, the region
-    is matched on its short name."""
-    daily = wh.table("org_chart_daily").filter(F.col("route_id").isNotNull())
-    regions = wh.source("mapping_area_region").select(
+def region_names(wh: Warehouse) -> DataFrame:
+    """Region codes by short name."""
+    return wh.source("mapping_area_region").select(
         F.col("region_short_name").alias("_short"), F.col("region_code")
     ).distinct()
-    obs = daily.join(regions, daily["region"] == regions["_short"], "left").select(
+
+
+def route_observations(daily: DataFrame, regions: DataFrame) -> DataFrame:
+    """Routes per day; ``regions`` are ``region_names``."""
+    daily = daily.filter(F.col("route_id").isNotNull())
+    return daily.join(regions, daily["region"] == regions["_short"], "left").select(
         F.col("route_id").alias("route_code"),
         "d_date",
         F.col("is_using").alias("is_active"),
@@ -339,22 +353,27 @@ def dim_route(wh: Warehouse) -> DataFrame:
         "target_new_customer",
         "region_code",
     )
+
+
+@model("dim_route", shared=True)
+def dim_route(wh: Warehouse) -> DataFrame:
+    """Type-2 routes; ``is_active`` is the org chart's in-use text, the region
+    is matched on its short name."""
+    obs = route_observations(wh.table("org_chart_daily"), region_names(wh))
     return _snapshot_dimension(obs, "route_code", ROUTE_ATTRS, "route_code_sid",
                                wh.config.as_of)
 
 
-@model("dim_sales_rep", shared=True)
-def dim_sales_rep(wh: Warehouse) -> DataFrame:
-    """Type-2 sales reps tracking name, email, territory-manager version and
-    route version (matched on the visit-plan route id)."""
-    daily = wh.table("org_chart_daily").filter(F.col("sales_rep_code").isNotNull()).select(
+def rep_observations(daily: DataFrame, tsm: DataFrame, route: DataFrame) -> DataFrame:
+    """Sales reps per day with the versions of their territory manager and route."""
+    daily = daily.filter(F.col("sales_rep_code").isNotNull()).select(
         "sales_rep_code", "sales_rep_name", "email", "tsm_code", "route_id_pace", "d_date"
     )
-    tsm = wh.table("dim_tsm").select(
+    tsm = tsm.select(
         F.col("tsm_code").alias("_tsm_code"), "tsm_code_sid",
         F.col("__start_date").alias("_ts"), F.col("__end_date").alias("_te"),
     )
-    route = wh.table("dim_route").select(
+    route = route.select(
         F.col("route_code").alias("_route_code"), "route_code_sid",
         F.col("__start_date").alias("_rs"), F.col("__end_date").alias("_re"),
     )
@@ -362,7 +381,7 @@ def dim_sales_rep(wh: Warehouse) -> DataFrame:
                                   "_ts", "_te")
     with_route = point_in_time_join(with_tsm, route, [("route_id_pace", "_route_code")],
                                     "d_date", "_rs", "_re")
-    obs = with_route.select(
+    return with_route.select(
         F.col("sales_rep_code").alias("sr_code"),
         "d_date",
         F.col("sales_rep_name").alias("sr_name"),
@@ -370,11 +389,15 @@ def dim_sales_rep(wh: Warehouse) -> DataFrame:
         "tsm_code_sid",
         "route_code_sid",
     )
-    return _snapshot_dimension(obs, "sr_code", ["sr_name", "email_sr", "tsm_code_sid",
-                                                "route_code_sid"], "sr_code_sid",
-                               wh.config.as_of)
 
 
+@model("dim_sales_rep", shared=True)
+def dim_sales_rep(wh: Warehouse) -> DataFrame:
+    """Type-2 sales reps tracking name, email, territory-manager version and
+    route version (matched on the visit-plan route id)."""
+    obs = rep_observations(wh.table("org_chart_daily"), wh.table("dim_tsm"), wh.table("dim_route"))
+    return _snapshot_dimension(obs, "sr_code", REP_ATTRS, "sr_code_sid", wh.config.as_of)
+
 
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the raw exports) stating what these return.

@@ -172,17 +172,21 @@ def status_spans(wh: Warehouse, totals: DataFrame, by: list[str]) -> DataFrame:
         F.min("_passed").alias("passed_all"))
 
 
+def activity_thresholds(wh: Warehouse) -> DataFrame:
+    """The lowest quantity condition in force on each calendar day that has one."""
+    return effective_rule_join(
+        F.broadcast(wh.calendar().select("d_date")), wh.source("qty_condition"), [], "d_date"
+    ).groupBy("d_date").agg(F.min("qty_condition").alias("_threshold"))
+
+
 def with_status(wh: Warehouse, service: DataFrame, status: DataFrame, by: list[str] = MONTH) -> DataFrame:
     """Service rows with the status (``status_spans`` by ``by``) that holds that day; ``is_active`` and ``passed_all``
     are false, and ``segments`` empty, where the customer has bought nothing."""
-    thresholds = effective_rule_join(
-        F.broadcast(wh.calendar().select("d_date")), wh.source("qty_condition"), [], "d_date"
-    ).groupBy("d_date").agg(F.min("qty_condition").alias("_threshold"))
     held = status.withColumnsRenamed({c: f"_{c}" for c in [*by, *PROFILE]})
     same = F.col("d_date").between(F.col("valid_from"), F.col("valid_to"))
     for c in [*by, *PROFILE]:
         same = same & service[c].eqNullSafe(held[f"_{c}"])
-    return (service.join(held, same, "left").join(F.broadcast(thresholds), "d_date", "left")
+    return (service.join(held, same, "left").join(F.broadcast(activity_thresholds(wh)), "d_date", "left")
             .withColumns({"is_active": F.coalesce(F.col("best_qty") >= F.col("_threshold"), F.lit(False)),
                           "passed_all": F.coalesce("passed_all", F.lit(False)),
                           "segments": F.coalesce("segments", F.array().cast("array<string>"))})

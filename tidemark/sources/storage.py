@@ -9,9 +9,11 @@ import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.distribution import cut_lineage
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -148,3 +150,53 @@ class StoredTable:
         """Put ``df`` in place of all rows and record ``marks``."""
         old = self._manifest()
         self._commit(old, [[self._write(df), 0]], {**old["marks"], **marks})
+
+
+class DerivedTable:
+    """Rows derived per key, of which a refresh rebuilds only the keys whose inputs have changed.
+
+    Stored rows carry the digest of what their key was derived from and the number of the
+    refresh that wrote them.  A key's newest refresh counts; a key that has no rows (any more)
+    is stored as one row that is not ``present``.  A stopped refresh is repeated as a whole.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
+        self.key = key
+        self.table = StoredTable(spark, root, key, self._newest, buckets)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max("refresh").over(Window.partitionBy(self.key))
+        return rows.withColumn("_newest", newest).filter(F.col("refresh") == F.col("_newest")).drop("_newest")
+
+    def refresh(self, inputs: DataFrame, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Bring the table up to date and return the keys that were rebuilt.
+
+        ``inputs`` has one row per key with the ``digest`` of its inputs (``input_digest``);
+        ``build`` gives the rows of a frame of keys.
+        """
+        inputs, stored = inputs.select(F.col(self.key).alias("_key"), "digest"), self.table.read()
+        if stored is not None:
+            known = stored.select(self.key, F.col("digest").alias("_known")).distinct()
+            inputs = (inputs.join(known, F.col("_key").eqNullSafe(known[self.key]) & F.col("digest").isNotNull(), "full_outer")
+                      .filter(~F.col("digest").eqNullSafe(F.col("_known")))
+                      .select(F.when(F.col("digest").isNull(), F.col(self.key)).otherwise(F.col("_key")).alias("_key"), "digest"))
+        changed = cut_lineage(inputs)
+        keys = changed.select(F.col("_key").alias(self.key))
+        if not changed.isEmpty():
+            number = self.table.marks().get("refresh", 0) + 1
+            built = build(keys).withColumn("present", F.lit(True))
+            rows = changed.join(built, F.col("_key").eqNullSafe(built[self.key]), "left").withColumns(
+                {self.key: F.col("_key"), "present": F.coalesce("present", F.lit(False)), "refresh": F.lit(number)})
+            self.table.append(rows.drop("_key"), {"refresh": number})
+        return keys
+
+    def read(self) -> DataFrame | None:
+        """The rows of all keys; None before the first refresh."""
+        rows = self.table.read()
+        return None if rows is None else rows.filter("present").drop("present", "digest", "refresh")
+
+
+def input_digest(rows: DataFrame, key: str, columns: list[str], name: str = "digest") -> DataFrame:
+    """One text per key that is another one as soon as the key's distinct rows differ."""
+    texts = F.array_sort(F.collect_set(F.to_json(F.struct(*columns))))
+    return rows.groupBy(key).agg(F.sha2(F.concat_ws("\n", texts), 256).alias(name))
