@@ -43,3 +43,7 @@ def test_tables_of_customer_days_are_not_broadcast(warehouses, plan_of):
     wh = warehouses("sf0.001")
     assert plan_of(warehouse.MODELS["daily_customer_performance"](wh)).count("SortMergeJoin [d_date") == 2
     assert "SortMergeJoin [d_date" in plan_of(warehouse.MODELS["mtd_gated_vs_ungated"](wh))
+
+
+def test_segment_pass_rates_join_nothing(warehouses, plan_of):
+    assert "Join" not in plan_of(warehouse.MODELS["segment_pass_rates"](warehouses("sf0.001")))
