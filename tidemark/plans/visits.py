@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import is_flag
+from tidemark.functions.columns import day_set, is_flag
 from tidemark.operators.temporal import point_in_time_join
 from tidemark.plans.bridges import BRIDGE_CTES
 from tidemark.plans.reference_sql import with_ctes
@@ -31,10 +31,13 @@ def plan_customer_code(wh: Warehouse) -> F.Column:
     return F.concat(F.lit(wh.config.customer_prefix), F.col("customerid").cast("string"))
 
 
-@model("valid_visit_plans", shared=True)
+@model("valid_visit_plans")
 def valid_visit_plans(wh: Warehouse) -> DataFrame:
     """Distinct plan rows whose customer has a version on the export day with
-    the same route, and that name at least one weekday."""
+    the same route, and that name at least one weekday.
+
+    The merge join leaves the plans dealt by customer and route, which also serves
+    the distinct and the join with the relationships: plans are shuffled once."""
     plans = wh.source("visit_plan_append").filter(any_weekday()).select(
         plan_customer_code(wh).alias("customer_code"), "routeid", *PLAN_COLUMNS,
         F.col("__export_date").alias("d_date"),
@@ -43,7 +46,7 @@ def valid_visit_plans(wh: Warehouse) -> DataFrame:
         F.col("customer_code").alias("_c"), F.col("routeid").alias("_r"),
         "__start_date", "__end_date",
     ).distinct()
-    valid = point_in_time_join(plans, versions, [("customer_code", "_c"), ("routeid", "_r")],
+    valid = point_in_time_join(plans, versions.hint("merge"), [("customer_code", "_c"), ("routeid", "_r")],
                                "d_date", how="left_semi")
     return valid.distinct()
 
@@ -63,7 +66,7 @@ def visit_plan_links(wh: Warehouse) -> DataFrame:
         "vendor_code", "route_code",
         F.col("__start_date").alias("_rs"), F.col("__end_date").alias("_re"),
     )
-    return point_in_time_join(plans, rel, [("customer_code", "_rc"), ("routeid", "_rr")],
+    return point_in_time_join(plans, rel.hint("merge"), [("customer_code", "_rc"), ("routeid", "_rr")],
                               "d_date", "_rs", "_re").drop("_rc", "_rr", "_rs", "_re")
 
 
@@ -88,11 +91,14 @@ def serviced_plan_days(wh: Warehouse, links: DataFrame) -> DataFrame:
     ``links`` are resolved plan rows (``visit_plan_links`` or a batch of
     them).  Output: the plan day (``plan_date``) with the customer version's
     region, ranking and code, the channel, vendor and route -- distinct.
+
+    The checks depend on the relationship only, so they are made once per relationship
+    with the set of its plan days (in blocks of 64 days) and not once per plan day.
     """
-    plans = links.filter(is_flag("active") & F.col("rel_code").isNotNull()).select(
-        F.col("d_date").alias("plan_date"), "customer_code_sid", "vendor_code_sid",
-        "route_code_sid",
-    ).distinct()
+    block = F.floor(F.unix_date("d_date") / 64).cast("int").alias("_block")
+    plans = links.filter(is_flag("active") & F.col("rel_code").isNotNull()).groupBy(
+        "customer_code_sid", "vendor_code_sid", "route_code_sid", block,
+    ).agg(day_set("d_date").alias("_days"))
     routes = wh.table("dim_route").filter(F.col("is_active") == F.lit("Yes")).select(
         "route_code_sid", "route_code"
     )
@@ -111,19 +117,19 @@ def serviced_plan_days(wh: Warehouse, links: DataFrame) -> DataFrame:
     x = x.join(customers, "customer_code_sid", "inner")
     x = x.join(channels, "sub_channel_code", "inner")
     x = x.join(rankings, "ranking_code", "left_semi")
-    return x.select(
-        "plan_date", "region_code", "ranking_code", "channel_code", "customer_code",
-        "vendor_code", "route_code",
-    ).distinct()
+    place = ["region_code", "ranking_code", "channel_code", "customer_code", "vendor_code", "route_code"]
+    x = x.groupBy(*place, "_block").agg(F.bit_or("_days").alias("_days"))
+    x = x.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(63)))).filter(F.getbit("_days", F.col("_bit")) == 1)
+    return x.select(F.date_from_unix_date(F.col("_block") * 64 + F.col("_bit")).alias("plan_date"), *place)
 
 
 def expand_to_service_days(wh: Warehouse, plan_days: DataFrame) -> DataFrame:
-    """Each plan day governs the calendar days whose ``SOL_date`` it is."""
+    """Each of the distinct plan days governs the calendar days whose ``SOL_date`` it is."""
     cal = F.broadcast(wh.calendar().select(
         "year", "month", "week", "eoweek", "is_last_week", "d_date", "SOL_date"
     ))
     x = plan_days.join(cal, plan_days["plan_date"] == cal["SOL_date"], "inner")
-    return x.withColumn("is_service", F.lit(1)).select(*SERVICE_COLUMNS).distinct()
+    return x.withColumn("is_service", F.lit(1)).select(*SERVICE_COLUMNS)
 
 
 @model("daily_service_customer", shared=True)
