@@ -47,3 +47,11 @@ def test_tables_of_customer_days_are_not_broadcast(warehouses, plan_of):
 
 def test_segment_pass_rates_join_nothing(warehouses, plan_of):
     assert "Join" not in plan_of(warehouse.MODELS["segment_pass_rates"](warehouses("sf0.001")))
+
+
+def test_refresh_stores_its_tables_once(spark, monkeypatch):
+    kept = []
+    cut = warehouse.cut_lineage
+    monkeypatch.setattr(warehouse, "cut_lineage", lambda df, folder: kept.append(folder.rsplit("/", 1)[-1]) or cut(df, folder))
+    refresh.refresh_warehouse(spark, data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert kept and not set(kept) & {name for name, _, _ in refresh.WAREHOUSE_TABLES}
