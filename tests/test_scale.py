@@ -55,3 +55,13 @@ def test_refresh_stores_its_tables_once(spark, monkeypatch):
     monkeypatch.setattr(warehouse, "cut_lineage", lambda df, folder: kept.append(folder.rsplit("/", 1)[-1]) or cut(df, folder))
     refresh.refresh_warehouse(spark, data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     assert kept and not set(kept) & {name for name, _, _ in refresh.WAREHOUSE_TABLES}
+
+
+def test_restatement_reads_the_exports_once(warehouses, monkeypatch):
+    """All that ``month_close_restatement`` adds up comes from stored lines."""
+    wh, read = warehouses("sf0.001"), []
+    wh.table("restated_sales")
+    source = warehouse.Warehouse.source
+    monkeypatch.setattr(warehouse.Warehouse, "source", lambda wh, name: read.append(name) or source(wh, name))
+    warehouse.MODELS["month_close_restatement"](wh)
+    assert "sales_data" not in read
