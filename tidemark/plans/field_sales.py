@@ -13,7 +13,8 @@ from tidemark.functions.columns import OPEN_END, is_flag
 from tidemark.operators.cumulative import running_totals, steady_spans
 from tidemark.operators.temporal import carried_version_join
 from tidemark.plans.performance import (
-    MONEY_SUM, MONTH, PROFILE, activity_thresholds, group_scores, with_fiscal_period, with_rules,
+    MONEY_SUM, MONTH, PROFILE, activity_thresholds, group_scores, on_serviced_days, with_fiscal_period,
+    with_rules,
 )
 from tidemark.plans.visits import WEEKDAY_FLAGS
 from tidemark.plans.warehouse import Warehouse, model
@@ -26,7 +27,7 @@ def assessment_gap_list(wh: Warehouse) -> DataFrame:
     week_ends = F.broadcast(wh.calendar().filter(F.col("d_date") == F.col("eoweek")).select("d_date"))
     service = (wh.table("daily_service_customer").join(week_ends, "d_date", "left_semi")
                .select("d_date", "customer_code", *PROFILE, "route_code").distinct())
-    bought = wh.table("service_mtd_by_sku_group").select(
+    bought = on_serviced_days(wh, wh.table("gated_group_totals"), week_ends).select(
         "d_date", "customer_code", F.col("sku_group_code").alias("sku_group"), "quantity_mtd")
     scored = with_rules(wh, service, "d_date").join(bought, ["d_date", "customer_code", "sku_group"], "left")
     failed = group_scores(scored, service.columns).filter(
@@ -176,7 +177,7 @@ def assessment_rule_replay(wh: Warehouse, old: dt.date = dt.date(2025, 3, 30), n
     service = (wh.table("daily_service_customer").join(month_ends, "d_date", "left_semi")
                .select("d_date", *PROFILE, "customer_code").distinct())
     replayed = service.withColumn("_rules", F.explode(F.array(F.lit(old), F.lit(new))))
-    bought = wh.table("service_mtd_by_sku_group").select(
+    bought = on_serviced_days(wh, wh.table("gated_group_totals"), month_ends).select(
         "d_date", "customer_code", F.col("sku_group_code").alias("sku_group"), "quantity_mtd")
     scored = with_rules(wh, replayed, "_rules").join(bought, ["d_date", "customer_code", "sku_group"], "left")
     passed = group_scores(scored, replayed.columns).groupBy(*replayed.columns).agg(F.min("_passed").alias("_passed"))
