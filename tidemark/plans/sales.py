@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import SALES_DATE, parse_date
+from tidemark.functions.columns import SALES_DATE, code_of_key, parse_date
 from tidemark.operators.scd import latest_record
 from tidemark.operators.temporal import point_in_time_join, split_at_boundaries
 from tidemark.plans.bridges import BRIDGE_CTES
@@ -172,11 +172,12 @@ def bridged_sales(wh: Warehouse) -> DataFrame:
 
 
 def with_bridge(wh: Warehouse, sales: DataFrame) -> DataFrame:
-    """The covered ones of some settled-sales lines (see ``bridged_sales``)."""
-    codes = wh.table("bridge_customer_vendor").select(
-        "rel_customer_vendor_code", "customer_code"
-    ).distinct()
-    covered = sales.join(codes, "rel_customer_vendor_code", "inner")
+    """The covered ones of some settled-sales lines (see ``bridged_sales``).
+
+    A line's bridge code was taken from the bridge and begins with the customer code,
+    so the lines need not be joined with the bridge again."""
+    covered = sales.filter(F.col("rel_customer_vendor_code").isNotNull()).withColumn(
+        "customer_code", code_of_key("rel_customer_vendor_code"))
     products = wh.table("dim_product").select(
         "product_code_sid", "product_code", "sku_group_code"
     )
