@@ -54,6 +54,11 @@ def test_bridged_sales_keep_lines_in_place(warehouses, plan_of):
         line for line in plan_of(warehouse.MODELS["bridged_sales"](warehouses("sf0.001"))).splitlines() if "Join" in line)
 
 
+def test_late_lines_come_out_of_one_pass(warehouses, plan_of):
+    plan = plan_of(warehouse.MODELS["late_sales_lines"](warehouses("sf0.001")))
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_refresh_stores_its_tables_once(spark, monkeypatch):
     kept = []
     cut = warehouse.cut_lineage
