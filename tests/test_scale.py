@@ -70,3 +70,10 @@ def test_restatement_reads_the_exports_once(warehouses, monkeypatch):
     monkeypatch.setattr(warehouse.Warehouse, "source", lambda wh, name: read.append(name) or source(wh, name))
     warehouse.MODELS["month_close_restatement"](wh)
     assert "sales_data" not in read
+
+
+def test_plan_days_are_checked_per_relationship(warehouses, plan_of):
+    """The relationship's plan days are gathered before the first join with a dimension."""
+    plan = plan_of(warehouse.MODELS["daily_service_customer"](warehouses("sf0.001")))
+    joined = plan[plan.index("Join [route_code_sid"):]
+    assert "bit_or" in joined and "plan_date" not in joined
