@@ -72,6 +72,14 @@ def test_restatement_reads_the_exports_once(warehouses, monkeypatch):
     assert "sales_data" not in read
 
 
+@pytest.mark.parametrize("name", ["assessment_rule_replay", "assessment_gap_list"])
+def test_lists_of_single_days_read_no_sums_of_all_days(name, warehouses, monkeypatch):
+    wh, read, table = warehouses("sf0.001"), set(), warehouse.Warehouse.table
+    monkeypatch.setattr(warehouse.Warehouse, "table", lambda wh, name: read.add(name) or table(wh, name))
+    warehouse.MODELS[name](wh)
+    assert "gated_group_totals" in read and "service_mtd_by_sku_group" not in read
+
+
 def test_plan_days_are_checked_per_relationship(warehouses, plan_of):
     """The relationship's plan days are gathered before the first join with a dimension."""
     plan = plan_of(warehouse.MODELS["daily_service_customer"](warehouses("sf0.001")))
