@@ -85,3 +85,9 @@ def test_plan_days_are_checked_per_relationship(warehouses, plan_of):
     plan = plan_of(warehouse.MODELS["daily_service_customer"](warehouses("sf0.001")))
     joined = plan[plan.index("Join [route_code_sid"):]
     assert "bit_or" in joined and "plan_date" not in joined
+
+
+def test_buyers_enter_a_sketch_once(warehouses, plan_of):
+    plan = plan_of(warehouse.MODELS["buyer_sketches"](warehouses("sf0.001")))
+    below = plan[plan.rindex("hll_sketch_agg"):]
+    assert "HashAggregate(keys=[order_date" in below.split("Join")[0]
