@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tidemark.functions.columns import day_bit, day_set
 from tidemark.plans import refresh, warehouse
+from tidemark.sources.schemas import SOURCE_SCHEMAS
 
 
 @pytest.fixture
@@ -91,3 +92,29 @@ def test_buyers_enter_a_sketch_once(warehouses, plan_of):
     plan = plan_of(warehouse.MODELS["buyer_sketches"](warehouses("sf0.001")))
     below = plan[plan.rindex("hll_sketch_agg"):]
     assert "HashAggregate(keys=[order_date" in below.split("Join")[0]
+
+
+def test_sales_exports_are_shuffled_once(warehouses, plan_of):
+    """All steps from the exports to the counted lines work on lines dealt by customer and order."""
+    wh = warehouses("sf0.001")
+    wh.table("gated_sales_events")
+    fresh = warehouse.Warehouse(wh.spark, wh.source_dir)
+    for name in ("dim_product", "customer_links"):
+        fresh.use_stored(name, wh.table(name))
+    plan = plan_of(warehouse.MODELS["settled_lines"](fresh))
+    assert "Exchange" not in plan[:plan.index("SortMergeJoin [customer_code")]
+    assert "hashpartitioning" not in plan_of(warehouse.MODELS["gated_sales_events"](wh))
+
+
+def test_lines_of_unknown_customers_are_settled_once(spark):
+    """Two customers without versions have the same line; made up for the test."""
+    line = ("O1", "V1", "01-02-2025", None, None, None, "S1", 5, "0", 2.0, dt.date(2025, 2, 3))
+    names = "order_code vendor_code order_date settlement_date invoice_code invoice_date sku_code quantity_sold isgift net_revenue __export_date".split()
+    schema = SOURCE_SCHEMAS["sales_data"]
+    rows = [{**{f.name: None for f in schema}, **dict(zip(names, line)), "customer_code": c} for c in ("X1", "X2", "X2")]
+    sales = spark.createDataFrame([tuple(r.values()) for r in rows], ", ".join(
+        f"{f.name} {'double' if f.name == 'net_revenue' else f.dataType.simpleString()}" for f in schema))
+    sales = sales.withColumn("net_revenue", F.col("net_revenue").cast(schema["net_revenue"].dataType))
+    wh = warehouse.Warehouse(spark, data_dir("sf0.001"), overrides={"sales_data": sales})
+    assert wh.table("int_sales_settled").count() == 1
+    assert wh.table("bridged_sales").count() == 0

@@ -7,7 +7,7 @@ quantity_sold) -- a corrected quantity is therefore a second line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import SALES_DATE, parse_date
@@ -49,19 +49,35 @@ def sales_export_quarantine(wh: Warehouse) -> DataFrame:
     return bad.withColumn("reason", F.lit("bad_order_date"))
 
 
+# One customer can hold a large share of all lines, which are dealt to this many groups by their order.
+ORDER_GROUPS = 8
+DEALT_BY = ["customer_code", "order_group"]
+
+
+def dealt_by_order(lines: DataFrame, order: str = "order_code") -> DataFrame:
+    """Lines shuffled by customer and ``order_group``.  All exports of a line, and all lines of a
+    customer's order, are in one partition, so the steps that follow need no further shuffle."""
+    group = F.pmod(F.hash(order), F.lit(ORDER_GROUPS))
+    return lines.withColumn("order_group", group).repartition(*DEALT_BY)
+
+
 def latest_lines(raw: DataFrame) -> DataFrame:
-    """Latest export of each line, then the text dates parsed.
+    """Latest export of each line, then the text dates parsed; dealt by order.
 
     Ties on the export day keep the greatest row by the remaining columns in
     table order (raw text), NULL lowest.
+
+    Few lines are exported more than once, and the maximum of text columns is found by
+    sorting: exports are dealt out first, so that they are sorted once and in small parts.
     """
-    latest = latest_record(raw, LINE_KEY, ["__export_date"])
-    return typed_sales(latest).select(*LATEST_LINE_COLUMNS)
+    keys = [*DEALT_BY, *(c for c in LINE_KEY if c not in DEALT_BY)]
+    latest = latest_record(dealt_by_order(raw), keys, ["__export_date"])
+    return typed_sales(latest).select(*LATEST_LINE_COLUMNS, "order_group")
 
 
 @model("latest_sales_lines", shared=True)
 def latest_sales_lines(wh: Warehouse) -> DataFrame:
-    return latest_lines(wh.source("sales_data"))
+    return latest_lines(wh.source("sales_data")).select(*LATEST_LINE_COLUMNS)
 
 
 INT_SALES_COLUMNS = [
@@ -70,6 +86,9 @@ INT_SALES_COLUMNS = [
     "is_gift",
 ]
 
+# Rows of a customer that are equal in these count once in the gated measures.
+COUNTED_ONCE = ["order_no", "product_code_sid", "order_date", "settle_date", "quantity", "nsr"]
+
 
 @model("customer_links", shared=True)
 def customer_links(wh: Warehouse) -> DataFrame:
@@ -97,51 +116,69 @@ def customer_links(wh: Warehouse) -> DataFrame:
     return x.drop(sid).distinct()
 
 
-@model("int_sales_settled", shared=True)
-def int_sales_settled(wh: Warehouse) -> DataFrame:
-    """Latest line exports with product, customer-vendor and customer-route
-    versions resolved at the order date; distinct rows.
+def with_sale_versions(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Latest line exports with the product, customer-vendor and customer-route versions of their
+    order date, under the names of ``int_sales_settled``; other columns stay.
 
     Lines of unknown customers stay with NULL keys; several matching versions
     give one row each.
     """
-    return settle_lines(wh, wh.table("latest_sales_lines"))
-
-
-def settle_lines(wh: Warehouse, latest: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
-    """Resolve product, customer-vendor and customer-route versions at the
-    order date for latest line exports (see ``int_sales_settled``).  Rows that differ
-    in a column of ``also`` are kept apart."""
-    lines = latest.select(
-        *also,
-        "customer_code", "order_code", "sku_code", "order_date", "settlement_date",
-        "invoice_code", "invoice_date", "quantity_sold", "net_revenue", "isgift",
-    )
     products = wh.table("dim_product").select(
-        F.col("product_code").alias("_p_code"), "product_code_sid",
+        F.col("product_code").alias("_p_code"), "product_code_sid", "product_code", "sku_group_code",
         F.col("__start_date").alias("_p_start"), F.col("__end_date").alias("_p_end"),
     )
     links = wh.table("customer_links").select(
         F.col("customer_code").alias("_c_code"), "rel_customer_vendor_code",
         "rel_customer_route_code", "__start_date", "__end_date",
     )
-    x = point_in_time_join(lines, products, [("sku_code", "_p_code")], "order_date",
-                           "_p_start", "_p_end")
-    x = point_in_time_join(x, links, [("customer_code", "_c_code")], "order_date")
-    return x.select(
-        *also,
-        F.col("order_code").alias("order_no"),
-        "rel_customer_vendor_code",
-        "rel_customer_route_code",
-        "order_date",
-        F.col("settlement_date").alias("settle_date"),
-        "invoice_code",
-        "invoice_date",
-        "product_code_sid",
-        F.col("quantity_sold").alias("quantity"),
-        F.col("net_revenue").alias("nsr"),
-        F.col("isgift").alias("is_gift"),
-    ).distinct()
+    on = [("customer_code", "_c_code")]
+    if "order_group" in lines.columns:
+        groups = F.explode(F.sequence(F.lit(0), F.lit(ORDER_GROUPS - 1)))
+        links = links.withColumn("_c_group", groups).hint("merge")
+        on.append(("order_group", "_c_group"))
+    x = point_in_time_join(lines, links, on, "order_date")
+    x = point_in_time_join(x, products, [("sku_code", "_p_code")], "order_date", "_p_start", "_p_end")
+    return x.withColumnsRenamed({
+        "order_code": "order_no", "settlement_date": "settle_date", "quantity_sold": "quantity",
+        "net_revenue": "nsr", "isgift": "is_gift"})
+
+
+@model("settled_lines", shared=True)
+def settled_lines(wh: Warehouse) -> DataFrame:
+    """The rows of ``int_sales_settled`` per customer, with the customer, product and SKU group.
+
+    ``counted`` marks one of the rows that are equal but for gift, route and invoice: the
+    gated measures count these once.  The exports are shuffled once for all of this.
+    """
+    if wh.has("int_sales_settled"):  # stored by an earlier refresh; its other rows are of no use here
+        x = dealt_by_order(with_bridge(wh, wh.table("int_sales_settled")), "order_no")
+    else:
+        lines = (dealt_by_order(wh.table("latest_sales_lines")) if wh.has("latest_sales_lines")
+                 else latest_lines(wh.source("sales_data")))
+        x = with_sale_versions(wh, lines).select(
+            *DEALT_BY, "product_code", "sku_group_code", *INT_SALES_COLUMNS).distinct()
+    alike = Window.partitionBy(*DEALT_BY, *COUNTED_ONCE).orderBy(F.col("rel_customer_vendor_code").desc_nulls_last())
+    return x.withColumn("counted", F.row_number().over(alike) == 1).drop("order_group")
+
+
+@model("int_sales_settled", shared=True)
+def int_sales_settled(wh: Warehouse) -> DataFrame:
+    """Latest line exports with product, customer-vendor and customer-route
+    versions resolved at the order date; distinct rows.
+
+    The relationship codes hold the customer, so only rows without any can be equal
+    between customers.
+    """
+    lines = wh.table("settled_lines")
+    unknown = F.col("rel_customer_vendor_code").isNull() & F.col("rel_customer_route_code").isNull()
+    return lines.filter(~unknown).select(*INT_SALES_COLUMNS).union(
+        lines.filter(unknown).select(*INT_SALES_COLUMNS).distinct())
+
+
+def settle_lines(wh: Warehouse, latest: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of ``int_sales_settled`` for some latest line exports.  Rows that differ
+    in a column of ``also`` are kept apart."""
+    return with_sale_versions(wh, latest).select(*also, *INT_SALES_COLUMNS).distinct()
 
 
 @model("fact_sales_settled")
@@ -161,14 +198,15 @@ def detailed_sales_product(wh: Warehouse) -> DataFrame:
     )
 
 
-@model("bridged_sales", shared=True)
+@model("bridged_sales")
 def bridged_sales(wh: Warehouse) -> DataFrame:
     """Settled-sales lines covered by a customer-vendor bridge row, with the
     bridge's customer code and the product's code and SKU group.
 
-    Lines without such a bridge row drop out of every KPI.
+    Lines without such a bridge row drop out of every KPI.  ``counted`` is as in
+    ``settled_lines``.
     """
-    return with_bridge(wh, wh.table("int_sales_settled"))
+    return wh.table("settled_lines").filter(F.col("rel_customer_vendor_code").isNotNull())
 
 
 def with_bridge(wh: Warehouse, sales: DataFrame) -> DataFrame:
