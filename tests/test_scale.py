@@ -12,6 +12,7 @@ from tests.conftest import data_dir
 from tidemark.functions.columns import day_bit, day_set
 from tidemark.plans import refresh, warehouse
 from tidemark.sources.schemas import SOURCE_SCHEMAS
+from tidemark.streaming.service import resolve_plans
 
 
 @pytest.fixture
@@ -118,3 +119,10 @@ def test_lines_of_unknown_customers_are_settled_once(spark):
     wh = warehouse.Warehouse(spark, data_dir("sf0.001"), overrides={"sales_data": sales})
     assert wh.table("int_sales_settled").count() == 1
     assert wh.table("bridged_sales").count() == 0
+
+
+def test_stream_batches_of_plans_broadcast_no_customers(warehouses, plan_of):
+    wh = warehouses("sf0.001")
+    plan = plan_of(resolve_plans(wh, wh.source("visit_plan_append")))
+    joins = [line for line in plan.splitlines() if "Join [customer_code" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)

@@ -30,7 +30,9 @@ def read_plan_stream(spark: SparkSession, folder: str, files_per_batch: int = 8)
 
 
 def resolve_plans(wh: Warehouse, plans: DataFrame) -> DataFrame:
-    """Validate raw plan rows and attach the relationship valid on their day."""
+    """Validate raw plan rows and attach the relationship valid on their day.
+
+    Both tables grow with the customers, so they are merged and not sent to the driver for each batch."""
     rows = plans.filter(any_weekday()).select(
         plan_customer_code(wh).alias("customer_code"), "routeid", *PLAN_COLUMNS,
         F.col("__export_date").alias("d_date"),
@@ -38,14 +40,14 @@ def resolve_plans(wh: Warehouse, plans: DataFrame) -> DataFrame:
     versions = wh.table("customer_versions").select(
         F.col("customer_code").alias("_c"), F.col("routeid").alias("_r"),
         "__start_date", "__end_date").distinct()
-    valid = point_in_time_join(rows, versions, [("customer_code", "_c"), ("routeid", "_r")],
+    valid = point_in_time_join(rows, versions.hint("merge"), [("customer_code", "_c"), ("routeid", "_r")],
                                "d_date", how="left_semi").distinct()
     rel = wh.table("bridge_relationship").select(
         F.col("customer_code").alias("_rc"), F.col("route_code").alias("_rr"),
         "rel_code", "customer_code_sid", "vendor_code_sid", "route_code_sid",
         F.col("__start_date").alias("_rs"), F.col("__end_date").alias("_re"),
     )
-    return point_in_time_join(valid, rel, [("customer_code", "_rc"), ("routeid", "_rr")],
+    return point_in_time_join(valid, rel.hint("merge"), [("customer_code", "_rc"), ("routeid", "_rr")],
                               "d_date", "_rs", "_re")
 
 
