@@ -12,6 +12,7 @@ from tests.conftest import data_dir
 from tidemark.functions.columns import day_bit, day_set
 from tidemark.plans import refresh, warehouse
 from tidemark.sources.schemas import SOURCE_SCHEMAS
+from tidemark.streaming.sales import ungated_mtd_for
 from tidemark.streaming.service import resolve_plans
 
 
@@ -126,3 +127,10 @@ def test_stream_batches_of_plans_broadcast_no_customers(warehouses, plan_of):
     plan = plan_of(resolve_plans(wh, wh.source("visit_plan_append")))
     joins = [line for line in plan.splitlines() if "Join [customer_code" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_stream_batches_of_sales_are_not_shuffled_to_be_distinct(warehouses, plan_of):
+    wh = warehouses("sf0.001")
+    plan = plan_of(ungated_mtd_for(wh, wh.table("latest_sales_lines")))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("order_no" in line or "hashpartitioning(rel_" in line for line in shuffles)
