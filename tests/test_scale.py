@@ -134,3 +134,10 @@ def test_stream_batches_of_sales_are_not_shuffled_to_be_distinct(warehouses, pla
     plan = plan_of(ungated_mtd_for(wh, wh.table("latest_sales_lines")))
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("order_no" in line or "hashpartitioning(rel_" in line for line in shuffles)
+
+
+def test_group_totals_are_shuffled_once(warehouses, plan_of):
+    """The sums per day and the running sums work on the same shuffled sales."""
+    wh = warehouses("sf0.001")
+    wh.table("settled_lines")
+    assert plan_of(warehouse.MODELS["gated_group_totals"](wh)).count("Exchange hashpartitioning") == 1
