@@ -141,3 +141,15 @@ def test_group_totals_are_shuffled_once(warehouses, plan_of):
     wh = warehouses("sf0.001")
     wh.table("settled_lines")
     assert plan_of(warehouse.MODELS["gated_group_totals"](wh)).count("Exchange hashpartitioning") == 1
+
+
+def test_days_of_the_cumulative_fact_are_not_shuffled(spark, warehouses, plan_of):
+    """Also when no table is small enough for a broadcast."""
+    wh, limit = warehouses("sf0.001"), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = plan_of(warehouse.MODELS["fact_sales_settled_cumulative"](wh))
+    finally:
+        spark.conf.set(limit, before)
+    assert "Exchange" in plan and "Exchange" not in plan[:plan.index("explode(sequence(valid_from")]

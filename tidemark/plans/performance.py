@@ -101,28 +101,52 @@ def service_mtd_by_sku_group(wh: Warehouse) -> DataFrame:
         "d_date", "customer_code", "sku_group_code", "quantity_mtd", "nsr_mtd")
 
 
+def served_relationships(wh: Warehouse) -> DataFrame:
+    """Per customer, month and relationship, the days in service that it governs as a set
+    (``_served``).  Days without a relationship have a row with a NULL ``rel_code``."""
+    served = wh.table("daily_service_customer").groupBy(*MONTH).agg(day_set("d_date").alias("_days"))
+    held = wh.table("bridge_relationship").groupBy(F.col("customer_code").alias("_rc")).agg(
+        F.collect_list(F.struct("rel_code", "__start_date", "__end_date")).alias("_held"))
+    # Relationships that are equal in all of this stay apart by their place in the list.
+    numbered = F.transform("_held", lambda r, n: F.struct(
+        r["rel_code"].alias("rel_code"), n.alias("_n"), r["__start_date"].alias("_from"), r["__end_date"].alias("_to")))
+    calendar = wh.calendar().select("year", "month", "d_date", "SOL_date")
+    x = (served.join(held, F.col("customer_code") == F.col("_rc"), "left").withColumn("_held", numbered)
+         .join(F.broadcast(calendar), ["year", "month"]).filter(F.getbit("_days", day_bit("d_date")) == 1))
+    governing = F.filter("_held", lambda r: F.col("SOL_date").between(r["_from"], r["_to"]))
+    return x.select(*MONTH, "d_date", F.inline_outer(governing)).groupBy(*MONTH, "rel_code", "_n").agg(
+        day_set("d_date").alias("_served")).drop("_n")
+
+
+def product_months(wh: Warehouse) -> DataFrame:
+    """Per product, month and version, the days on which it is valid as a set (``_valid``).
+    Days without a version have a row with a NULL ``product_code_sid``."""
+    versions = wh.table("dim_product").select(
+        F.col("product_code").alias("_pc"), "product_code_sid", "__start_date", "__end_date")
+    days = versions.select(F.col("_pc").alias("product_code")).distinct().crossJoin(
+        F.broadcast(wh.calendar().select("year", "month", "d_date")))
+    return point_in_time_join(days, versions, [("product_code", "_pc")], "d_date").groupBy(
+        "product_code", "year", "month", "product_code_sid").agg(day_set("d_date").alias("_valid"))
+
+
 @model("fact_sales_settled_cumulative")
 def fact_sales_settled_cumulative(wh: Warehouse) -> DataFrame:
     """Gated MTD per serviced customer-day and product, keyed by the
     relationship valid on the governing date and the product version valid
-    on the day."""
-    x = on_serviced_days(wh, running_totals(
+    on the day.
+
+    Sums, relationships and versions meet as spans and sets of days.  Single days are
+    told apart last, so that none is shuffled."""
+    totals = running_totals(
         wh.table("gated_sales_events"), ["customer_code", "product_code"],
-        {"quantity_cumulative": ("quantity", "bigint"), "nsr_cumulative": ("nsr", MONEY_SUM)}))
-    rel = wh.table("bridge_relationship").select(
-        F.col("customer_code").alias("_rc"), "rel_code",
-        F.col("__start_date").alias("_rs"), F.col("__end_date").alias("_re"),
-    )
-    x = point_in_time_join(x, rel, [("customer_code", "_rc")], "SOL_date", "_rs", "_re")
-    products = wh.table("dim_product").select(
-        F.col("product_code").alias("_pc"), "product_code_sid",
-        F.col("__start_date").alias("_ps"), F.col("__end_date").alias("_pe"),
-    )
-    x = point_in_time_join(x, products, [("product_code", "_pc")], "d_date", "_ps", "_pe")
-    return x.select(
-        F.col("d_date").alias("cumulative_date"), "rel_code", "product_code_sid",
-        "quantity_cumulative", "nsr_cumulative",
-    )
+        {"quantity_cumulative": ("quantity", "bigint"), "nsr_cumulative": ("nsr", MONEY_SUM)}, dealt=True)
+    x = totals.join(served_relationships(wh).hint("merge"), MONTH)
+    x = x.join(product_months(wh), ["product_code", "year", "month"], "left")
+    days = F.col("_served").bitwiseAND(F.coalesce("_valid", F.lit(-1).cast("bigint")))
+    return x.withColumn("_days", days).filter("_days != 0").withColumn(
+        "cumulative_date", F.explode(F.sequence("valid_from", "valid_to"))
+    ).filter(F.getbit("_days", day_bit("cumulative_date")) == 1).select(
+        "cumulative_date", "rel_code", "product_code_sid", "quantity_cumulative", "nsr_cumulative")
 
 
 def rule_lines(wh: Warehouse) -> DataFrame:
