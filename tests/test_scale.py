@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tidemark.functions.columns import day_bit, day_set
 from tidemark.plans import refresh, warehouse
+from tidemark.plans.incremental import lines_table
 from tidemark.sources.schemas import SOURCE_SCHEMAS
 from tidemark.streaming.sales import ungated_mtd_for
 from tidemark.streaming.service import resolve_plans
@@ -153,3 +154,10 @@ def test_days_of_the_cumulative_fact_are_not_shuffled(spark, warehouses, plan_of
     finally:
         spark.conf.set(limit, before)
     assert "Exchange" in plan and "Exchange" not in plan[:plan.index("explode(sequence(valid_from")]
+
+
+def test_stored_sales_lines_are_shuffled_once(spark, warehouses, plan_of):
+    """One shuffle finds the newest export of each line and lays the lines out."""
+    table = lines_table(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    plan = plan_of(table._laid_out(warehouses("sf0.001").source("sales_data")))
+    assert plan.count("Exchange") == 1
