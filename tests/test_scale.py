@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tidemark.functions.columns import day_bit, day_set
 from tidemark.plans import refresh, warehouse
+from tidemark.plans.field_sales import order_days
 from tidemark.plans.incremental import lines_table
 from tidemark.sources.schemas import SOURCE_SCHEMAS
 from tidemark.streaming.sales import ungated_mtd_for
@@ -161,3 +162,19 @@ def test_stored_sales_lines_are_shuffled_once(spark, warehouses, plan_of):
     table = lines_table(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     plan = plan_of(table._laid_out(warehouses("sf0.001").source("sales_data")))
     assert plan.count("Exchange") == 1
+
+
+def test_visit_plans_are_shuffled_as_sets_of_days(warehouses, plan_of):
+    """Plans that stay the same from export to export are gathered first, and told apart by day last."""
+    plan = plan_of(warehouse.MODELS["visit_plan_links"](warehouses("sf0.001")))
+    scan = plan.index("FileScan parquet [customerid")
+    assert "partial_bit_or" in plan[plan.rindex("Exchange", 0, scan):scan]
+    assert "Exchange" not in plan[:plan.index("explode(")]
+
+
+def test_order_days_need_no_columns_after_the_order_date(spark, warehouses, plan_of):
+    fresh, wh = warehouse.Warehouse(spark, data_dir("sf0.001")), warehouses("sf0.001")
+    wh.table("latest_sales_lines")
+    found, want = order_days(fresh), order_days(wh)
+    assert "invoice_code" not in plan_of(found) and not fresh.has("latest_sales_lines")
+    assert found.count() == want.count() and found.exceptAll(want).count() == 0

@@ -9,13 +9,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import OPEN_END, is_flag
+from tidemark.functions.columns import OPEN_END, SALES_DATE, is_flag, parse_date
 from tidemark.operators.cumulative import running_totals, steady_spans
 from tidemark.operators.temporal import carried_version_join
 from tidemark.plans.performance import (
     MONEY_SUM, MONTH, PROFILE, activity_thresholds, group_scores, on_serviced_days, with_fiscal_period,
     with_rules,
 )
+from tidemark.plans.sales import LINE_KEY, newest_exports
 from tidemark.plans.visits import WEEKDAY_FLAGS
 from tidemark.plans.warehouse import Warehouse, model
 
@@ -85,9 +86,16 @@ def planned_calls(wh: Warehouse) -> DataFrame:
 
 
 def order_days(wh: Warehouse) -> DataFrame:
-    """The days on which customers ordered something."""
-    return (wh.table("latest_sales_lines").filter(F.col("quantity_sold") > 0)
-            .select("customer_code", F.col("order_date").alias("d_date")).distinct())
+    """The days on which customers ordered something.
+
+    The order date comes first among the columns that decide between exports of one day, so
+    the newest one is found without the columns after it."""
+    if wh.has("latest_sales_lines"):
+        ordered = wh.table("latest_sales_lines").filter(F.col("quantity_sold") > 0)
+    else:
+        exports = wh.source("sales_data").filter(F.col("quantity_sold") > 0).select(*LINE_KEY, "__export_date", "order_date")
+        ordered = newest_exports(exports).withColumn("order_date", parse_date("order_date", SALES_DATE))
+    return ordered.select("customer_code", F.col("order_date").alias("d_date")).distinct()
 
 
 @model("route_call_productivity")

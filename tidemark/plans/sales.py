@@ -61,8 +61,8 @@ def dealt_by_order(lines: DataFrame, order: str = "order_code") -> DataFrame:
     return lines.withColumn("order_group", group).repartition(*DEALT_BY)
 
 
-def latest_lines(raw: DataFrame) -> DataFrame:
-    """Latest export of each line, then the text dates parsed; dealt by order.
+def newest_exports(raw: DataFrame) -> DataFrame:
+    """Latest export of each line, as exported; dealt by order.
 
     Ties on the export day keep the greatest row by the remaining columns in
     table order (raw text), NULL lowest.
@@ -71,8 +71,12 @@ def latest_lines(raw: DataFrame) -> DataFrame:
     sorting: exports are dealt out first, so that they are sorted once and in small parts.
     """
     keys = [*DEALT_BY, *(c for c in LINE_KEY if c not in DEALT_BY)]
-    latest = latest_record(dealt_by_order(raw), keys, ["__export_date"])
-    return typed_sales(latest).select(*LATEST_LINE_COLUMNS, "order_group")
+    return latest_record(dealt_by_order(raw), keys, ["__export_date"])
+
+
+def latest_lines(raw: DataFrame) -> DataFrame:
+    """``newest_exports`` with the text dates parsed."""
+    return typed_sales(newest_exports(raw)).select(*LATEST_LINE_COLUMNS, "order_group")
 
 
 @model("latest_sales_lines", shared=True)

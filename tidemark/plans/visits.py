@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import day_set, is_flag
-from tidemark.operators.temporal import point_in_time_join
 from tidemark.plans.bridges import BRIDGE_CTES
 from tidemark.plans.reference_sql import with_ctes
 from tidemark.plans.warehouse import Warehouse, model
@@ -31,43 +30,44 @@ def plan_customer_code(wh: Warehouse) -> F.Column:
     return F.concat(F.lit(wh.config.customer_prefix), F.col("customerid").cast("string"))
 
 
-@model("valid_visit_plans")
-def valid_visit_plans(wh: Warehouse) -> DataFrame:
-    """Distinct plan rows whose customer has a version on the export day with
-    the same route, and that name at least one weekday.
+def plan_day_sets(wh: Warehouse) -> DataFrame:
+    """Plan rows that name at least one weekday.  Rows equal but for their export day are one row
+    with the set of these days (``_days``, per ``_block`` of 64 days)."""
+    plans = wh.source("visit_plan_append").filter(any_weekday())
+    block = F.floor(F.unix_date("__export_date") / 64).cast("int").alias("_block")
+    return plans.groupBy(plan_customer_code(wh).alias("customer_code"), "routeid", *PLAN_COLUMNS, block).agg(
+        day_set("__export_date").alias("_days"))
 
-    The merge join leaves the plans dealt by customer and route, which also serves
-    the distinct and the join with the relationships: plans are shuffled once."""
-    plans = wh.source("visit_plan_append").filter(any_weekday()).select(
-        plan_customer_code(wh).alias("customer_code"), "routeid", *PLAN_COLUMNS,
-        F.col("__export_date").alias("d_date"),
-    )
-    versions = wh.table("customer_versions").select(
-        F.col("customer_code").alias("_c"), F.col("routeid").alias("_r"),
-        "__start_date", "__end_date",
-    ).distinct()
-    valid = point_in_time_join(plans, versions.hint("merge"), [("customer_code", "_c"), ("routeid", "_r")],
-                               "d_date", how="left_semi")
-    return valid.distinct()
+
+LINK_COLUMNS = ["rel_code", "customer_code_sid", "vendor_code_sid", "route_code_sid", "vendor_code", "route_code"]
 
 
 @model("visit_plan_links", shared=True)
 def visit_plan_links(wh: Warehouse) -> DataFrame:
-    """Valid plan rows with the relationship rows valid on their day (wide).
+    """Distinct plan rows whose customer has a version on the export day with the same
+    route, with the relationship rows valid on their day (wide).
 
     A relationship row's range lies inside its customer and route versions,
     so matching the customer, the plan's route and the day is enough.  No
     match keeps the plan row with NULL relationship columns.
+
+    Plans meet versions and relationships as sets of days.  Single days are told apart
+    last, so that none is shuffled or sorted.
     """
-    plans = wh.table("valid_visit_plans")
-    rel = wh.table("bridge_relationship").select(
-        F.col("customer_code").alias("_rc"), F.col("route_code").alias("_rr"),
-        "rel_code", "customer_code_sid", "vendor_code_sid", "route_code_sid",
-        "vendor_code", "route_code",
-        F.col("__start_date").alias("_rs"), F.col("__end_date").alias("_re"),
-    )
-    return point_in_time_join(plans, rel.hint("merge"), [("customer_code", "_rc"), ("routeid", "_rr")],
-                              "d_date", "_rs", "_re").drop("_rc", "_rr", "_rs", "_re")
+    place = ["customer_code", "routeid"]
+    span = F.struct("__start_date", "__end_date")
+    versions = wh.table("customer_versions").groupBy(*place).agg(F.collect_set(span).alias("_versions"))
+    links = wh.table("bridge_relationship").groupBy("customer_code", F.col("route_code").alias("routeid")).agg(
+        F.collect_list(F.struct(*LINK_COLUMNS, "__start_date", "__end_date")).alias("_links"))
+    x = plan_day_sets(wh).join(versions.hint("merge"), place).join(links.hint("merge"), place, "left")
+    x = x.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(63)))).filter(F.getbit("_days", F.col("_bit")) == 1)
+    x = x.withColumn("d_date", F.date_from_unix_date(F.col("_block") * 64 + F.col("_bit")))
+
+    def holds(version: F.Column) -> F.Column:
+        return F.col("d_date").between(version["__start_date"], version["__end_date"])
+
+    return x.filter(F.exists("_versions", holds)).select(
+        *place, *PLAN_COLUMNS, "d_date", F.inline_outer(F.filter("_links", holds))).drop("__start_date", "__end_date")
 
 
 @model("fact_visit_plan")
