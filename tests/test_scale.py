@@ -178,3 +178,8 @@ def test_order_days_need_no_columns_after_the_order_date(spark, warehouses, plan
     found, want = order_days(fresh), order_days(wh)
     assert "invoice_code" not in plan_of(found) and not fresh.has("latest_sales_lines")
     assert found.count() == want.count() and found.exceptAll(want).count() == 0
+
+
+def test_reference_check_reads_each_table_once(warehouses, plan_of):
+    plan = plan_of(warehouse.MODELS["warehouse_reference_check"](warehouses("sf0.001")))
+    assert plan.count("explode(sequence(valid_from") == 1

@@ -82,34 +82,46 @@ REFERENCES = [
 ]
 
 
-def reference_check(referring: DataFrame, column: str, target: DataFrame, target_column: str) -> DataFrame:
-    """One row: how many values of ``column`` are NULL, lack a target or have several.
+def value_counts(table: DataFrame, columns: list[str], count: str) -> DataFrame:
+    """How often each value of ``columns`` occurs, by ``_column`` and ``_value``.  The table is read
+    once for all of them, and a frequent value is one row from the start."""
+    values = F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).alias("_value")) for c in columns])
+    return table.select(F.inline(values)).groupBy("_column", "_value").agg(F.count(F.lit(1)).alias(count))
+
 
-    Both sides are counted per value first, so a frequent value is one row of the join.
-    """
-    values = referring.groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
-    targets = target.groupBy(F.col(target_column).alias("_value")).agg(F.count(F.lit(1)).alias("_targets"))
+def reference_figures() -> list[F.Column]:
+    """What ``_rows`` per ``_value`` and its ``_targets`` say about a reference: how many rows have a
+    NULL value, one that lacks a target or one that has several."""
     rows, known = F.col("_rows"), F.col("_value").isNotNull()
 
-    def total(condition) -> F.Column:
-        return F.coalesce(F.sum(F.when(condition, rows)), F.lit(0))
+    def total(condition: F.Column, name: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, rows)), F.lit(0)).alias(name)
+
+    return [total(F.lit(True), "n_rows"), total(~known, "n_null"),
+            total(known & F.col("_targets").isNull(), "n_orphan"), total(F.col("_targets") > 1, "n_ambiguous")]
 
-    return values.join(targets, "_value", "left").agg(
-        total(F.lit(True)).alias("n_rows"), total(~known).alias("n_null"),
-        total(known & F.col("_targets").isNull()).alias("n_orphan"),
-        total(F.col("_targets") > 1).alias("n_ambiguous"))
+
+def reference_check(referring: DataFrame, column: str, target: DataFrame, target_column: str) -> DataFrame:
+    """One row: the ``reference_figures`` of ``column``."""
+    targets = value_counts(target, [target_column], "_targets").drop("_column")
+    return value_counts(referring, [column], "_rows").join(targets, "_value", "left").agg(*reference_figures())
 
 
 @model("warehouse_reference_check")
 def warehouse_reference_check(wh: Warehouse) -> DataFrame:
     """Every reference between warehouse tables: values without a target, and values that
     would multiply the rows of a join."""
-    checks = []
-    for target, key, tables in REFERENCES:
-        for table in tables:
-            column = "channel" if (table, key) == ("dim_route", "channel_code") else key
-            found = reference_check(wh.table(table), column, wh.table(target), key)
-            checks.append(found.select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                F.lit(target).alias("target_name"), *found.columns))
-    return reduce(DataFrame.unionByName, checks)
+    references = [(table, "channel" if (table, key) == ("dim_route", "channel_code") else key, target)
+                  for target, key, tables in REFERENCES for table in tables]
+    names = ["table_name", "column_name", "target_name"]
+    listed = wh.spark.createDataFrame(references, ", ".join(f"{name} string" for name in names))
+    values = reduce(DataFrame.unionByName, [
+        value_counts(wh.table(table), [c for t, c, _ in references if t == table], "_rows").withColumn("table_name", F.lit(table))
+        for table in dict.fromkeys(table for table, _, _ in references)])
+    targets = reduce(DataFrame.unionByName, [
+        value_counts(wh.table(target), [key], "_targets").select(F.lit(target).alias("target_name"), "_value", "_targets")
+        for target, key, _ in REFERENCES])
+    found = (values.withColumnRenamed("_column", "column_name").join(F.broadcast(listed), ["table_name", "column_name"])
+             .join(targets, ["target_name", "_value"], "left"))
+    counted = found.groupBy(*names).agg(*reference_figures())
+    return listed.join(counted, names, "left").fillna(0)
