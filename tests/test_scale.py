@@ -14,6 +14,7 @@ from tidemark.plans import refresh, warehouse
 from tidemark.plans.field_sales import order_days
 from tidemark.plans.incremental import lines_table
 from tidemark.sources.schemas import SOURCE_SCHEMAS
+from tidemark.sources.tables import write_table
 from tidemark.streaming.sales import ungated_mtd_for
 from tidemark.streaming.service import resolve_plans
 
@@ -183,3 +184,13 @@ def test_order_days_need_no_columns_after_the_order_date(spark, warehouses, plan
 def test_reference_check_reads_each_table_once(warehouses, plan_of):
     plan = plan_of(warehouse.MODELS["warehouse_reference_check"](warehouses("sf0.001")))
     assert plan.count("explode(sequence(valid_from") == 1
+
+
+def test_like_rows_of_a_day_are_stored_next_to_each_other(spark):
+    """Each file is in the order of the column that spreads a day over tasks."""
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    rows = spark.range(4000).select((F.col("id") % 2).alias("day"), F.sha1(F.col("id").cast("string")).alias("code"))
+    write_table(rows.repartition(4), path, ["day"], cluster_by=["code"])
+    files = spark.read.parquet(path).inputFiles()
+    stored = [[r.code for r in spark.read.parquet(f).coalesce(1).collect()] for f in files]
+    assert sum(map(len, stored)) == 4000 and all(codes == sorted(codes) for codes in stored)
